@@ -58,3 +58,11 @@ def job_dir(spark: SparkSession, job: str) -> str:
     """A new folder under the shared folder for one run of ``job``."""
     path = os.path.join(shared_dir(spark), "marketloom", job, uuid.uuid4().hex[:12])
     return path
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write under the shared folder."""
+    path = shared_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
+    return path
