@@ -34,6 +34,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Adds ``text`` (the line stripped at both ends), ``skip`` (blank or
     comment), ``valid``, ``reason`` for invalid lines, and the typed
     ``ticker, exchange, time, bid, ask, value``.
+
+    The results leave one struct through ``inline``: a generator is a
+    boundary the optimizer does not push predicates across, so a filter on
+    ``valid`` runs after the parse, once per line, instead of being inlined
+    (with every regex repeated) into the scan.
     """
     text = F.regexp_replace("line", r"^\s+|\s+$", "")
     df = lines.withColumn("text", text).withColumn("_parts", F.split("text", " "))
@@ -52,19 +57,19 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     lacks_field = bid.isNull() | ask.isNull() | value.isNull()
     micros = F.floor(nanos.cast("decimal(20,0)") / 1000)  # exact: no double rounding
     skip = (F.col("text") == "") | F.col("text").startswith("#")
-    return (df.withColumns({
-        "skip": skip,
-        "valid": ~skip & valid,
-        "reason": F.when(skip | valid, None)
-                   .when(three & has_ticker & lacks_field, "missing_field")
-                   .otherwise("malformed"),
-        "ticker": F.upper(ticker_raw),
-        "exchange": _pair_value(F.regexp_replace(head, rf"^[^,]*", ""), "exchange"),
-        "time": F.timestamp_micros(micros.cast("bigint")),
-        "bid": bid.try_cast("double"),
-        "ask": ask.try_cast("double"),
-        "value": value.try_cast("double"),
-    }).drop("_parts"))
+    parsed = F.struct(
+        skip.alias("skip"),
+        (~skip & valid).alias("valid"),
+        F.when(skip | valid, None)
+        .when(three & has_ticker & lacks_field, "missing_field")
+        .otherwise("malformed").alias("reason"),
+        F.upper(ticker_raw).alias("ticker"),
+        _pair_value(F.regexp_replace(head, rf"^[^,]*", ""), "exchange").alias("exchange"),
+        F.timestamp_micros(micros.cast("bigint")).alias("time"),
+        bid.try_cast("double").alias("bid"),
+        ask.try_cast("double").alias("ask"),
+        value.try_cast("double").alias("value"))
+    return df.select(*lines.columns, "text", F.inline(F.array(parsed)))
 
 
 def quarantine(lines: DataFrame) -> DataFrame:

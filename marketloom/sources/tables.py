@@ -7,14 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from marketloom.schemas import TABLES
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
     """Read ``{folder}/{name}.parquet`` with its declared schema.
 
     A fixed schema avoids a footer-inference pass over every file at scale and
     pins the types the jobs rely on.  Only the columns a plan uses are read:
-    the Parquet scan prunes the rest.
+    the Parquet scan prunes the rest, also below the repartition below.
+
+    With ``spread``, a table whose files split into fewer scan partitions
+    than the cluster has cores (a small table, or one large row group) is
+    spread round-robin over twice the default parallelism, so per-row text
+    work is not left to one task.  A large table already has many splits and
+    is returned unchanged, without a shuffle.
     """
-    return spark.read.schema(TABLES[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    df = spark.read.schema(TABLES[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    if spread:
+        target = spark.sparkContext.defaultParallelism * 2
+        if df.rdd.getNumPartitions() < target:
+            return df.repartition(target)
+    return df
 
 
 class Tables:
