@@ -72,30 +72,40 @@ def known_symbol_pages(pages: DataFrame, tickers: DataFrame) -> DataFrame:
     return with_names(pages, tickers).select("page_id", "symbol", "name")
 
 
-def article_rows(pages: DataFrame, tickers: DataFrame) -> DataFrame:
+def page_texts(pages: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Every page with its normalised symbol, whether it is known, metadata and text.
+
+    The HTML is parsed once here; article building and the report of
+    dropped pages both read this table, so callers checkpoint it.
+    """
+    t = tickers.select("symbol", F.lit(True).alias("known")).distinct()
+    return (pages.withColumn("symbol", page_symbol()).join(t, "symbol", "left")
+            .select("source", "page_id", "symbol", "fetched_at",
+                    F.coalesce("known", F.lit(False)).alias("known"),
+                    *metadata_columns(), H.main_text("html").alias("content")))
+
+
+def article_rows(pages: DataFrame, tickers: DataFrame, texts: DataFrame | None = None) -> DataFrame:
     """One article per source: known symbol, non-empty text, latest fetch.
 
     Columns: ``source, page_id, symbol, fetched_at, title, author, url,
-    published, content``.
+    published, content``.  ``texts`` may pass an already computed
+    :func:`page_texts` table.
     """
-    known = pages.withColumn("symbol", page_symbol()).join(
-        tickers.select("symbol").distinct(), "symbol", "left_semi")
+    texts = texts if texts is not None else page_texts(pages, tickers)
     w = Window.partitionBy("source").orderBy(F.desc("fetched_at"), F.desc("page_id"))
-    latest = known.withColumn("_r", F.row_number().over(w)).filter("_r = 1")
-    return (latest.select("source", "page_id", "symbol", "fetched_at",
-                          *metadata_columns(), H.main_text("html").alias("content"))
-            .filter(F.col("content") != ""))
+    latest = (texts.filter("known").withColumn("_r", F.row_number().over(w))
+              .filter("_r = 1").drop("_r", "known"))
+    return latest.filter(F.col("content") != "")
 
 
-def dropped_pages(pages: DataFrame, tickers: DataFrame) -> DataFrame:
+def dropped_pages(pages: DataFrame, tickers: DataFrame, texts: DataFrame | None = None) -> DataFrame:
     """Pages left out of the article table, with the reason."""
-    known = F.col("_known").isNotNull()
-    t = tickers.select("symbol", F.lit(True).alias("_known")).distinct()
-    df = pages.withColumn("symbol", page_symbol()).join(t, "symbol", "left")
+    texts = texts if texts is not None else page_texts(pages, tickers)
     reason = (F.when(F.col("symbol").isNull(), "null_symbol")
-              .when(~known, "unknown_symbol")
-              .when(H.main_text("html") == "", "empty_text"))
-    return (df.select("page_id", "source", "symbol", reason.alias("reason"))
+              .when(~F.col("known"), "unknown_symbol")
+              .when(F.col("content") == "", "empty_text"))
+    return (texts.select("page_id", "source", "symbol", reason.alias("reason"))
             .filter(F.col("reason").isNotNull()))
 
 

@@ -15,7 +15,7 @@ from marketloom.functions.columns import utc_date
 from marketloom.functions.html import NAMED_ENTITIES
 from marketloom.functions.vectors import Encoder, hashing_encoder
 from marketloom.operators import news as N
-from marketloom.session import job_dir
+from marketloom.session import ensure_checkpoint_dir, job_dir
 from marketloom.sources.tables import read_table
 
 ARTICLE_COLUMNS = ("article_id", "source", "page_id", "symbol", "title", "author", "url",
@@ -30,8 +30,12 @@ def build_articles(spark: SparkSession, pages: DataFrame, tickers: DataFrame, ou
     Writes ``out/dropped`` (pages left out and why) and ``out/articles``
     partitioned by symbol and ordered by fetch time within each symbol.
     """
-    N.dropped_pages(pages, tickers).write.mode("overwrite").parquet(os.path.join(out, "dropped"))
-    with_ids = N.assign_ids(spark, N.article_rows(pages, tickers), "source", registry)
+    ensure_checkpoint_dir(spark)
+    texts = N.page_texts(pages, tickers).checkpoint()
+    N.dropped_pages(pages, tickers, texts).write.mode("overwrite").parquet(
+        os.path.join(out, "dropped"))
+    rows = N.article_rows(pages, tickers, texts).checkpoint()
+    with_ids = N.assign_ids(spark, rows, "source", registry)
     (with_ids.repartition("symbol").sortWithinPartitions("symbol", "fetched_at")
      .write.mode("overwrite").partitionBy("symbol").parquet(os.path.join(out, "articles")))
     return spark.read.parquet(os.path.join(out, "articles"))

@@ -167,3 +167,16 @@ def test_embed_chunks_gives_unit_vectors(spark, tiny):
     for r in rows:
         if r.embedding is not None:
             assert abs(sum(x * x for x in r.embedding) - 1.0) < 1e-4
+
+
+def test_hashing_encoders_agree(spark, sf):
+    from marketloom.functions.vectors import hashing_encoder, hashing_encoder_expr
+    pages = spark.read.parquet(os.path.join(sf, "news_pages.parquet"))
+    chunks = N.article_chunks(N.main_text(pages))
+    both = chunks.select(hashing_encoder(32)(F.col("chunk_text")).alias("a"),
+                         hashing_encoder_expr(32)(F.col("chunk_text")).alias("b")).collect()
+    assert both
+    for r in both:
+        assert (r.a is None) == (r.b is None)
+        if r.a is not None:
+            assert max(abs(x - y) for x, y in zip(r.a, r.b)) < 1e-6
