@@ -17,6 +17,7 @@ from marketloom.functions.chunking import chunk_column
 from marketloom.functions.columns import utc_wall_time
 from marketloom.functions.vectors import Encoder, hashing_encoder, usable
 from marketloom.schemas import MODEL_WIDTHS
+from marketloom.sources.tables import read_if_exists
 
 ID_BUCKETS = 1024
 
@@ -120,14 +121,12 @@ def assign_ids(spark: SparkSession, rows: DataFrame, key: str, registry: str,
     Only the bucket sizes (at most ``ID_BUCKETS`` rows) are broadcast.
     """
     keys = rows.select(key).distinct()
-    try:
-        known = spark.read.parquet(registry)
+    known = read_if_exists(spark, registry)
+    if known is None:
+        base, fresh = 0, keys
+    else:
         base = known.agg(F.max(id_col)).first()[0] or 0
         fresh = keys.join(known.select(key), key, "left_anti")
-    except Exception as err:  # a first run has no registry yet
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        base, fresh = 0, keys
     bucket = F.pmod(F.xxhash64(key), F.lit(ID_BUCKETS))
     ranked = (fresh.withColumn("_b", bucket)
               .withColumn("_r", F.row_number().over(Window.partitionBy("_b").orderBy(key))))

@@ -65,6 +65,7 @@ def test_cents_and_volume_follow_double_arithmetic(spark):
 
 @pytest.mark.parametrize("bad", [None, math.nan, math.inf, -math.inf])
 def test_one_bad_value_rejects_the_whole_file(spark, bad):
+    # Made-up bar lines for the test.
     raw = _raw(spark, [
         ("ohlc/AA/1.csv", 1, 60, 1.0, 1.0, 1.0, 1.0, 1.0),
         ("ohlc/AA/1.csv", 2, 120, 1.0, bad, 1.0, 1.0, 1.0),
@@ -78,6 +79,7 @@ def test_one_bad_value_rejects_the_whole_file(spark, bad):
 
 
 def test_latest_delivery_wins_and_rerun_is_stable(spark):
+    # Made-up deliveries for the test.
     early = dt.datetime(2024, 1, 3, tzinfo=dt.timezone.utc)
     late = early + dt.timedelta(hours=5)
     rows = [("ohlc/AA/d.csv", early, 1, 60, 1.0, 1.0, 1.0, 1.0, 1.0),
@@ -119,6 +121,7 @@ def test_clean_files_written_one_per_source(spark, tiny, scratch):
 def test_csv_source_round_trip(spark, scratch):
     root = os.path.join(scratch, "ohlc")
     os.makedirs(os.path.join(root, "abc"))
+    # Made-up raw CSV file for the test.
     with open(os.path.join(root, "abc", "2024-01-02.csv"), "w") as fh:
         fh.write("timestamp,open,high,low,close,volume\n"
                  "1704200640,1.15,1.2,1.1,1.15,2.5e+06\n1704200700,1,1,1,1,\n")

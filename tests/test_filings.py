@@ -43,6 +43,7 @@ def _files(spark, items):
 
 
 def test_scan_skips_other_forms_and_stray_files(spark):
+    # Made-up archive entries, one with invalid UTF-8 bytes on purpose.
     files = _files(spark, [
         ("AAA/10-Q/1/full-submission.txt", b"<DOCUMENT>x</DOCUMENT>"),
         ("AAA/10-K/2/full-submission.txt", b"<DOCUMENT>x</DOCUMENT>"),
@@ -55,6 +56,7 @@ def test_scan_skips_other_forms_and_stray_files(spark):
 
 
 def test_first_document_rules(spark):
+    # Made-up submissions for the test.
     files = _files(spark, [
         ("A/10-Q/1/full-submission.txt", b"a<document>\n x \n</DOCUMENT><DOCUMENT>y</DOCUMENT>"),
         ("A/10-Q/2/full-submission.txt", b"no tags at all"),
@@ -70,6 +72,7 @@ def test_first_document_rules(spark):
 
 
 def test_text_keeps_every_cell_and_ends_lines(spark):
+    # Made-up report markup for the test.
     html = (b"<DOCUMENT><TYPE>10-Q\n<html><body><h2>Item 1. Money</h2><p>Tom &amp; Jerry&#8217;s"
             b"</p><table><tr><th>eps basic</th><td>(0.42)</td></tr></table></body></html>"
             b"</DOCUMENT>")
@@ -154,6 +157,7 @@ def test_reply_status_and_shapes(spark):
     ("6%", "1/0", "25000", None), ("6%", "1/1,000", "25000", None), ("0", "1", "1", None),
 ])
 def test_dividend_per_share(spark, rate, ratio, par, want):
+    # Made-up preferred-stock reply for the test.
     payload = ('{"symbol": "A", "filing_period": "2024-03-31", "eps_basic": "1", "eps_diluted": "1", '
                f'"dividend_rate": "{rate}", "par_value": "{par}", "depositary_ratio": "{ratio}"}}')
     got = E.preferred_terms(_replies(spark, [payload])).first()

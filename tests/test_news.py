@@ -58,6 +58,7 @@ def test_main_falls_back_to_main_then_body(spark):
 
 
 def test_metadata_missing_gives_nulls(spark):
+    # Made-up pages for the test.
     pages = spark.createDataFrame(
         [(1, "a.html", "A", dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc), "<p>text only</p>"),
          (2, "b.html", "A", dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc),
@@ -102,6 +103,7 @@ def test_chunks_respect_size_and_lose_no_word(parts):
 
 
 def test_usable_vectors_rules(spark):
+    # Made-up vectors for the test.
     rows = [(1, 0, "enc-a-32", [0.1] * 32), (1, 0, "enc-a-32", [0.1] * 32),
             (1, 1, "enc-a-32", [0.1] * 32), (1, 1, "enc-a-32", [0.2] * 32),
             (1, 2, "enc-a-32", [0.1] * 31), (1, 3, "enc-a-32", None),
@@ -115,6 +117,7 @@ def test_usable_vectors_rules(spark):
 
 
 def test_nested_chunks_keep_their_own_vectors(spark):
+    # Made-up pages and vectors for the test.
     t = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
     pages = spark.createDataFrame([(1, "s.html", " abc ", t, ""), (2, "t.html", None, t, "")],
                                   NEWS_PAGES)
