@@ -110,6 +110,15 @@ def dropped_pages(pages: DataFrame, tickers: DataFrame, texts: DataFrame | None
             .filter(F.col("reason").isNotNull()))
 
 
+ARTICLE_KEYS = ("article_id", "symbol", "published")
+
+
+def metadata_subset(articles: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Articles with chosen metadata columns; id, symbol and date are always kept."""
+    wanted = list(dict.fromkeys([*ARTICLE_KEYS, *keep]))
+    return articles.select(*[c for c in wanted if c in articles.columns])
+
+
 def assign_ids(spark: SparkSession, rows: DataFrame, key: str, registry: str,
                id_col: str = "article_id") -> DataFrame:
     """Attach a stable BIGINT id per ``key``, recorded in a registry table.

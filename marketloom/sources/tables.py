@@ -7,6 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.schemas import TABLES
 
+# Raw tables whose rows carry text or vectors to parse; small dimension
+# tables (the security master, the questions) are joined or broadcast as read.
+SPREAD_TABLES = {"ohlc_rows", "quote_lines", "news_pages", "chunk_vectors", "filing_files",
+                 "eps_responses"}
+
 
 def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
     """Read ``{folder}/{name}.parquet`` with its declared schema.
@@ -22,7 +27,7 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True)
     is returned unchanged, without a shuffle.
     """
     df = spark.read.schema(TABLES[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    if spread:
+    if spread and name in SPREAD_TABLES:
         target = spark.sparkContext.defaultParallelism * 2
         if df.rdd.getNumPartitions() < target:
             return df.repartition(target)

@@ -183,3 +183,9 @@ def test_hashing_encoders_agree(spark, sf):
         assert (r.a is None) == (r.b is None)
         if r.a is not None:
             assert max(abs(x - y) for x, y in zip(r.a, r.b)) < 1e-6
+
+
+def test_metadata_subset_keeps_keys(spark, sf):
+    arts = P.news_articles(spark, sf)
+    with_date = arts.withColumn("published", F.lit(None).cast("timestamp_ntz"))
+    assert N.metadata_subset(with_date, ("title",)).columns == ["article_id", "symbol", "published", "title"]
