@@ -95,7 +95,9 @@ def first_document(spark: SparkSession, folder: str) -> DataFrame:
 def filing_text_extract(spark: SparkSession, folder: str) -> DataFrame:
     """The text job; returns the stored status table (text for done rows)."""
     out = job_dir(spark, "filing_text_extract")
-    run_text_job(spark, read_table(spark, folder, "filing_files"), out)
+    summary = run_text_job(spark, read_table(spark, folder, "filing_files"), out)
+    spark.createDataFrame([summary], SUMMARY_SCHEMA).write.mode("overwrite").parquet(
+        os.path.join(out, "summary"))
     return spark.read.parquet(os.path.join(out, "status"))
 
 

@@ -79,8 +79,12 @@ def news_articles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def articles_known_symbols(spark: SparkSession, folder: str) -> DataFrame:
-    return N.known_symbol_pages(read_table(spark, folder, "news_pages"),
-                                read_table(spark, folder, "tickers"))
+    """Pages with a known symbol and the company name; the rest are reported."""
+    pages, tickers = read_table(spark, folder, "news_pages"), read_table(spark, folder, "tickers")
+    (N.with_names(pages, tickers, "left_anti").select("page_id", "source", "symbol")
+     .write.mode("overwrite").parquet(os.path.join(job_dir(spark, "articles_known_symbols"),
+                                                   "unknown_symbol_pages")))
+    return N.known_symbol_pages(pages, tickers)
 
 
 def articles_by_symbol(spark: SparkSession, folder: str) -> DataFrame:

@@ -146,3 +146,30 @@ def test_rollup_of_rollups_equals_direct_rollup(spark, sf):
     direct = B.rollup(bars, {"1 hour": 3600}).drop("interval").withColumnRenamed("bucket_start", "b")
     assert hourly_from_five.select(*direct.columns).exceptAll(direct).count() == 0
     assert direct.exceptAll(hourly_from_five.select(*direct.columns)).count() == 0
+
+
+def test_compaction_publishes_whole_layouts(spark, tiny, scratch):
+    raw = spark.read.parquet(os.path.join(tiny, "ohlc_rows.parquet"))
+    tickers = spark.read.parquet(os.path.join(tiny, "tickers.parquet"))
+    stored = os.path.join(scratch, "by_day")
+    bar_files.write_bars_by_day(B.clean_bars(raw, tickers), stored)
+    out = os.path.join(scratch, "compact")
+    first = bar_files.compact_bars(spark, stored, out)
+    second = bar_files.compact_bars(spark, stored, out)
+    assert first.count() == second.count() == spark.read.parquet(stored).count()
+    assert spark.read.parquet(os.path.join(out, "_versions")).count() == 2
+    day = second.filter(F.col("symbol") == second.first().symbol).collect()
+    times = [r.time for r in day if r.day == day[0].day]
+    assert times == sorted(times, reverse=True)
+
+
+def test_day_documents_written_as_json_lines(spark, tiny, scratch):
+    raw = spark.read.parquet(os.path.join(tiny, "ohlc_rows.parquet"))
+    tickers = spark.read.parquet(os.path.join(tiny, "tickers.parquet"))
+    docs = B.symbol_day_documents(B.clean_bars(raw, tickers))
+    out = os.path.join(scratch, "docs")
+    bar_files.write_day_documents(docs, out)
+    back = spark.read.schema(docs.schema).json(out)
+    assert back.count() == docs.count()
+    flat = back.select("symbol", "date", F.inline("ticks"))
+    assert flat.count() == B.clean_bars(raw, tickers).count()
