@@ -6,7 +6,7 @@ generation; none depends on the session time zone unless its name says so.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86400
@@ -80,3 +80,16 @@ def utc_wall_time(ts: Column | str) -> Column:
     c = F.col(ts) if isinstance(ts, str) else ts
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return F.timestamp_add("MICROSECOND", F.unix_micros(c), epoch)
+
+
+def with_columns_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add ``columns`` computed exactly once per row.
+
+    The optimizer inlines column aliases into later expressions and pushes
+    filters down with the aliases substituted, so an expensive expression
+    (a chain of regexes over a whole page) can end up evaluated many times
+    per row.  Emitting the values through a generator (``inline`` of a
+    one-element array) is a boundary the optimizer does not inline across.
+    """
+    packed = F.struct(*[c.alias(n) for n, c in columns.items()])
+    return df.select("*", F.inline(F.array(packed)))

@@ -8,9 +8,11 @@ engine runs iteratively, so very long pages do not exhaust the stack.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.functions.columns import with_columns_once
+
 # Named character references decoded by `decode_entities`: the common HTML
 # entities for punctuation, spacing and currency.  `&amp;` is decoded last so
 # that `&amp;lt;` becomes the text `&lt;`.
@@ -127,6 +129,23 @@ def main_text(html: Column | str) -> Column:
     return F.coalesce(clean_lines(decode_entities(break_lines(chosen))), F.lit(""))
 
 
+def with_main_text(df: DataFrame, html: str = "html", out: str = "content") -> DataFrame:
+    """Add :func:`main_text` of ``html`` as ``out``, computing each stage once.
+
+    Same result as ``main_text``; the page without scripts and the chosen
+    element are materialised in turn so no regex runs twice on a page.
+    """
+    staged = with_columns_once(df, {"_page": drop_invisible(html)})
+    page = F.col("_page")
+    body = F.coalesce(first_element(page, "body"),
+                      F.regexp_replace(page, r"(?is)<head\b.*?</head\s*>", " "))
+    staged = with_columns_once(staged, {"_chosen": F.coalesce(
+        first_element(page, "article"), first_element(page, "main"),
+        without_elements(body, ("nav", "header", "footer", "aside")))})
+    text = F.coalesce(clean_lines(decode_entities(break_lines("_chosen"))), F.lit(""))
+    return with_columns_once(staged.drop("_page"), {out: text}).drop("_chosen")
+
+
 def _attr(tag_pattern: str, attr: str) -> str:
     """Pattern capturing ``attr``'s quoted value of the first matching tag."""
     return (rf"(?is)<{tag_pattern}[^>]*?\b{attr}\s*=\s*(?:\"([^\"]*)\"|'([^']*)')")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.columns import path_segment, strip_unicode
+from marketloom.functions.columns import path_segment, strip_unicode, with_columns_once
 from marketloom.functions.html import FILING_BLOCK_TAGS, visible_lines
 
 FORM = "10-Q"
@@ -60,8 +60,13 @@ def first_document(content: Column | str, valid: Column | str) -> Column:
 
 
 def with_document(files: DataFrame) -> DataFrame:
-    """Scanned reports with ``document`` (the first block's body) added."""
-    return scan(files).withColumn("document", first_document("content", "valid_utf8"))
+    """Scanned reports with ``document`` (the first block's body) added.
+
+    The body is computed once per report and the raw bytes dropped, so
+    later steps never rescan the whole submission.
+    """
+    return with_columns_once(scan(files), {
+        "document": first_document("content", "valid_utf8")}).drop("content")
 
 
 def element_lines(document: Column | str) -> Column:
@@ -81,7 +86,7 @@ def text_status(files: DataFrame) -> DataFrame:
     ``no_document`` (no block or a blank one), ``empty_text`` (no visible
     text), else ``done``.  Text is each element followed by a newline.
     """
-    docs = with_document(files).withColumn("_el", element_lines("document"))
+    docs = with_columns_once(with_document(files), {"_el": element_lines("document")})
     status = (F.when(~F.col("valid_utf8"), "read_failed")
               .when(F.col("document").isNull(), "no_document")
               .when(F.size("_el") == 0, "empty_text")

@@ -28,13 +28,9 @@ def page_symbol(col: Column | str = "symbol") -> Column:
     return F.nullif(F.upper(F.trim(c)), F.lit(""))
 
 
-def with_main_text(pages: DataFrame) -> DataFrame:
-    return pages.withColumn("content", H.main_text("html"))
-
-
 def main_text(pages: DataFrame) -> DataFrame:
     """``(page_id, content)`` for pages with non-empty main text."""
-    return (pages.select("page_id", H.main_text("html").alias("content"))
+    return (H.with_main_text(pages.select("page_id", "html")).select("page_id", "content")
             .filter(F.col("content") != ""))
 
 
@@ -80,10 +76,11 @@ def page_texts(pages: DataFrame, tickers: DataFrame) -> DataFrame:
     dropped pages both read this table, so callers checkpoint it.
     """
     t = tickers.select("symbol", F.lit(True).alias("known")).distinct()
-    return (pages.withColumn("symbol", page_symbol()).join(t, "symbol", "left")
-            .select("source", "page_id", "symbol", "fetched_at",
-                    F.coalesce("known", F.lit(False)).alias("known"),
-                    *metadata_columns(), H.main_text("html").alias("content")))
+    joined = (pages.withColumn("symbol", page_symbol()).join(t, "symbol", "left")
+              .select("source", "page_id", "symbol", "fetched_at",
+                      F.coalesce("known", F.lit(False)).alias("known"), *metadata_columns(),
+                      "html"))
+    return H.with_main_text(joined).drop("html")
 
 
 def article_rows(pages: DataFrame, tickers: DataFrame, texts: DataFrame | None = None) -> DataFrame:
