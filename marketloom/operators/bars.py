@@ -146,16 +146,22 @@ def unknown_symbols(raw: DataFrame, tickers: DataFrame) -> DataFrame:
 
 
 def duplicate_keys(raw: DataFrame) -> DataFrame:
-    """Keys ``(symbol, time)`` that accepted files deliver more than once."""
+    """Keys ``(symbol, time)`` that accepted files deliver more than once.
+
+    Copies are first counted per ``(symbol, time, file)`` and then per key, so a
+    key repeated across very many files never builds a list of its files: both
+    levels are plain partial aggregates that combine before their shuffle.
+    """
     values = F.struct(*VALUES)
-    grouped = accepted_rows(raw).groupBy("symbol", "time").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.collect_set("file_path").alias("_files"),
-        (F.min(values) != F.max(values)).alias("differing"),
+    per_file = accepted_rows(raw).groupBy("symbol", "time", "file_path").agg(
+        F.count(F.lit(1)).alias("_n"), F.min(values).alias("_lo"), F.max(values).alias("_hi"))
+    grouped = per_file.groupBy("symbol", "time").agg(
+        F.sum("_n").alias("copies"),
+        F.count(F.lit(1)).alias("files"),
+        (F.min("_lo") != F.max("_hi")).alias("differing"),
     )
-    return (grouped.filter(F.col("copies") > 1)
-            .select("symbol", "time", "copies", F.size("_files").cast("bigint").alias("files"),
-                    "differing"))
+    return grouped.filter(F.col("copies") > 1).select("symbol", "time", "copies", "files",
+                                                       "differing")
 
 
 def column_violations(raw: DataFrame) -> DataFrame:
