@@ -251,3 +251,27 @@ def symbol_day_documents(bars: DataFrame) -> DataFrame:
 
 def with_utc_day(bars: DataFrame) -> DataFrame:
     return bars.select(utc_date("time").alias("day"), *BAR_COLUMNS)
+
+
+def gap_runs(bars: DataFrame) -> DataFrame:
+    """Runs of minutes with no clean bar between two bars of one symbol and UTC day.
+
+    Each bar is compared with the previous bar of its symbol-day; when more
+    than one minute separates them, the minutes in between form one run:
+    ``symbol, day, gap_start, gap_end, missing_minutes`` (start and end are
+    the first and last missing minute).  Minutes before a day's first bar or
+    after its last are not counted, since no trading session is assumed.
+
+    The window partitions by ``(symbol, day)``; a day holds at most 1,440
+    minute bars, so a symbol with a large share of all rows still spreads
+    over as many tasks as it has days.
+    """
+    minute = F.floor(F.unix_seconds("time") / 60)
+    w = Window.partitionBy("symbol", "day").orderBy("_m")
+    marks = (bars.select("symbol", utc_date("time").alias("day"), minute.alias("_m"))
+             .withColumn("_prev", F.lag("_m").over(w)))
+    return (marks.filter(F.col("_m") - F.col("_prev") > 1)
+            .select("symbol", "day",
+                    F.timestamp_seconds((F.col("_prev") + 1) * 60).alias("gap_start"),
+                    F.timestamp_seconds((F.col("_m") - 1) * 60).alias("gap_end"),
+                    (F.col("_m") - F.col("_prev") - 1).cast("bigint").alias("missing_minutes")))

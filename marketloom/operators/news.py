@@ -212,3 +212,33 @@ def nest_vectors(pages: DataFrame, vectors: DataFrame, model: str = "enc-a-32")
 def flat_chunks(nested: DataFrame) -> DataFrame:
     """The flat view of a nested article table: one row per chunk."""
     return nested.select(*[c for c in nested.columns if c != "chunks"], F.inline("chunks"))
+
+
+# A candidate symbol in story text: two to six capital letters standing alone,
+# with no letter, digit or underscore on either side.
+MENTION_PATTERN = r"(?<![\p{L}\p{N}_])[A-Z]{2,6}(?![\p{L}\p{N}_])"
+
+
+def symbol_mentions(pages: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Listed symbols a page's title or story names, other than the one it is filed under.
+
+    ``pages`` needs ``page_id, source, symbol, title, content`` (as
+    :func:`page_texts` gives them); a page filed under no symbol reports every
+    symbol it names, which proposes a symbol for it.  Returns ``page_id,
+    source, symbol, mentioned, mentioned_name, mentions``.
+
+    Candidate words are counted per page and word before the join, a partial
+    aggregate that shrinks a frequent word to one row per page; the security
+    master is a fixed-size dimension that the planner broadcasts from its
+    statistics.
+    """
+    text = F.concat_ws("\n", "title", "content")
+    words = pages.select("page_id", "source", "symbol", F.explode(
+        F.regexp_extract_all(text, F.lit(MENTION_PATTERN), 0)).alias("mentioned"))
+    counted = (words.filter(~F.col("mentioned").eqNullSafe(F.col("symbol")))
+               .groupBy("page_id", "source", "symbol", "mentioned")
+               .agg(F.count(F.lit(1)).alias("mentions")))
+    names = tickers.select(F.col("symbol").alias("mentioned"),
+                           F.regexp_replace("name", r"^\s+|\s+$", "").alias("mentioned_name"))
+    return (counted.join(names, "mentioned")
+            .select("page_id", "source", "symbol", "mentioned", "mentioned_name", "mentions"))

@@ -110,6 +110,16 @@ def symbol_day_documents(spark: SparkSession, folder: str) -> DataFrame:
     return B.symbol_day_documents(B.clean_bars(raw, tickers))
 
 
+def bars_gap_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of missing minutes between clean bars, per symbol and UTC day.
+
+    A long run inside a day points at lines a raw file dropped; the report
+    lets a re-delivery request name the exact minutes.
+    """
+    raw, tickers = _inputs(spark, folder)
+    return B.gap_runs(B.clean_bars(raw, tickers))
+
+
 def tickers_column_check(spark: SparkSession, folder: str) -> DataFrame:
     """Security-master rows that break a column rule, rules in order."""
     t = read_table(spark, folder, "tickers")
@@ -228,6 +238,18 @@ SELECT symbol, DATE '1970-01-01' + CAST(floor(epoch(time) / 86400) AS INTEGER) A
              'price': close / 100.0, 'volume': volume} ORDER BY time) AS ticks
 FROM (SELECT *, CAST(epoch(time) AS BIGINT) % 86400 AS s FROM clean) GROUP BY ALL"""
 
+GAP_RUNS_SQL = CLEAN_BARS_CTE + """
+, marks AS (
+  SELECT symbol, DATE '1970-01-01' + CAST(floor(epoch(time) / 86400) AS INTEGER) AS day,
+         CAST(floor(epoch(time) / 60) AS BIGINT) AS m
+  FROM clean
+), runs AS (
+  SELECT *, lag(m) OVER (PARTITION BY symbol, day ORDER BY m) AS prev FROM marks
+)
+SELECT symbol, day, to_timestamp((prev + 1) * 60) AS gap_start, to_timestamp((m - 1) * 60) AS gap_end,
+       m - prev - 1 AS missing_minutes
+FROM runs WHERE m - prev > 1"""
+
 TICKER_VIOLATIONS_SQL = """
 SELECT symbol, v AS violations FROM (
   SELECT symbol, list_filter([

@@ -97,6 +97,18 @@ def articles_by_symbol(spark: SparkSession, folder: str) -> DataFrame:
                  F.count_distinct("author").alias("authors")))
 
 
+def news_symbol_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages whose title or story names a listed symbol they are not filed under.
+
+    A page filed under no symbol gets a proposed symbol; a filed page that
+    names another company may belong under that symbol too, or explain a
+    price move there.
+    """
+    tickers = read_table(spark, folder, "tickers")
+    texts = N.page_texts(read_table(spark, folder, "news_pages"), tickers)
+    return N.symbol_mentions(texts, tickers)
+
+
 def chunk_recursive(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_table(spark, folder, "news_pages")
     return N.article_chunks(N.main_text(pages))
@@ -211,6 +223,19 @@ SELECT sym AS symbol, CAST(date_trunc('month', timezone('UTC', fetched_at)) AS D
        count(DISTINCT nullif(trim(""" + _decode_sql(_META.format(k="name", v="author")) + r"""), '')) AS authors
 FROM latest WHERE content <> '' GROUP BY ALL"""
 
+SYMBOL_MENTIONS_SQL = MAIN_TEXT_CTE + r"""
+, meta AS (""" + METADATA_SQL + r"""
+), words AS (
+  SELECT t.page_id, t.source, nullif(upper(trim(t.symbol)), '') AS sym,
+         unnest(regexp_split_to_array(concat_ws(chr(10), m.title, t.content), '[^\p{L}\p{N}_]+')) AS word
+  FROM texts t JOIN meta m USING (page_id)
+)
+SELECT w.page_id, w.source, w.sym AS symbol, w.word AS mentioned,
+       regexp_replace(t.name, '^\s+|\s+$', '', 'g') AS mentioned_name, count(*) AS mentions
+FROM words w JOIN tickers t ON t.symbol = w.word
+WHERE regexp_matches(w.word, '^[A-Z]{2,6}$') AND w.word IS DISTINCT FROM w.sym
+GROUP BY ALL"""
+
 USABLE_CTE = r"""
 WITH cv AS (
   SELECT *, coalesce(embedding IS NOT NULL

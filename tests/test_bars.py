@@ -29,6 +29,7 @@ CASES = [
     (P.latest_bars, P.LATEST_BARS_SQL),
     (P.symbol_day_documents, P.SYMBOL_DAY_DOCUMENTS_SQL),
     (P.tickers_column_check, P.TICKER_VIOLATIONS_SQL),
+    (P.bars_gap_report, P.GAP_RUNS_SQL),
 ]
 
 
@@ -173,3 +174,32 @@ def test_day_documents_written_as_json_lines(spark, tiny, scratch):
     assert back.count() == docs.count()
     flat = back.select("symbol", "date", F.inline("ticks"))
     assert flat.count() == B.clean_bars(raw, tickers).count()
+
+
+def test_gap_report_on_odd_tables(spark, odd):
+    assert_same(P.bars_gap_report(spark, odd), odd, P.GAP_RUNS_SQL)
+
+
+def test_gap_runs_match_a_minute_by_minute_count(spark):
+    # Made-up clean bars: gaps inside a day, a lone bar, and a second day.
+    day = 1704240000  # 2024-01-03 00:00 UTC
+    minutes = {"AA": [0, 1, 5, 6, 7, 20, 1439], "BB": [600], "CC": [3, 4, 5]}
+    rows = [(dt.datetime.fromtimestamp(day + 60 * m, dt.timezone.utc), s, 1, 1, 1, 1, 1)
+            for s, ms in minutes.items() for m in ms]
+    rows.append((dt.datetime.fromtimestamp(day + 86400 + 120, dt.timezone.utc), "AA", 1, 1, 1, 1, 1))
+    bars = spark.createDataFrame(rows, "time timestamp, symbol string, open long, high long, "
+                                       "low long, close long, volume long")
+    got = sorted((r.symbol, r.missing_minutes, r.gap_start, r.gap_end)
+                 for r in B.gap_runs(bars).collect())
+    want = []
+    for s, ms in minutes.items():
+        present = set(ms)
+        run = []
+        for m in range(min(ms), max(ms) + 2):
+            if m not in present and m <= max(ms):
+                run.append(m)
+            elif run:
+                want.append((s, len(run), dt.datetime(2024, 1, 3) + dt.timedelta(minutes=run[0]),
+                             dt.datetime(2024, 1, 3) + dt.timedelta(minutes=run[-1])))
+                run = []
+    assert got == sorted(want)

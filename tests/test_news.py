@@ -25,6 +25,7 @@ CASES = [
     (P.usable_chunk_vectors, P.USABLE_VECTORS_SQL),
     (P.chunks_per_article, P.CHUNK_COUNTS_SQL),
     (P.articles_with_chunk_vectors, P.NESTED_VECTORS_SQL),
+    (P.news_symbol_mentions, P.SYMBOL_MENTIONS_SQL),
 ]
 
 
@@ -189,3 +190,19 @@ def test_metadata_subset_keeps_keys(spark, sf):
     arts = P.news_articles(spark, sf)
     with_date = arts.withColumn("published", F.lit(None).cast("timestamp_ntz"))
     assert N.metadata_subset(with_date, ("title",)).columns == ["article_id", "symbol", "published", "title"]
+
+
+def test_symbol_mentions_need_standalone_capitals(spark):
+    # Made-up page texts and security master for the test.
+    tickers = spark.createDataFrame(
+        [("ABC", "Abc Corp ", "NYSE", 1), ("XYZ", None, None, 2), ("QRSTUV", "Otc Co", None, 3)],
+        "symbol string, name string, exchange string, cik long")
+    pages = spark.createDataFrame([
+        (1, "abc_1.html", "ABC", "ABC beats", "ABC and XYZ; XYZ again. xXYZ XYZ9 ÉXYZ QRSTUV"),
+        (2, "none_2.html", None, None, "Shares of ABC rose"),
+        (3, "abc_3.html", "ABC", "Quiet day", ""),
+    ], "page_id long, source string, symbol string, title string, content string")
+    got = sorted(tuple(r) for r in N.symbol_mentions(pages, tickers).collect())
+    assert got == [(1, "abc_1.html", "ABC", "QRSTUV", "Otc Co", 1),
+                   (1, "abc_1.html", "ABC", "XYZ", None, 2),
+                   (2, "none_2.html", None, "ABC", "Abc Corp", 1)]
