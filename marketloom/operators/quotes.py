@@ -21,11 +21,20 @@ _DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 QUOTE_COLUMNS = ("ticker", "exchange", "time", "bid", "ask", "value")
 
 
-def _pair_value(text: Column, key: str) -> Column:
-    """Value of ``key=`` in a comma-separated pair list, null when absent."""
-    found = F.regexp_extract(text, rf"(?:^|,){key}=([^,]*)", 1)
-    has = text.rlike(rf"(?:^|,){key}=")
-    return F.when(has, found)
+# Characters a line is stripped of at both ends: the whitespace class of
+# Java regular expressions (space, tab, newline, vertical tab, form feed, CR).
+WHITESPACE = " \t\n\u000b\f\r"
+
+
+def _pair(text: Column, key: str) -> Column:
+    """The first ``key=value`` pair of a comma-separated list, '' when absent."""
+    return F.regexp_extract(text, rf"(?:^|,)({key}=[^,]*)", 1)
+
+
+def _value(pair: str, key: str) -> Column:
+    """The value of a pair found by :func:`_pair`; null when the key is absent."""
+    c = F.col(pair)
+    return F.when(c != "", F.substr(c, F.lit(len(key) + 2), F.length(c)))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -35,22 +44,32 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     comment), ``valid``, ``reason`` for invalid lines, and the typed
     ``ticker, exchange, time, bid, ask, value``.
 
+    Each regular expression runs once per line: one projection finds the
+    parts and pairs, and the checks and typed values read those columns.
     The results leave one struct through ``inline``: a generator is a
     boundary the optimizer does not push predicates across, so a filter on
-    ``valid`` runs after the parse, once per line, instead of being inlined
-    (with every regex repeated) into the scan.
+    ``valid`` runs after the parse instead of being inlined (with every
+    regex repeated) into the scan.
     """
-    text = F.regexp_replace("line", r"^\s+|\s+$", "")
-    df = lines.withColumn("text", text).withColumn("_parts", F.split("text", " "))
+    text = F.btrim("line", F.lit(WHITESPACE))
+    df = lines.select(*lines.columns, text.alias("text")).withColumn("_parts", F.split("text", " "))
     parts = F.col("_parts")
-    head, fields, stamp = parts[0], F.get(parts, 1), F.get(parts, 2)
-    ticker_raw = _pair_value(F.regexp_replace(head, rf"^[^,]*", ""), "ticker")
-    bid, ask, value = (_pair_value(fields, k) for k in ("bid", "ask", "value"))
+    head, fields = parts[0], F.get(parts, 1)
+    comma = F.instr(head, ",")
+    tags = F.when(comma > 0, F.substr(head, comma, F.length(head))).otherwise(F.lit(""))
+    pieces = df.select(
+        *lines.columns, "text", F.size(parts).alias("_n"), head.alias("_head"),
+        fields.alias("_fields"), F.get(parts, 2).alias("_stamp"),
+        _pair(tags, "ticker").alias("_ticker"), _pair(tags, "exchange").alias("_exchange"),
+        *[_pair(fields, k).alias(f"_{k}") for k in ("bid", "ask", "value")])
+    ticker_raw = _value("_ticker", "ticker")
+    bid, ask, value = (_value(f"_{k}", k) for k in ("bid", "ask", "value"))
+    stamp = F.col("_stamp")
     nanos = F.when(stamp.rlike(r"^-?\d+$"), stamp.try_cast("bigint"))
-    three = F.size(parts) == 3
+    three = F.col("_n") == 3
     has_ticker = ticker_raw.isNotNull() & (ticker_raw != "")
-    head_ok = head.rlike(rf"^{MEASUREMENT}(,{_PAIR})+$")
-    fields_ok = fields.rlike(rf"^{_PAIR}(,{_PAIR})*$")
+    head_ok = F.col("_head").rlike(rf"^{MEASUREMENT}(,{_PAIR})+$")
+    fields_ok = F.col("_fields").rlike(rf"^{_PAIR}(,{_PAIR})*$")
     numbers_ok = bid.rlike(_DECIMAL) & ask.rlike(_DECIMAL) & value.rlike(_DECIMAL)
     valid = F.coalesce(three & head_ok & has_ticker & fields_ok & numbers_ok & nanos.isNotNull(),
                        F.lit(False))
@@ -64,12 +83,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(three & has_ticker & lacks_field, "missing_field")
         .otherwise("malformed").alias("reason"),
         F.upper(ticker_raw).alias("ticker"),
-        _pair_value(F.regexp_replace(head, rf"^[^,]*", ""), "exchange").alias("exchange"),
+        _value("_exchange", "exchange").alias("exchange"),
         F.timestamp_micros(micros.cast("bigint")).alias("time"),
         bid.try_cast("double").alias("bid"),
         ask.try_cast("double").alias("ask"),
         value.try_cast("double").alias("value"))
-    return df.select(*lines.columns, "text", F.inline(F.array(parsed)))
+    return pieces.select(*lines.columns, "text", F.inline(F.array(parsed)))
 
 
 def quarantine(lines: DataFrame) -> DataFrame:
