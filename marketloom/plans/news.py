@@ -28,7 +28,9 @@ def build_articles(spark: SparkSession, pages: DataFrame, tickers: DataFrame, ou
     """The article table, stored by symbol, with ids from ``registry``.
 
     Writes ``out/dropped`` (pages left out and why) and ``out/articles``
-    partitioned by symbol and ordered by fetch time within each symbol.
+    partitioned by symbol and ordered by fetch time within each symbol.  The
+    write is range-partitioned on ``(symbol, fetched_at)``, so a symbol with
+    a large share of the news is split over several writers.
     """
     ensure_checkpoint_dir(spark)
     texts = N.page_texts(pages, tickers).checkpoint()
@@ -36,7 +38,7 @@ def build_articles(spark: SparkSession, pages: DataFrame, tickers: DataFrame, ou
         os.path.join(out, "dropped"))
     rows = N.article_rows(pages, tickers, texts).checkpoint()
     with_ids = N.assign_ids(spark, rows, "source", registry)
-    (with_ids.repartition("symbol").sortWithinPartitions("symbol", "fetched_at")
+    (with_ids.repartitionByRange("symbol", "fetched_at").sortWithinPartitions("symbol", "fetched_at")
      .write.mode("overwrite").partitionBy("symbol").parquet(os.path.join(out, "articles")))
     return spark.read.parquet(os.path.join(out, "articles"))
 
@@ -56,7 +58,7 @@ def ingest(spark: SparkSession, pages: DataFrame, tickers: DataFrame, out: str,
               .agg(F.array_sort(F.collect_list(F.struct("chunk_index", "chunk_text", "embedding")))
                    .alias("chunks")))
     stored = articles.join(nested, "article_id").withColumn("model", F.lit(model))
-    (stored.repartition("symbol").sortWithinPartitions("symbol", "fetched_at")
+    (stored.repartitionByRange("symbol", "fetched_at").sortWithinPartitions("symbol", "fetched_at")
      .write.mode("overwrite").partitionBy("symbol").parquet(os.path.join(out, "stored")))
     return spark.read.parquet(os.path.join(out, "stored"))
 

@@ -19,11 +19,13 @@ def load_quotes(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
     """The feed load: quarantine to ``out/quarantine``, points to ``out/quotes``.
 
     The quote table is partitioned by UTC date and replaced per date, so
-    rerunning a load keeps one row per point.
+    rerunning a load keeps one row per point.  Rows are range-partitioned on
+    ``(day, ticker, time)``: a day, or a ticker that carries a large share of
+    the feed, is split over several writers, each writing one sorted run.
     """
     Q.quarantine(lines).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
     (Q.parse_feed(lines).withColumn("day", utc_date("time"))
-     .repartition("day").sortWithinPartitions("day", "ticker", "time")
+     .repartitionByRange("day", "ticker", "time").sortWithinPartitions("day", "ticker", "time")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(os.path.join(out, "quotes")))
     return spark.read.parquet(os.path.join(out, "quotes"))
@@ -31,7 +33,7 @@ def load_quotes(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
 
 def write_feed_lines(exported: DataFrame, out: str) -> None:
     """Write canonical feed lines as one text file set per UTC day."""
-    (exported.repartition("day").sortWithinPartitions("day", "line")
+    (exported.repartitionByRange("day", "line").sortWithinPartitions("day", "line")
      .write.mode("overwrite").partitionBy("day").text(out))
 
 
