@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketloom.functions.columns import utc_date
 from marketloom.operators import quotes as Q
@@ -18,13 +19,27 @@ from marketloom.sources.tables import read_table
 def load_quotes(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
     """The feed load: quarantine to ``out/quarantine``, points to ``out/quotes``.
 
+    Lines are parsed once, into ``out/parsed`` (typed points, and the text
+    and reason of invalid lines); the quarantine and the points both read
+    that table.  The regex parse is the costly step of the load, so writing
+    its result once is cheaper than parsing twice, and it cuts the lineage:
+    a lost executor later in the load re-reads parsed rows, not raw lines.
+
     The quote table is partitioned by UTC date and replaced per date, so
     rerunning a load keeps one row per point.  Rows are range-partitioned on
     ``(day, ticker, time)``: a day, or a ticker that carries a large share of
     the feed, is split over several writers, each writing one sorted run.
     """
-    Q.quarantine(lines).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
-    (Q.parse_feed(lines).withColumn("day", utc_date("time"))
+    staged = os.path.join(out, "parsed")
+    (Q.parse_lines(lines).filter(~F.col("skip"))
+     .select("file_name", F.when(~F.col("valid"), F.col("text")).alias("text"), "valid",
+             "reason", *Q.QUOTE_COLUMNS)
+     .write.mode("overwrite").parquet(staged))
+    parsed = spark.read.parquet(staged)
+    (parsed.filter(~F.col("valid")).select("file_name", F.col("text").alias("line"), "reason")
+     .write.mode("overwrite").parquet(os.path.join(out, "quarantine")))
+    (Q.dedupe_points(parsed.filter("valid").select(*Q.QUOTE_COLUMNS))
+     .withColumn("day", utc_date("time"))
      .repartitionByRange("day", "ticker", "time").sortWithinPartitions("day", "ticker", "time")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(os.path.join(out, "quotes")))
