@@ -302,9 +302,14 @@ def walk(spark: SparkSession, questions: DataFrame, nodes: DataFrame,
 
     Three moves reach the deepest leaf, so four rounds let every walk answer;
     walks still open after ``max_rounds`` end with status ``max_steps``.
+    The node table is first narrowed to the reports that questions ask about
+    and checkpointed, so the rounds join the walks to those trees only and
+    never rescan the nodes of unasked reports.
     """
     ensure_checkpoint_dir(spark)
     navigator = navigator or overlap_navigator
+    asked = questions.select(F.col("filing_path").alias("path")).distinct()
+    nodes = nodes.join(asked, "path", "left_semi").checkpoint()
     children = children_table(nodes).checkpoint()
     state = start_walks(questions, nodes).checkpoint()
     traces = []
