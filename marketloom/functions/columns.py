@@ -93,3 +93,20 @@ def with_columns_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """
     packed = F.struct(*[c.alias(n) for n, c in columns.items()])
     return df.select("*", F.inline(F.array(packed)))
+
+
+def greatest_per_key(df: DataFrame, keys: list[str], by: list[str]) -> DataFrame:
+    """One row per ``keys``: the row whose ``by`` tuple is greatest.
+
+    Tuples compare column by column and a null loses to any value.  This is
+    an aggregate, not a window: ``max_by`` combines on the map side, so a key
+    repeated in a very large share of the rows reaches the shuffle as one
+    row per task instead of as one huge window group.  ``by`` should
+    identify a row within its key; rows tied on it must be equal.  Columns
+    keep their order.
+    """
+    rest = [c for c in df.columns if c not in keys]
+    best = F.max_by(F.struct(*rest), F.struct(*by)).alias("_best")
+    return (df.groupBy(*keys).agg(best)
+            .select(*keys, *[F.col("_best").getField(c).alias(c) for c in rest])
+            .select(*df.columns))

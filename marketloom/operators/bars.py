@@ -10,8 +10,9 @@ Scale notes.  Bad files are found with a partial aggregate (one small row per
 file) and removed with an anti join that adaptive execution turns into a
 broadcast only when the measured list is under the broadcast threshold, and
 into a shuffle join otherwise.  The only full shuffle of the cleaning is the
-de-duplication on ``(symbol, time)``, a key fine enough that a hot symbol
-does not make a hot task.
+de-duplication on ``(symbol, time)``: an aggregate that keeps the newest copy
+on the map side, over a key fine enough that a hot symbol does not make a
+hot task.
 """
 
 from __future__ import annotations
@@ -20,8 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.columns import (
-    epoch_to_timestamp, floor_to_seconds, local_date, not_finite, path_segment,
-    to_cents, truncate_to_long, utc_date,
+    epoch_to_timestamp, floor_to_seconds, greatest_per_key, local_date, not_finite,
+    path_segment, to_cents, truncate_to_long, utc_date,
 )
 
 PRICES = ("open", "high", "low", "close")
@@ -110,10 +111,13 @@ def known_symbols(df: DataFrame, tickers: DataFrame, how: str = "left_semi") ->
     return df.join(tickers.select("symbol").distinct(), "symbol", how)
 
 
-def latest_copy(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """One row per ``keys``: the first by ``order`` (a window, one shuffle)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
+def latest_copy(df: DataFrame, keys: list[str], newest: list[str]) -> DataFrame:
+    """One row per ``keys``: the newest, the greatest ``newest`` tuple.
+
+    An aggregate that combines before its shuffle, so a key delivered in a
+    great many copies does not become one hot task.
+    """
+    return greatest_per_key(df, keys, newest)
 
 
 def clean_bars(raw: DataFrame, tickers: DataFrame,
@@ -132,8 +136,7 @@ def clean_bars(raw: DataFrame, tickers: DataFrame,
     if time_to is not None:
         rows = rows.filter(F.col("timestamp") < time_to)
     kept = known_symbols(accepted_rows(rows, raw), tickers)
-    latest = latest_copy(kept, ["symbol", "time"],
-                         [F.desc("arrived_at"), F.desc("file_path"), F.desc("line_no")])
+    latest = latest_copy(kept, ["symbol", "time"], ["arrived_at", "file_path", "line_no"])
     return to_bar_units(latest).select(*BAR_COLUMNS)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions import html as H
 from marketloom.functions.chunking import chunk_column
-from marketloom.functions.columns import utc_wall_time
+from marketloom.functions.columns import greatest_per_key, utc_wall_time
 from marketloom.functions.vectors import Encoder, hashing_encoder, usable
 from marketloom.schemas import MODEL_WIDTHS
 from marketloom.sources.tables import read_if_exists
@@ -91,9 +91,8 @@ def article_rows(pages: DataFrame, tickers: DataFrame, texts: DataFrame | None =
     :func:`page_texts` table.
     """
     texts = texts if texts is not None else page_texts(pages, tickers)
-    w = Window.partitionBy("source").orderBy(F.desc("fetched_at"), F.desc("page_id"))
-    latest = (texts.filter("known").withColumn("_r", F.row_number().over(w))
-              .filter("_r = 1").drop("_r", "known"))
+    latest = greatest_per_key(texts.filter("known"), ["source"],
+                              ["fetched_at", "page_id"]).drop("known")
     return latest.filter(F.col("content") != "")
 
 
@@ -170,17 +169,17 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     """Usable chunk vectors, once per ``(page_id, chunk_index, model)``.
 
     Usable means present, finite and of the model's width.  Identical repeats
-    count once; a chunk whose repeats disagree is dropped.  The input is
-    shuffled once on the key; the agreement check and the de-duplication
-    reuse that partitioning.
+    count once; a chunk whose repeats disagree is dropped.  One aggregate on
+    the key checks agreement (least and greatest hash of the copies) and
+    keeps one copy; it combines before its shuffle, so a chunk repeated in a
+    great many rows stays one row per task.
     """
     keys = ["page_id", "chunk_index", "model"]
-    w = Window.partitionBy(*keys)
     h = F.xxhash64(F.coalesce(F.col("embedding").cast("string"), F.lit("<null>")))
-    checked = (vectors.repartition(*keys).withColumn("_h", h)
-               .withColumn("_agree", F.min("_h").over(w) == F.max("_h").over(w)))
-    good = checked.filter(F.col("_agree") & usable("embedding", _model_width()))
-    return good.dropDuplicates(keys).select(*keys, "embedding")
+    per_chunk = vectors.groupBy(*keys).agg(
+        (F.min(h) == F.max(h)).alias("_agree"), F.any_value("embedding").alias("embedding"))
+    return (per_chunk.filter(F.col("_agree") & usable("embedding", _model_width()))
+            .select(*keys, "embedding"))
 
 
 def chunk_counts(vectors: DataFrame) -> DataFrame:

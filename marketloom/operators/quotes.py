@@ -10,10 +10,10 @@ generated code with no Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.columns import to_exact_cents, utc_date
+from marketloom.functions.columns import greatest_per_key, to_exact_cents, utc_date
 
 MEASUREMENT = "stock_price"
 _PAIR = r"[^,=]+=[^,=]+"
@@ -105,9 +105,8 @@ def dedupe_points(points: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFr
     that are functions of the key (such as the minute) so that a later
     aggregation on them can reuse the same shuffle.
     """
-    w = (Window.partitionBy("ticker", "exchange", "time", *extra_keys)
-         .orderBy(F.desc("value"), F.desc("bid"), F.desc("ask")))
-    return points.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
+    return greatest_per_key(points, ["ticker", "exchange", "time", *extra_keys],
+                            ["value", "bid", "ask"])
 
 
 def parse_feed(lines: DataFrame) -> DataFrame:

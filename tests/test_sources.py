@@ -33,3 +33,22 @@ def test_filing_archive_paths_are_relative(spark, scratch):
     scanned = FL.scan(read_filing_archive(spark, root)).collect()
     assert [(r.path, r.symbol, r.filing_id) for r in scanned] == [
         ("AAA/10-Q/0001/full-submission.txt", "AAA", "0001")]
+
+
+def test_greatest_per_key_matches_a_sort(spark):
+    from marketloom.functions.columns import greatest_per_key
+    # Made-up rows: one key repeated many times, nulls in the ordering columns.
+    rows = [("hot", i % 7, None if i % 5 == 0 else f"f{i % 3}", i, f"v{i}") for i in range(300)]
+    rows += [("cold", None, None, 1, "a"), ("cold", None, "x", 0, "b"), ("lone", 2, "y", 3, "c")]
+    df = spark.createDataFrame(rows, "k string, t int, f string, n int, v string")
+    got = {r.k: tuple(r) for r in greatest_per_key(df, ["k"], ["t", "f", "n"]).collect()}
+
+    def order(r):
+        return tuple((x is not None, x if x is not None else 0) for x in r[1:4])
+
+    want = {}
+    for r in rows:
+        if r[0] not in want or order(r) > order(want[r[0]]):
+            want[r[0]] = r
+    assert got == want
+    assert greatest_per_key(df, ["k"], ["t", "f", "n"]).columns == df.columns
