@@ -175,3 +175,21 @@ def bar_agreement(quote_bars: DataFrame, bars: DataFrame) -> DataFrame:
                     "bar_close", "quote_close",
                     (F.col("quote_close") - F.col("bar_close")).alias("close_diff"),
                     "ticks", "bar_volume"))
+
+
+def spread_stats(points: DataFrame) -> DataFrame:
+    """Per ticker and UTC day: points, crossed points and the bid-ask spread in cents.
+
+    ``points`` are de-duplicated quote points, exchanges merged.  The spread
+    is ask minus bid in cents taken from the decimal text of each price, so
+    it is exact; a crossed point (bid above ask) has a negative spread and is
+    counted separately.  Every measure combines on the map side, so a ticker
+    that carries a large share of the feed is one row per task before the
+    shuffle.
+    """
+    spread = to_exact_cents("ask") - to_exact_cents("bid")
+    return (points.groupBy("ticker", utc_date("time").alias("day")).agg(
+        F.count(F.lit(1)).alias("points"),
+        F.count_if(F.col("bid") > F.col("ask")).alias("crossed"),
+        F.avg(spread).alias("mean_spread"),
+        F.max(spread).alias("max_spread")))

@@ -66,6 +66,15 @@ def quote_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     return Q.export_lines(Q.parse_feed(read_table(spark, folder, "quote_lines")))
 
 
+def quote_spread_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily spread statistics per ticker: a feed-quality and liquidity monitor.
+
+    A day with many crossed points or a sudden jump in the mean spread
+    points at a broken feed file or a halted ticker.
+    """
+    return Q.spread_stats(Q.parse_feed(read_table(spark, folder, "quote_lines")))
+
+
 def quotes_to_bars(spark: SparkSession, folder: str) -> DataFrame:
     return Q.minute_bars(read_table(spark, folder, "quote_lines"))
 
@@ -130,3 +139,14 @@ SELECT ticker, minute, arg_min(value, (time, value)) AS open, max(value) AS high
        arg_max(value, (time, value)) AS close, count(*) AS ticks
 FROM (SELECT *, make_timestamp((epoch_us(time) // 60000000) * 60000000) AS minute FROM points)
 GROUP BY ticker, minute"""
+
+QUOTE_SPREAD_SQL = QUOTE_PARSE_CTE + """
+, spreads AS (
+  SELECT *, CAST(floor(CAST(CAST(ask AS VARCHAR) AS DECIMAL(38, 10)) * 100) AS BIGINT)
+          - CAST(floor(CAST(CAST(bid AS VARCHAR) AS DECIMAL(38, 10)) * 100) AS BIGINT) AS spread
+  FROM points
+)
+SELECT ticker, DATE '1970-01-01' + CAST(floor(epoch_us(time) / 86400000000) AS INTEGER) AS day,
+       count(*) AS points, count(*) FILTER (WHERE bid > ask) AS crossed,
+       avg(spread) AS mean_spread, max(spread) AS max_spread
+FROM spreads GROUP BY ALL"""
