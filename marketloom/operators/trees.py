@@ -112,13 +112,8 @@ def refresh_trees(reports: DataFrame, previous: DataFrame | None,
     return kept.unionByName(build_trees(changed, summarize))
 
 
-def child_lookup(reports: DataFrame) -> DataFrame:
-    """Every (current node, target) pair of each tree plus target ``missing``.
-
-    ``found`` is true when the target is the current node or a direct child.
-    Node lists come from each report's chunk count, so no join is needed.
-    """
-    n = F.size("chunks")
+def _node_list(n: Column) -> Column:
+    """``array<struct<id, parent>>`` of a tree over ``n`` chunks, root first."""
     leaf_ids = F.transform(F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))),
                            lambda i: F.struct(F.concat(F.lit("chunk_"), i.cast("string")).alias("id"),
                                               F.when(n > FLAT_LIMIT, F.concat(
@@ -130,13 +125,30 @@ def child_lookup(reports: DataFrame) -> DataFrame:
                                                F.lit("root").alias("parent")))
     root = F.array(F.struct(F.lit("root").alias("id"), F.lit(None).cast("string").alias("parent")))
     empty = F.array().cast("array<struct<id:string,parent:string>>")
-    nodes = F.concat(root, F.when(n > FLAT_LIMIT, group_ids).otherwise(empty),
-                     F.when(n > 0, leaf_ids).otherwise(empty))
+    return F.concat(root, F.when(n > FLAT_LIMIT, group_ids).otherwise(empty),
+                    F.when(n > 0, leaf_ids).otherwise(empty))
+
+
+def child_lookup(reports: DataFrame) -> DataFrame:
+    """Every (current node, target) pair of each tree plus target ``missing``.
+
+    ``found`` is true when the target is the current node or a direct child.
+    Node lists come from each report's chunk count, so no join is needed.
+    The output grows with the square of a tree's size, so a tree's pairs are
+    not built by one task: only the current nodes (one small row each) are
+    spread over a fixed number of partitions, and each task rebuilds the
+    target list from the chunk count.  The count is fixed because adaptive
+    execution would otherwise merge those small shuffle blocks back into a
+    few tasks.
+    """
+    n = F.col("_n")
+    per_tree = reports.select("path", F.size("chunks").alias("_n"))
+    cur = per_tree.select("path", "_n", F.explode(_node_list(n)).alias("cur"))
+    parts = reports.sparkSession.sparkContext.defaultParallelism * 2
+    spread = (cur.select("path", "_n", F.col("cur.id").alias("current"))
+              .repartition(parts, "path", "current"))
     missing = F.array(F.struct(F.lit("missing").alias("id"), F.lit(None).cast("string").alias("parent")))
-    per_tree = reports.select("path", nodes.alias("nodes"))
-    cur = per_tree.select("path", "nodes", F.explode("nodes").alias("cur"))
-    pairs = cur.select("path", F.col("cur.id").alias("current"),
-                       F.explode(F.concat("nodes", missing)).alias("t"))
+    pairs = spread.select("path", "current", F.explode(F.concat(_node_list(n), missing)).alias("t"))
     return pairs.select("path", "current", F.col("t.id").alias("target"),
                         ((F.col("t.id") == F.col("current"))
                          | F.coalesce(F.col("t.parent") == F.col("current"), F.lit(False))).alias("found"))
