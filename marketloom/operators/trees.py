@@ -10,7 +10,8 @@ a rebuild reuses every tree whose text did not change.
 A walk starts every question at its report's root and runs in rounds: each
 round joins the open walks to their current node and its children, asks the
 navigator for a reply, classifies the reply and moves, answers or fails.
-State is checkpointed after every round so a navigator call never reruns.
+Replies and state are checkpointed every round, so a navigator call never
+reruns.
 
 The summariser and navigator are ``Column -> Column`` functions.  The
 defaults are built-in expressions (extractive summaries, word-overlap
@@ -277,10 +278,15 @@ def contexts(walks: DataFrame, nodes: DataFrame, children: DataFrame) -> DataFra
 
 def step(walks: DataFrame, nodes: DataFrame, children: DataFrame, navigator: Navigator,
          round_no: int) -> tuple[DataFrame, DataFrame]:
-    """One round: returns (new walks, trace rows of this round)."""
+    """One round: returns (new walks, trace rows of this round).
+
+    The replies are checkpointed before anything reads them, so the navigator
+    runs once per walk and round: the new walks and the trace are both
+    projections of the same stored replies.
+    """
     ctx = contexts(walks, nodes, children)
     replied = ctx.withColumn("reply", navigator(F.col("context"))).withColumn(
-        "d", decision(F.col("reply")))
+        "d", decision(F.col("reply"))).checkpoint()
     target = F.col("d.target")
     child_hit = F.filter("children", lambda c: c["id"] == target)
     found = (target == F.col("current")) | (F.size(child_hit) > 0)
@@ -327,7 +333,6 @@ def walk(spark: SparkSession, questions: DataFrame, nodes: DataFrame,
     traces = []
     for r in range(1, max_rounds + 1):
         state, trace = step(state, nodes, children, navigator, r)
-        trace = trace.checkpoint()
         state = state.checkpoint()
         traces.append(trace)
     final = state.withColumn("status", F.when(F.col("status") == "active", "max_steps")

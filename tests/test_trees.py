@@ -144,3 +144,30 @@ def test_text_extraction_recovers_reply_values(spark, sf):
     for r in pref.values():
         if r.dps is not None:
             assert math.isclose(r.dps, round(r.par_value * r.dividend_rate * r.depositary_ratio, 6))
+
+
+def test_walk_calls_the_navigator_once_per_walk_and_round(spark):
+    import datetime as dt
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(node_id, children):
+        calls.add(1)
+        if children:
+            return "NAVIGATE: " + children[0]["id"]
+        return "ANSWER: leaf " + node_id
+
+    def navigator(context):
+        return counted(context["node_id"], context["children"])
+
+    # Made-up reports and questions: a grouped tree and a flat one.
+    long_doc = " ".join(f"word{i} topic{i % 7}." for i in range(60))
+    files = _files(spark, [long_doc, "Revenue rose. Margins fell sharply."])
+    nodes = TR.build_trees(TR.wrapped_reports(scan(files), width=40))
+    t = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    qs = spark.createDataFrame([
+        (1, t, None, "S0/10-Q/0/full-submission.txt", "q1", [0.0], [0.0], []),
+        (2, t, None, "S1/10-Q/1/full-submission.txt", "q2", [0.0], [0.0], [])], QUESTIONS)
+    final, trace = TR.walk(spark, qs, nodes, navigator=navigator)
+    assert {r.status for r in final.collect()} == {"answered"}
+    assert calls.value == trace.count() == 3 + 2
