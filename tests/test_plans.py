@@ -43,3 +43,23 @@ def test_latest_copy_combines_before_its_shuffle(spark, sf):
 def test_quote_points_are_deduplicated_without_a_window(spark, sf):
     plan = _plan(Q.parse_feed(read_table(spark, sf, "quote_lines")))
     assert "partial_max_by" in plan and "Window" not in plan
+
+
+def test_results_do_not_depend_on_the_shuffle_partition_count(spark, odd):
+    from marketloom.plans import analysis, eps, news, quotes
+    jobs = [P.bars_rollup, P.bars_duplicate_keys, P.latest_bars, P.bars_gap_report,
+            quotes.quote_feed_load, quotes.quotes_to_bars, quotes.quote_spread_stats,
+            news.news_articles, news.usable_chunk_vectors, eps.filing_eps_facts,
+            analysis.news_price_reaction]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = {}
+    try:
+        for n in ("3", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            for job in jobs:
+                df = job(spark, odd)
+                results.setdefault(job.__name__, []).append(sorted(map(repr, df.collect())))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for name, (a, b) in results.items():
+        assert a == b, name
