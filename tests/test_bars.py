@@ -203,3 +203,16 @@ def test_gap_runs_match_a_minute_by_minute_count(spark):
                              dt.datetime(2024, 1, 3) + dt.timedelta(minutes=run[-1])))
                 run = []
     assert got == sorted(want)
+
+
+def test_csv_source_reads_a_flat_folder_of_one_symbol(spark, scratch):
+    root = os.path.join(scratch, "ohlc")
+    os.makedirs(root)
+    # Made-up raw CSV files of one symbol, without a symbol folder.
+    for day, ts in (("2024-01-02", 1704200640), ("2024-01-03", 1704287040)):
+        with open(os.path.join(root, f"{day}.csv"), "w") as fh:
+            fh.write(f"timestamp,open,high,low,close,volume\n{ts},1.15,1.2,1.1,1.15,100\n")
+    raw = bar_files.read_bar_csv(spark, root, symbol="abc")
+    assert sorted(r.file_path for r in raw.collect()) == ["ohlc/abc/2024-01-02.csv",
+                                                          "ohlc/abc/2024-01-03.csv"]
+    assert {r.symbol for r in B.clean_file_rows(raw).collect()} == {"ABC"}
