@@ -37,22 +37,24 @@ def build_session(app: str = "marketloom", master: str | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    It is read from ``spark.checkpoint.dir``.  Only a local-mode session may
-    run without one; it then gets a fresh temporary folder, which is also
-    registered as the checkpoint folder.  A cluster session without the
-    setting is refused, because a machine-local folder would not survive the
-    loss of an executor.
+    It is read from ``spark.checkpoint.dir``, else from the checkpoint folder
+    already registered with the context.  Only a local-mode session may run
+    without either; it then gets a fresh temporary folder, registered as the
+    checkpoint folder (the setting itself cannot change once the context
+    runs).  A cluster session without one is refused, because a
+    machine-local folder would not survive the loss of an executor.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
+    registered = spark.sparkContext.getCheckpointDir()
+    if registered:
+        return registered.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster")
-    path = tempfile.mkdtemp(prefix="marketloom-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="marketloom-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def job_dir(spark: SparkSession, job: str) -> str:

@@ -21,10 +21,9 @@ def spark():
                             conf={"spark.sql.shuffle.partitions": "8",
                                   "spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        path = tempfile.mkdtemp(prefix="marketloom-tests-")
-        session.conf.set("spark.checkpoint.dir", path)
-        session.sparkContext.setCheckpointDir(path)
+    if not (session.conf.get("spark.checkpoint.dir", None)
+            or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="marketloom-tests-"))
     yield session
 
 
