@@ -134,7 +134,7 @@ def minute_bars(lines: DataFrame) -> DataFrame:
     Exchanges are merged.  Open is the earliest point's value (lowest on a
     tie), close the latest's (highest on a tie).  The input is shuffled once,
     on ``(ticker, minute)``: that partitioning serves the de-duplication
-    window and both aggregation levels.  Ties on time are first collapsed per
+    and both aggregation levels.  Ties on time are first collapsed per
     ``(ticker, minute, time)`` so the final aggregate stays a hash aggregate.
     """
     valid = (parse_lines(lines).filter("valid").select(*QUOTE_COLUMNS)
