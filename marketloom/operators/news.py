@@ -3,7 +3,8 @@
 Pages are fetched HTML, filed under a symbol.  The main story text and the
 metadata come from built-in regex expressions (``functions.html``); chunking
 is the one Arrow UDF; vectors come from a pluggable encoder.  Shuffles: the
-latest fetch per source (window on ``source``), the id registry (join on
+latest fetch per source (an aggregate on ``source`` that combines on the map
+side), the id registry (join on
 ``source``), and grouping vectors per page (on ``page_id``).
 """
 
