@@ -284,6 +284,7 @@ def step(walks: DataFrame, nodes: DataFrame, children: DataFrame, navigator: Nav
     runs once per walk and round: the new walks and the trace are both
     projections of the same stored replies.
     """
+    ensure_checkpoint_dir(walks.sparkSession)
     ctx = contexts(walks, nodes, children)
     replied = ctx.withColumn("reply", navigator(F.col("context"))).withColumn(
         "d", decision(F.col("reply"))).checkpoint()
