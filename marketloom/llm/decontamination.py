@@ -55,7 +55,10 @@ def _with_candidates(texts: DataFrame, windows: DataFrame, most: int = SET_WINDO
     places = "case when size(words) >= {n} then sequence(0, size(words) - {n}) else cast(array() as array<int>) end"
     if windows.count() <= most:
         sets = {n: ", ".join(f"{r.hash}L" for r in windows.where(F.col("n") == n).select("hash").collect()) for n in sizes}
-        own = [f"transform(filter({places.format(n=n)}, at -> {_window_hash(n)} in ({sets[n]})), "
+        # Most windows of other texts hold a word that no item has: three looks spare them the hash of all words.
+        known = ", ".join(f"'{r.word}'" for r in windows.select(F.explode("window").alias("word")).distinct().collect())
+        looks = {n: " and ".join(f"words[at + {k}] in ({known})" for k in sorted({0, n // 2, n - 1})) for n in sizes}
+        own = [f"transform(filter({places.format(n=n)}, at -> {looks[n]} and {_window_hash(n)} in ({sets[n]})), "
                f"at -> struct(at as at, {n} as n))" for n in sizes]
         return texts.withColumn("starts", F.expr(f"concat({', '.join(own)})"))
     own = [f"transform({places.format(n=n)}, at -> struct(at as at, {n} as n, {_window_hash(n)} as hash))"
