@@ -165,10 +165,10 @@ def _verify(similarity: float):
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                            similarity: float = SIMILARITY, width: int = SHINGLE_WORDS,
                            bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """One row per input row: id, class_id (smallest id of its class), digest of the text, node.
+    """One row per input row: id, class_id (smallest id of its class), digest of the text, root.
 
-    ``node`` hashes the words: texts with the same words in the same order share it.  Null texts and
-    texts without a word are in no class: node is null and class_id their own
+    ``root`` names the class even where ids repeat: it is the least hash of its texts' words.  Null texts and
+    texts without a word are in no class: root is null and class_id their own
     id.  Texts of fewer than ``width`` words are one shingle.  Repeated rows
     stay, each with its class.  An empty table gives an empty one.
     """
@@ -203,11 +203,11 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     firsts = texts.select("node", "class_id")
     linked = firsts.join(found, "node").checkpoint()
     least = linked.groupBy("root").agg(F.min("class_id").alias("linked_id"))
-    linked = linked.join(least, "root").select("node", "linked_id")
+    linked = linked.join(least, "root").select("node", "linked_id", "root")
     classes = firsts.join(linked, "node", "left").select(
-        "node", F.coalesce("linked_id", "class_id").alias("class_id"))
+        "node", F.coalesce("linked_id", "class_id").alias("class_id"), F.coalesce("root", "node").alias("root"))
     return sketched.select("id", "digest", "node").join(classes, "node", "left").select(
-        F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"), "digest", "node")
+        F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"), "digest", "root")
 
 
 def keep_first(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
@@ -215,14 +215,12 @@ def keep_first(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     Rows without a word are kept.  All columns stay as they are.
     """
-    found = near_duplicate_classes(docs, id_col, text_col, **options)
-    rows = found.groupBy("class_id", "digest", F.col(id_col).alias("kept_id"), F.isnull("node").alias("bare")).agg(
-        F.count("*").alias("copies")).checkpoint()
-    first = rows.where("not bare").groupBy("class_id").agg(
-        F.min(F.struct(F.isnull("kept_id"), "kept_id", "digest")).alias("row"), F.sum("copies").alias("copies"))
+    found = near_duplicate_classes(docs, id_col, text_col, **options).where("root is not null")
+    rows = found.groupBy("root", "digest", F.col(id_col).alias("kept_id")).agg(F.count("*").alias("copies")).checkpoint()
+    first = rows.groupBy("root").agg(F.min(F.struct(F.isnull("kept_id"), "kept_id", "digest")).alias("row"))
     first = first.select(F.col("row.kept_id").alias("kept_id"), F.col("row.digest").alias("kept_digest"))
-    repeated = rows.where("not bare and copies > 1").select("kept_id", F.col("digest").alias("kept_digest"))
-    gone = rows.where("not bare").select("kept_id", F.col("digest").alias("kept_digest")).exceptAll(first)
+    repeated = rows.where("copies > 1").select("kept_id", F.col("digest").alias("kept_digest"))
+    gone = rows.select("kept_id", F.col("digest").alias("kept_digest")).exceptAll(first)
     gone = gone.checkpoint()
     same = docs[id_col].eqNullSafe(F.col("kept_id")) & (F.xxhash64(docs[text_col]) == F.col("kept_digest"))
     left = docs.join(broadcast_if_small(gone), same, "left_anti")

@@ -17,8 +17,10 @@ import zlib
 
 import numpy as np
 
-BLOCK = 4096
-MODEL_BITS = 12
+BLOCK = 2048
+MODEL_BITS = 10
+#: Blocks coded in step, which bounds the memory of their models.
+LANES = 4096
 UNITS = 64
 REFRESH = 64
 TOP = np.uint64(1 << 32)
@@ -33,12 +35,12 @@ class _Model:
         lanes = np.arange(blocks)
         self.blocks, self.classes, self.turn = blocks, classes, 0
         self.at = lanes << MODEL_BITS
-        self.pairs = np.zeros(blocks << MODEL_BITS, dtype=np.int64)
-        self.singles = np.zeros(blocks << MODEL_BITS, dtype=np.int64)
+        self.pairs = np.zeros(blocks << MODEL_BITS, dtype=np.int32)
+        self.singles = np.zeros(blocks << MODEL_BITS, dtype=np.int32)
         self.trust = np.full(blocks * 8, 1 << 12, dtype=np.int64)
         self.trust_at = lanes * 8
         self.one = self.two = np.zeros(blocks, dtype=np.int64)
-        self.counts = np.ones((blocks, classes))
+        self.counts, self.count_at = np.ones((blocks, classes)), lanes * classes
         self._refresh()
 
     def _refresh(self) -> None:
@@ -74,13 +76,18 @@ class _Model:
             old = self.trust[trust]
             self.trust[trust] = old + (np.where(hit, (1 << SHARE_BITS) - 64, 64) - old >> 4)
             table[at] = np.where(hit, np.minimum(entry + 1, entry | 3), known << 2)
-        self.counts.reshape(-1)[np.arange(self.blocks) * self.classes + kind] += 1
+        self.counts.reshape(-1)[self.count_at + kind] += 1
         self.two, self.one = self.one, known
         self.turn += 1
         if self.turn % REFRESH == 0:
             self._refresh()
 
 
+def _size_classes(limit: int) -> np.ndarray:
+    """The size class of each id: the length of ``id + 1`` in bits, less one."""
+    return np.floor(np.log2(np.arange(1, limit + 2)) + 1e-12).astype(np.int64)
+
+
 def _classes(limit: int) -> int:
     return int(limit).bit_length() + 1
 
@@ -95,16 +102,26 @@ def _plan(count: int) -> tuple[int, np.ndarray]:
 
 def encode(ids: np.ndarray, limit: int) -> list[bytes]:
     """One coded block per ``BLOCK`` ids, which are below ``limit``; 32-bit checksum of the ids first."""
+    step = BLOCK * LANES
+    return [b for a in range(0, len(ids), step) for b in _encode(ids[a:a + step], limit)]
+
+
+def decode(coded: list[bytes], count: int, limit: int) -> np.ndarray:
+    """The ``count`` ids of all blocks; a block that differs from its checksum is an error."""
+    parts = [_decode(coded[k:k + LANES], min(count - k * BLOCK, LANES * BLOCK), limit)
+             for k in range(0, len(coded), LANES)]
+    return np.concatenate(parts) if parts else np.zeros(0, dtype=np.int64)
+
+
+def _encode(ids: np.ndarray, limit: int) -> list[bytes]:
     blocks, sizes = _plan(len(ids))
-    if not blocks:
-        return []
     table = np.zeros(blocks * BLOCK, dtype=np.int64)
     table[:len(ids)] = ids
     table = np.ascontiguousarray(table.reshape(blocks, BLOCK).T)
-    classes = np.floor(np.log2(table + 1) + 1e-12).astype(np.int64)
+    classes = _size_classes(limit)[table]
     model = _Model(blocks, _classes(limit))
     low, width = np.zeros(blocks, np.uint64), np.full(blocks, 1 << 48, np.uint64)
-    digits = np.zeros((2 * BLOCK + 4, blocks), dtype=np.int64).T.copy().reshape(-1)
+    digits = np.zeros(blocks * (2 * BLOCK + 4), dtype=np.int64)
     place = np.arange(blocks) * (2 * BLOCK + 4)
     first = place.copy()
     ends = np.zeros(blocks, dtype=np.int64)
@@ -151,11 +168,8 @@ def encode(ids: np.ndarray, limit: int) -> list[bytes]:
             + raw[a:b].tobytes() for k, (a, b) in enumerate(zip(first, ends, strict=True))]
 
 
-def decode(coded: list[bytes], count: int, limit: int) -> np.ndarray:
-    """The ``count`` ids of all blocks; a block that differs from its checksum is an error."""
+def _decode(coded: list[bytes], count: int, limit: int) -> np.ndarray:
     blocks, sizes = _plan(count)
-    if not blocks:
-        return np.zeros(0, dtype=np.int64)
     lengths = np.array([len(b) // 2 - 2 for b in coded])
     first = np.cumsum(lengths + 2) - lengths - 2
     digits = np.frombuffer(b"".join(b[4:] + b"\0\0\0\0" for b in coded), dtype="<u2").astype(np.uint64)
@@ -164,7 +178,7 @@ def decode(coded: list[bytes], count: int, limit: int) -> np.ndarray:
     code = (digits[first] << np.uint64(32)) | (digits[first + 1] << SHORT) | digits[first + 2]
     place, width = first + 3, np.full(blocks, 1 << 48, np.uint64)
     out = np.zeros((BLOCK, blocks), dtype=np.int64)
-    most = len(digits) - 1
+    most, class_of_id, units = len(digits) - 1, _size_classes(limit), np.arange(blocks) * UNITS
 
     def shift() -> None:
         nonlocal code, width, place
@@ -183,7 +197,7 @@ def decode(coded: list[bytes], count: int, limit: int) -> np.ndarray:
             miss = value >= both
             unit = (65536 - both) >> 6
             slot = np.clip((value - both) // unit, 0, UNITS - 1)
-            kind = model.class_of[np.arange(blocks) * UNITS + slot]
+            kind = model.class_of[units + slot]
             edge = model.edge_at + kind
             start = np.where(hit2, 0, np.where(hit1, f2, both + unit * model.edges[edge]))
             share = np.where(hit2, f2, np.where(hit1, f1, unit * (model.edges[edge + 1] - model.edges[edge])))
@@ -195,7 +209,7 @@ def decode(coded: list[bytes], count: int, limit: int) -> np.ndarray:
             code = code - width * rest.astype(np.uint64)
             shift()
             ids = np.where(hit2, c2 - 1, np.where(hit1, c1 - 1, rest + (1 << kind) - 1)) & 0xFFFFFFFF
-            kind = np.minimum(np.floor(np.log2(ids + 1) + 1e-12).astype(np.int64), model.classes - 1)
+            kind = class_of_id[np.minimum(ids, limit)]
             out[turn] = ids
             model.learn(c2, c1, ids, kind)
     out = out.T.reshape(-1)[:count]
