@@ -8,23 +8,15 @@ engine runs iteratively, so very long pages do not exhaust the stack.
 
 from __future__ import annotations
 
+from html.entities import name2codepoint
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.columns import with_columns_once
 
-# Named character references decoded by `decode_entities`: the common HTML
-# entities for punctuation, spacing and currency.  `&amp;` is decoded last so
-# that `&amp;lt;` becomes the text `&lt;`.
-NAMED_ENTITIES = {
-    "&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'", "&nbsp;": " ",
-    "&ndash;": "–", "&mdash;": "—", "&lsquo;": "‘", "&rsquo;": "’",
-    "&ldquo;": "“", "&rdquo;": "”", "&hellip;": "…", "&bull;": "•",
-    "&middot;": "·", "&copy;": "©", "&reg;": "®", "&trade;": "™",
-    "&euro;": "€", "&pound;": "£", "&yen;": "¥", "&cent;": "¢",
-    "&sect;": "§", "&deg;": "°", "&plusmn;": "±", "&times;": "×",
-    "&divide;": "÷", "&frac12;": "½", "&frac14;": "¼", "&frac34;": "¾",
-}
+# Character codes of the HTML entity names; "apos" comes from XML.
+ENTITY_CODES = name2codepoint | {"apos": 39}
 
 # Tags whose start or end ends a line of story text.
 STORY_BLOCK_TAGS = ("p", "div", "h1", "h2", "h3", "h4", "h5", "h6", "li", "tr", "br",
@@ -48,25 +40,31 @@ def drop_invisible(html: Column | str) -> Column:
         r"|<!--.*?(?:-->|$)", " ")
 
 
-def _code_point_text(code: Column) -> Column:
-    """The character of a Unicode code point in the basic plane."""
-    return F.decode(F.unhex(F.lpad(F.hex(code), 4, "0")), "UTF-16BE")
-
-
 def decode_entities(text: Column | str) -> Column:
-    """Decode numeric (decimal and hex) and common named character references."""
-    out = _c(text)
-    dec = F.array_distinct(F.regexp_extract_all(out, F.lit(r"&#([0-9]{1,5});"), 1))
-    out = F.aggregate(dec, out, lambda acc, n: F.replace(
-        acc, F.concat(F.lit("&#"), n, F.lit(";")),
-        F.when(n.cast("int") < 65536, _code_point_text(n.cast("int"))).otherwise(F.lit("�"))))
-    hx = F.array_distinct(F.regexp_extract_all(out, F.lit(r"&#[xX]([0-9a-fA-F]{1,4});"), 1))
-    out = F.aggregate(hx, out, lambda acc, h: F.regexp_replace(
-        acc, F.concat(F.lit("&#[xX]"), h, F.lit(";")),
-        _code_point_text(F.conv(h, 16, 10).cast("int"))))
-    for name, char in NAMED_ENTITIES.items():
-        out = F.replace(out, F.lit(name), F.lit(char))
-    return F.replace(out, F.lit("&amp;"), F.lit("&"))
+    """Decode each numeric or named character reference once, from left to right.
+
+    Numbers that are no character become U+FFFD; unknown names stay as they are.
+    """
+    text = _c(text)
+    pieces = F.regexp_extract_all(text, F.lit(r"(?s)&#?[0-9A-Za-z]+;|[^&]+|&"), 0)
+    names = F.str_to_map(F.lit(" ".join(f"{name}={code}" for name, code in ENTITY_CODES.items())),
+                         F.lit(" "), F.lit("="))
+
+    def decoded(piece: Column) -> Column:
+        code = (F.when(piece.rlike("^&#[0-9]{1,9};$"), F.regexp_extract(piece, "[0-9]+", 0))
+                .when(piece.rlike("^&#[xX][0-9a-fA-F]{1,7};$"),
+                      F.conv(F.regexp_extract(piece, "[xX]([0-9a-fA-F]+)", 1), 16, 10))
+                .when(piece.rlike("^&[A-Za-z][0-9A-Za-z]*;$"),
+                      F.try_element_at(names, F.regexp_extract(piece, "[0-9A-Za-z]+", 0)))).cast("int")
+        valid = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+        # Beyond the basic plane a character is two UTF-16 units.
+        over = code - 0x10000
+        units = F.when(code < 0x10000, F.lpad(F.hex(code), 4, "0")).otherwise(F.concat(
+            F.hex(F.shiftright(over, 10) + 0xD800), F.hex(over.bitwiseAND(0x3FF) + 0xDC00)))
+        char = F.when(valid, F.decode(F.unhex(units), "UTF-16BE")).otherwise("\uFFFD")
+        return F.when(F.startswith(piece, F.lit("&")) & code.isNotNull(), char).otherwise(piece)
+
+    return F.when(F.contains(text, F.lit("&")), F.array_join(F.transform(pieces, decoded), "")).otherwise(text)
 
 
 def break_lines(html: Column | str, block_tags: tuple[str, ...] = STORY_BLOCK_TAGS,
@@ -157,7 +155,7 @@ def meta_value(html: Column | str, key_attr: str, key: str, value_attr: str = "c
     Attribute names match case-insensitively and in either order.
     """
     h = _c(html)
-    key_q = rf"\b{key_attr}\s*=\s*[\"']?{key}[\"']?"
+    key_q = rf"\b{key_attr}\s*=\s*(?:\"{key}\"|'{key}'|{key}(?=[\s/>]))"
     before = _attr(rf"meta\b(?=[^>]*{key_q})", value_attr)
     got = F.coalesce(F.nullif(F.regexp_extract(h, before, 1), F.lit("")),
                      F.nullif(F.regexp_extract(h, before, 2), F.lit("")))
@@ -166,7 +164,7 @@ def meta_value(html: Column | str, key_attr: str, key: str, value_attr: str = "c
 
 def link_href(html: Column | str, rel: str) -> Column:
     h = _c(html)
-    pat = _attr(rf"link\b(?=[^>]*\brel\s*=\s*[\"']?{rel}[\"']?)", "href")
+    pat = _attr(rf"link\b(?=[^>]*\brel\s*=\s*(?:\"{rel}\"|'{rel}'|{rel}(?=[\s/>])))", "href")
     got = F.coalesce(F.nullif(F.regexp_extract(h, pat, 1), F.lit("")),
                      F.nullif(F.regexp_extract(h, pat, 2), F.lit("")))
     return F.nullif(F.trim(got), F.lit(""))

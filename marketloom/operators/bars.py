@@ -179,7 +179,8 @@ def column_violations(raw: DataFrame) -> DataFrame:
         ("symbol_length", F.length("symbol") > 5),
         ("price_range", out_of_int32(p["open"]) | out_of_int32(p["high"])
          | out_of_int32(p["low"]) | out_of_int32(p["close"])),
-        ("volume_range", out_of_int32(p["volume"])),
+        # Accepted rows have a volume; beyond 64 bits its conversion gives null.
+        ("volume_range", out_of_int32(p["volume"]) | p["volume"].isNull()),
         ("high_low", p["high"] < p["low"]),
         ("open_close_range", (p["open"] < p["low"]) | (p["open"] > p["high"])
          | (p["close"] < p["low"]) | (p["close"] > p["high"])),

@@ -27,7 +27,7 @@ SECTION_TYPES = {
     "4": "CONTROLS_PROCEDURES",
 }
 
-HEADING = r"(?i)^item\s+(\d+[a-z]?)\."
+HEADING = r"(?iU)^item\s+([0-9]+[a-z]?)\."
 
 
 def scan(files: DataFrame) -> DataFrame:

@@ -92,9 +92,9 @@ def article_rows(pages: DataFrame, tickers: DataFrame, texts: DataFrame | None =
     :func:`page_texts` table.
     """
     texts = texts if texts is not None else page_texts(pages, tickers)
-    latest = greatest_per_key(texts.filter("known"), ["source"],
-                              ["fetched_at", "page_id"]).drop("known")
-    return latest.filter(F.col("content") != "")
+    latest = greatest_per_key(texts.filter("known and content <> ''"), ["source"],
+                              ["fetched_at", "page_id"])
+    return latest.drop("known")
 
 
 def dropped_pages(pages: DataFrame, tickers: DataFrame, texts: DataFrame | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.columns import utc_date
-from marketloom.functions.html import NAMED_ENTITIES
+from marketloom.functions.html import ENTITY_CODES
 from marketloom.functions.vectors import Encoder, hashing_encoder
 from marketloom.operators import news as N
 from marketloom.session import ensure_checkpoint_dir, job_dir
@@ -149,12 +149,19 @@ def news_ingest(spark: SparkSession, folder: str) -> DataFrame:
 _WS = r"[\s\x{0B}\x{85}\x{A0}\x{2000}-\x{200A}\x{2028}\x{2029}\x{3000}]"
 
 
+# Entity names that the reference SQL decodes; "amp" comes last there.
+SQL_ENTITIES = (
+    "lt gt quot apos nbsp ndash mdash lsquo rsquo ldquo rdquo hellip bull middot copy reg trade euro "
+    "pound yen cent sect deg plusmn times divide frac12 frac14 frac34"
+).split()
+
+
 def _decode_sql(expr: str) -> str:
     """DuckDB expression decoding the same character references as the library."""
     out = (f"list_reduce(list_prepend({expr}, list_distinct(regexp_extract_all({expr}, "
            f"'&#([0-9]{{1,5}});', 1))), lambda acc, n: replace(acc, '&#' || n || ';', "
            f"chr(CAST(n AS INTEGER))))")
-    for name, char in NAMED_ENTITIES.items():
+    for name, char in ((f"&{n};", chr(ENTITY_CODES[n])) for n in SQL_ENTITIES):
         quoted = char.replace("'", "''")
         out = f"replace({out}, '{name}', '{quoted}')"
     return f"replace({out}, '&amp;', '&')"

@@ -184,3 +184,11 @@ def test_no_success_gives_null_time_per_success():
     import datetime as dt
     t = dt.datetime(2024, 1, 1)
     assert PF.summary_row("x", 0, 3, t, t)[-1] is None
+
+
+def test_only_one_whole_json_object_is_a_reply(spark):
+    from marketloom.operators.eps import parse_payload
+    cases = {'{"a": "1"}': True, ' {"a": "1"}\n': True, '{"a": "1"} x': False, '{"a": "1"} {"a": "2"}': False,
+             '{"a": "1"},{"a": "2"}': False, "{'a': '1'}": False, '["a"]': False, "": False}
+    table = spark.createDataFrame([(k,) for k in cases], "payload string")
+    assert {r.payload: r.ok for r in table.select("payload", parse_payload().isNotNull().alias("ok")).collect()} == cases

@@ -206,3 +206,13 @@ def test_symbol_mentions_need_standalone_capitals(spark):
     assert got == [(1, "abc_1.html", "ABC", "QRSTUV", "Otc Co", 1),
                    (1, "abc_1.html", "ABC", "XYZ", None, 2),
                    (2, "none_2.html", None, "ABC", "Abc Corp", 1)]
+
+
+def test_references_are_decoded_once_and_completely(spark):
+    from marketloom.functions.html import decode_entities, meta_value
+    cases = {"&#x24;5 &#x5C; &#36;": "$5 \\ $", "caf&eacute; &amp;lt; &#38;lt;": "café &lt; &lt;", "&#128512;&#x1F600;": "😀😀",
+             "&#0; &nope; & &": "� &nope; & &", "plain": "plain", "": ""}
+    table = spark.createDataFrame([(k,) for k in cases], "t string")
+    assert {r.t: r.d for r in table.select("t", decode_entities("t").alias("d")).collect()} == cases
+    page = spark.createDataFrame([('<meta name="author-id" content="7"><meta name="author" content="A">',)], "h string")
+    assert page.select(meta_value("h", "name", "author")).first()[0] == "A"
