@@ -28,6 +28,10 @@ FILING_BLOCK_TAGS = STORY_BLOCK_TAGS + ("table", "thead", "tbody", "ul", "ol", "
                                         "type", "sequence", "filename", "description", "text")
 
 
+# What follows a tag's name: attributes, whose quoted values may hold ">", and the closing bracket.
+TAG_REST = r"""(?:(?:[^>"']++|"[^"]*+"|'[^']*+')*+>|[^>]*>)"""
+
+
 def _c(x: Column | str) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
@@ -71,11 +75,11 @@ def break_lines(html: Column | str, block_tags: tuple[str, ...] = STORY_BLOCK_TA
                 cell_tags: tuple[str, ...] = ()) -> Column:
     """Turn block tags into newlines, cell tags into spaces, drop other tags."""
     blocks = "|".join(block_tags)
-    out = F.regexp_replace(_c(html), rf"(?i)</?(?:{blocks})\b[^>]*>", "\n")
+    out = F.regexp_replace(_c(html), rf"(?i)</?(?:{blocks})\b{TAG_REST}", "\n")
     if cell_tags:
         cells = "|".join(cell_tags)
-        out = F.regexp_replace(out, rf"(?i)(?:[ \t]*</?(?:{cells})\b[^>]*>[ \t]*)+", " ")
-    return F.regexp_replace(out, r"<[^>]*>", "")
+        out = F.regexp_replace(out, rf"(?i)(?:[ \t]*</?(?:{cells})\b{TAG_REST}[ \t]*)+", " ")
+    return F.regexp_replace(out, rf"</?[A-Za-z]{TAG_REST}|<[^>]*>", "")
 
 
 def clean_lines(text: Column | str) -> Column:
@@ -97,17 +101,46 @@ def visible_lines(html: Column | str, block_tags: tuple[str, ...] = STORY_BLOCK_
 def first_element(html: Column | str, tag: str) -> Column:
     """Inner HTML of the first ``tag`` element, null when there is none.
 
-    An unclosed element runs to the end of the page.
+    Elements of the same name inside it belong to it.  An unclosed element
+    runs to the end of the page.
     """
     h = _c(html)
-    inner = F.regexp_extract(h, rf"(?is)<{tag}\b[^>]*>(.*?)(?:</{tag}\s*>|$)", 1)
+    pieces = F.split(F.regexp_replace(h, rf"(?is)^.*?(?=<{tag}\b)", ""), rf"(?i)(?=</?{tag}\b)")
+
+    def take(acc: Column, piece: Column) -> Column:
+        depth = acc["depth"] + F.when(piece.startswith("</"), -1).otherwise(1)
+        return F.when(acc["depth"] == 0, acc).otherwise(
+            F.struct(depth.alias("depth"), (acc["taken"] + F.when(depth > 0, 1).otherwise(0)).alias("taken")))
+
+    # The first piece opens the element; each later one starts with a tag of the same name.
+    run = F.aggregate(F.slice(pieces, 2, F.size(pieces)),
+                      F.struct(F.lit(1).alias("depth"), F.lit(1).alias("taken")), take)
+    inner = F.regexp_replace(F.array_join(F.slice(pieces, 1, run["taken"]), ""),
+                             rf"(?is)^<{tag}\b{TAG_REST}", "")
     return F.when(h.rlike(rf"(?i)<{tag}\b"), inner)
 
 
 def without_elements(html: Column | str, tags: tuple[str, ...]) -> Column:
-    """Remove whole elements (start tag to end tag) of the given names."""
-    alt = "|".join(tags)
-    return F.regexp_replace(_c(html), rf"(?is)<({alt})\b[^>]*>.*?</\1\s*>", "\n")
+    """Remove whole elements of the given names, with the elements inside them.
+
+    Where such a tag is never closed, each start tag goes with all up to the
+    next end tag of its name.
+    """
+    h, alt = _c(html), "|".join(tags)
+    pieces = F.split(h, rf"(?i)(?=</?(?:{alt})\b)")
+
+    def keep(acc: Column, piece: Column) -> Column:
+        closes = piece.rlike(rf"(?i)^</(?:{alt})\b")
+        opens = piece.rlike(rf"(?i)^<(?:{alt})\b")
+        depth = F.greatest(acc["depth"] + F.when(opens, 1).when(closes, -1).otherwise(0), F.lit(0))
+        rest = F.when(closes, F.regexp_replace(piece, r"^</[^>]*>", "\n")).otherwise(piece)
+        return F.struct(depth.alias("depth"), F.when(depth == 0, F.concat(acc["kept"], F.array(rest)))
+                        .otherwise(acc["kept"]).alias("kept"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.array().cast("array<string>").alias("kept"))
+    paired = F.aggregate(pieces, start, keep,
+                         lambda acc: F.when(acc["depth"] == 0, F.array_join(acc["kept"], "")))
+    return F.coalesce(paired, F.regexp_replace(h, rf"(?is)<({alt})\b[^>]*>.*?</\1\s*>", "\n"))
 
 
 def main_text(html: Column | str) -> Column:

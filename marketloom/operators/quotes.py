@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.columns import greatest_per_key, to_exact_cents, utc_date
+from marketloom.functions.columns import greatest_per_key, to_cents, to_exact_cents, utc_date
 
 MEASUREMENT = "stock_price"
 _PAIR = r"[^,=]+=[^,=]+"
@@ -155,8 +155,8 @@ def bar_agreement(quote_bars: DataFrame, bars: DataFrame) -> DataFrame:
     """One-minute quote bars beside the clean minute bars of the same symbol and minute.
 
     ``quote_bars`` is :func:`minute_bars` output, ``bars`` the clean bar
-    table in integer cents.  Quote prices become cents from their decimal
-    text (10.02 gives 1002), so a difference is never a rounding artefact.
+    table in integer cents.  Quote prices become cents by the rule of the bar
+    table, so equal prices never differ.
     Returns ``symbol, time``, open and close of both feeds, their differences
     in cents (quote minus bar), the quote tick count and the bar volume, for
     every minute both feeds cover.
@@ -165,8 +165,8 @@ def bar_agreement(quote_bars: DataFrame, bars: DataFrame) -> DataFrame:
     on that fine key and a symbol with many quotes spreads over its minutes.
     """
     q = quote_bars.select(F.col("ticker").alias("symbol"), F.col("minute").alias("time"),
-                          to_exact_cents("open").alias("quote_open"),
-                          to_exact_cents("close").alias("quote_close"), "ticks")
+                          to_cents("open").alias("quote_open"),
+                          to_cents("close").alias("quote_close"), "ticks")
     b = bars.select("symbol", "time", F.col("open").alias("bar_open"),
                     F.col("close").alias("bar_close"), F.col("volume").alias("bar_volume"))
     return (q.join(b, ["symbol", "time"])

@@ -3,7 +3,9 @@
 A report's first document is wrapped into word-preserving chunks.  Each
 chunk is a leaf (``chunk_i``) with a summary; above ten chunks, runs of five
 leaves hang from group nodes (``group_j``) whose summary summarises the
-joined leaf summaries; everything hangs from ``root``.  Trees are keyed by
+joined leaf summaries; everything hangs from ``root``, whose summary covers
+its children in the same way.  Leaves and groups also carry the distinct words
+of all text below them (``terms``), by which the built-in navigator finds its way.  Trees are keyed by
 ``(path, node_id)`` and carry the hash of the text they were built from, so
 a rebuild reuses every tree whose text did not change.
 
@@ -25,10 +27,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketloom.functions.summaries import telling_sentences
 from marketloom.operators.filings import wrap_chunks, wrap_text, with_document
 from marketloom.session import ensure_checkpoint_dir
 
-ROOT_SUMMARY = "Root of the report tree"
 GROUP_SIZE = 5
 FLAT_LIMIT = 10
 ANSWER, NAVIGATE = "ANSWER:", "NAVIGATE:"
@@ -42,14 +44,10 @@ def _words(text: Column) -> Column:
                                              r"[^\p{L}\p{N}]+"), lambda w: w != ""))
 
 
-def extractive_summary(max_words: int = 40) -> Summarizer:
-    """Summariser keeping the first ``max_words`` words of the text."""
-
-    def summarize(text: Column) -> Column:
-        words = F.split(F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"\s+", " ")), " ")
-        return F.array_join(F.slice(words, 1, max_words), " ")
-
-    return summarize
+def _summary_of(members: Column, summarize: Summarizer) -> Column:
+    """Summary of ``(ordinal, summary)`` members, joined in order with blank lines."""
+    return F.coalesce(summarize(F.array_join(F.transform(F.array_sort(members), lambda m: m["summary"]),
+                                             "\n\n")), F.lit(""))
 
 
 def wrapped_reports(files: DataFrame, width: int = 8000) -> DataFrame:
@@ -64,13 +62,15 @@ def wrapped_reports(files: DataFrame, width: int = 8000) -> DataFrame:
 
 
 def build_trees(reports: DataFrame, summarize: Summarizer | None = None) -> DataFrame:
-    """Node table: ``path, node_id, parent_id, level, ordinal, raw_text, summary, text_hash``.
+    """Node table: ``path, node_id, parent_id, level, ordinal, raw_text, summary, terms, text_hash``.
 
-    Leaves and the root come straight from each report's chunk array; only
-    group summaries need a shuffle, on ``(path, group)``, carrying summaries
-    and no chunk text.
+    Leaves come straight from each report's chunk array.  Group and root
+    summaries need a shuffle, on ``(path, parent)``, that carries summaries and
+    words but no chunk text.  Leaves and groups are checkpointed, so the
+    summariser runs once per node.
     """
-    summarize = summarize or extractive_summary()
+    ensure_checkpoint_dir(reports.sparkSession)
+    summarize = summarize or telling_sentences
     n = F.size("chunks")
     leaves = reports.select("path", "text_hash", n.alias("_n"),
                             F.posexplode("chunks").alias("ordinal", "raw_text"))
@@ -83,22 +83,27 @@ def build_trees(reports: DataFrame, summarize: Summarizer | None = None) -> Data
         F.when(grouped, 2).otherwise(1).alias("level"),
         F.col("ordinal").cast("int").alias("ordinal"), "raw_text",
         F.coalesce(summarize(F.col("raw_text")), F.lit("")).alias("summary"),
-        "text_hash", grouped.alias("_grouped"))
+        _words(F.col("raw_text")).alias("terms"), "text_hash", grouped.alias("_grouped")).checkpoint()
+    members = F.collect_list(F.struct("ordinal", "summary"))
     groups = (leaves.filter("_grouped")
               .groupBy("path", "text_hash", "parent_id")
-              .agg(F.array_sort(F.collect_list(F.struct("ordinal", "summary"))).alias("_members"))
+              .agg(members.alias("_members"),
+                   F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms"))
               .select("path", F.col("parent_id").alias("node_id"), F.lit("root").alias("parent_id"),
                       F.lit(1).alias("level"),
                       F.regexp_extract("parent_id", r"(\d+)$", 1).cast("int").alias("ordinal"),
                       F.lit(None).cast("string").alias("raw_text"),
-                      F.coalesce(summarize(F.array_join(F.transform("_members", lambda m: m["summary"]),
-                                                        "\n\n")), F.lit("")).alias("summary"),
-                      "text_hash"))
-    root = reports.select("path", F.lit("root").alias("node_id"),
-                          F.lit(None).cast("string").alias("parent_id"), F.lit(0).alias("level"),
-                          F.lit(0).alias("ordinal"), F.lit(None).cast("string").alias("raw_text"),
-                          F.lit(ROOT_SUMMARY).alias("summary"), "text_hash")
-    return root.unionByName(groups).unionByName(leaves.drop("_grouped"))
+                      _summary_of(F.col("_members"), summarize).alias("summary"),
+                      "terms", "text_hash").checkpoint())
+    nodes = groups.unionByName(leaves.drop("_grouped"))
+    top = (nodes.filter(F.col("parent_id") == "root").groupBy("path").agg(members.alias("_members"))
+           .select("path", _summary_of(F.col("_members"), summarize).alias("summary")))
+    root = reports.select("path", "text_hash").join(top, "path", "left").select(
+        "path", F.lit("root").alias("node_id"), F.lit(None).cast("string").alias("parent_id"),
+        F.lit(0).alias("level"), F.lit(0).alias("ordinal"), F.lit(None).cast("string").alias("raw_text"),
+        F.coalesce("summary", F.lit("")).alias("summary"),
+        F.array().cast("array<string>").alias("terms"), "text_hash")
+    return root.unionByName(nodes)
 
 
 def refresh_trees(reports: DataFrame, previous: DataFrame | None,
@@ -160,7 +165,7 @@ def children_table(nodes: DataFrame) -> DataFrame:
     return (nodes.filter(F.col("parent_id").isNotNull())
             .groupBy("path", F.col("parent_id").alias("node_id"))
             .agg(F.array_sort(F.collect_list(F.struct("ordinal", F.col("node_id").alias("id"),
-                                                      "summary"))).alias("children")))
+                                                      "summary", "terms"))).alias("children")))
 
 
 def node_metadata(nodes: DataFrame, reports: DataFrame) -> DataFrame:
@@ -188,8 +193,9 @@ def node_metadata(nodes: DataFrame, reports: DataFrame) -> DataFrame:
                F.coalesce(F.transform("leaves", lambda x: F.struct(x["node_id"], x["summary"])),
                           F.array().cast("array<struct<node_id:string,summary:string>>"))
                .alias("children")))).alias("kids")))
-    tree = top.select("path", F.to_json(F.struct(
-        F.lit("root").alias("node_id"), F.lit(ROOT_SUMMARY).alias("summary"),
+    root = nodes.filter(F.col("node_id") == "root").select("path", "summary")
+    tree = top.join(root, "path").select("path", F.to_json(F.struct(
+        F.lit("root").alias("node_id"), "summary",
         F.transform("kids", lambda k: F.struct(k["node_id"], k["summary"], k["children"]))
         .alias("children"))).alias("tree_json"))
     return (meta.join(tree, "path", "left")
@@ -197,7 +203,9 @@ def node_metadata(nodes: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def overlap_navigator(context: Column) -> Column:
-    """Built-in navigator: move to the child sharing most words with the query.
+    """Built-in navigator: move to the child whose text shares most words with the query.
+
+    The words of all leaves below a child count, whatever its summary says.
 
     Ties go to the earliest child.  At a leaf it answers with the sentence of
     the leaf text sharing most words with the query; a node with neither
@@ -205,13 +213,16 @@ def overlap_navigator(context: Column) -> Column:
     """
     q = _words(context["query"])
 
+    def shared(words: Column) -> Column:
+        return F.size(F.array_intersect(q, words))
+
     def score(text: Column) -> Column:
-        return F.size(F.array_intersect(q, _words(text)))
+        return shared(_words(text))
 
     best_child = F.aggregate(
         context["children"], F.struct(F.lit("").alias("id"), F.lit(-1).alias("s")),
-        lambda acc, c: F.when(score(c["summary"]) > acc["s"],
-                              F.struct(c["id"].alias("id"), score(c["summary"]).alias("s")))
+        lambda acc, c: F.when(shared(c["terms"]) > acc["s"],
+                              F.struct(c["id"].alias("id"), shared(c["terms"]).alias("s")))
         .otherwise(acc))
     sentences = F.filter(F.split(F.coalesce(context["raw_text"], F.lit("")), r"(?<=[.!?])\s+"),
                          lambda s: F.trim(s) != "")
@@ -268,11 +279,11 @@ def contexts(walks: DataFrame, nodes: DataFrame, children: DataFrame) -> DataFra
     kids = children.select("path", F.col("node_id").alias("current"), "children")
     ctx = active.join(node, ["path", "current"], "left").join(kids, ["path", "current"], "left")
     return ctx.withColumn("children", F.coalesce(
-        "children", F.array().cast("array<struct<ordinal:int,id:string,summary:string>>"))) \
+        "children", F.array().cast("array<struct<ordinal:int,id:string,summary:string,terms:array<string>>>"))) \
         .withColumn("context", F.struct(
             F.col("query"), F.col("current").alias("node_id"), "summary", "raw_text", "memory",
             F.array_join("visited", ", ").alias("visited_path"),
-            F.transform("children", lambda c: F.struct(c["id"].alias("id"), c["summary"]))
+            F.transform("children", lambda c: F.struct(c["id"].alias("id"), c["summary"], c["terms"]))
             .alias("children")))
 
 
@@ -299,7 +310,7 @@ def step(walks: DataFrame, nodes: DataFrame, children: DataFrame, navigator: Nav
         F.when((kind == "navigate") & found, target).otherwise(F.col("current")).alias("current"),
         F.when((kind == "navigate") & entering, F.concat("visited", F.array(target)))
         .otherwise(F.col("visited")).alias("visited"),
-        F.when((kind == "navigate") & entering,
+        F.when((kind == "navigate") & entering & target.startswith("chunk_"),
                F.concat_ws("\n", F.nullif(F.col("memory"), F.lit("")), moved_summary))
         .otherwise(F.col("memory")).alias("memory"),
         F.when(kind == "answer", "answered")
@@ -316,11 +327,12 @@ def step(walks: DataFrame, nodes: DataFrame, children: DataFrame, navigator: Nav
 
 
 def walk(spark: SparkSession, questions: DataFrame, nodes: DataFrame,
-         navigator: Navigator | None = None, max_rounds: int = 4) -> tuple[DataFrame, DataFrame]:
+         navigator: Navigator | None = None, max_rounds: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Walk every question through its report tree; returns (final walks, trace).
 
-    Three moves reach the deepest leaf, so four rounds let every walk answer;
-    walks still open after ``max_rounds`` end with status ``max_steps``.
+    Rounds go on until no walk is open.  By default there are at most two per
+    level of the deepest tree, so a navigator may stay on each node once; walks
+    still open after ``max_rounds`` end with status ``max_steps``.
     The node table is first narrowed to the reports that questions ask about
     and checkpointed, so the rounds join the walks to those trees only and
     never rescan the nodes of unasked reports.
@@ -331,11 +343,15 @@ def walk(spark: SparkSession, questions: DataFrame, nodes: DataFrame,
     nodes = nodes.join(asked, "path", "left_semi").checkpoint()
     children = children_table(nodes).checkpoint()
     state = start_walks(questions, nodes).checkpoint()
+    if max_rounds is None:
+        max_rounds = 2 * ((nodes.agg(F.max("level")).first()[0] or 0) + 1)
     traces = []
     for r in range(1, max_rounds + 1):
         state, trace = step(state, nodes, children, navigator, r)
         state = state.checkpoint()
         traces.append(trace)
+        if state.filter(F.col("status") == "active").isEmpty():
+            break
     final = state.withColumn("status", F.when(F.col("status") == "active", "max_steps")
                              .otherwise(F.col("status")))
     all_trace = traces[0]

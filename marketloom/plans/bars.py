@@ -26,16 +26,16 @@ def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 def load_clean_bars(spark: SparkSession, raw: DataFrame, tickers: DataFrame, out: str) -> DataFrame:
     """The bar load: writes the table, the quarantine and the orphan report.
 
-    ``out/bars`` is partitioned by UTC day and overwritten per day, so a rerun
-    or a restart after a failure leaves one row per key.  ``out/quarantine``
+    ``out/bars`` is partitioned by UTC day.  A delivery adds its bars to those
+    stored and replaces bars of the same symbol and minute, so a rerun or a
+    restart after a failure leaves one row per key.  ``out/quarantine``
     lists rejected files with the reason and ``out/unknown_symbols`` the
     symbols a foreign key would refuse.  Returns the stored table.
     """
     B.file_quarantine(raw).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
     B.unknown_symbols(raw, tickers).write.mode("overwrite").parquet(
         os.path.join(out, "unknown_symbols"))
-    bar_files.write_bars_by_day(B.clean_bars(raw, tickers), os.path.join(out, "bars"))
-    return spark.read.parquet(os.path.join(out, "bars"))
+    return bar_files.write_bars_by_day(B.clean_bars(raw, tickers), os.path.join(out, "bars"))
 
 
 def bars_clean_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,9 +46,11 @@ def bars_clean_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bars_file_clean(spark: SparkSession, folder: str) -> DataFrame:
-    """Each accepted raw file, line for line, in cents and whole shares."""
+    """Each accepted raw file, line for line, in cents and whole shares; also written as one CSV a file."""
     raw, _ = _inputs(spark, folder)
-    return B.clean_file_rows(raw)
+    rows = B.clean_file_rows(raw)
+    bar_files.write_clean_files(rows, job_dir(spark, "bars_file_clean"))
+    return rows
 
 
 def bars_file_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,8 +77,7 @@ def bars_time_partition(spark: SparkSession, folder: str) -> DataFrame:
     """Clean bars stored by UTC day; returns the stored table with ``day``."""
     raw, tickers = _inputs(spark, folder)
     out = job_dir(spark, "bars_time_partition")
-    bar_files.write_bars_by_day(B.clean_bars(raw, tickers), out)
-    return spark.read.parquet(out).select("day", *B.BAR_COLUMNS)
+    return bar_files.write_bars_by_day(B.clean_bars(raw, tickers), out).select("day", *B.BAR_COLUMNS)
 
 
 def bars_compact_by_symbol(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,8 +107,11 @@ def latest_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def symbol_day_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """One document per symbol and day, also written as JSON lines by date."""
     raw, tickers = _inputs(spark, folder)
-    return B.symbol_day_documents(B.clean_bars(raw, tickers))
+    docs = B.symbol_day_documents(B.clean_bars(raw, tickers))
+    bar_files.write_day_documents(docs, job_dir(spark, "symbol_day_documents"))
+    return docs
 
 
 def bars_gap_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -87,7 +87,8 @@ def tree_navigate(spark: SparkSession, folder: str) -> DataFrame:
 
 def navigation_context(spark: SparkSession, folder: str) -> DataFrame:
     _, trace = _walk(spark, folder, "navigation_context")
-    return trace.select("query_id", "path", "round", "context.*")
+    shown = trace.select("query_id", "path", "round", "context.*")
+    return shown.withColumn("children", F.transform("children", lambda c: c.dropFields("terms")))
 
 
 def navigation_decision(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from marketloom.functions.columns import utc_date
 from marketloom.operators import quotes as Q
 from marketloom.session import job_dir
 from marketloom.sources.tables import read_table
+from marketloom.streaming.upsert import upsert_partitions
 
 
 def load_quotes(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
@@ -25,8 +26,9 @@ def load_quotes(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
     its result once is cheaper than parsing twice, and it cuts the lineage:
     a lost executor later in the load re-reads parsed rows, not raw lines.
 
-    The quote table is partitioned by UTC date and replaced per date, so
-    rerunning a load keeps one row per point.  Rows are range-partitioned on
+    The quote table is partitioned by UTC date.  A load merges its points with
+    the stored ones of its dates, so a second delivery adds points and a rerun
+    keeps one row per point.  Rows are range-partitioned on
     ``(day, ticker, time)``: a day, or a ticker that carries a large share of
     the feed, is split over several writers, each writing one sorted run.
     """
@@ -38,12 +40,10 @@ def load_quotes(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
     parsed = spark.read.parquet(staged)
     (parsed.filter(~F.col("valid")).select("file_name", F.col("text").alias("line"), "reason")
      .write.mode("overwrite").parquet(os.path.join(out, "quarantine")))
-    (Q.dedupe_points(parsed.filter("valid").select(*Q.QUOTE_COLUMNS))
-     .withColumn("day", utc_date("time"))
-     .repartitionByRange("day", "ticker", "time").sortWithinPartitions("day", "ticker", "time")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(os.path.join(out, "quotes")))
-    return spark.read.parquet(os.path.join(out, "quotes"))
+    points = parsed.filter("valid").select(*Q.QUOTE_COLUMNS).withColumn("day", utc_date("time"))
+    stored = os.path.join(out, "quotes")
+    upsert_partitions(spark, points, stored, "day", Q.dedupe_points, ("ticker", "time"))
+    return spark.read.schema(points.schema).parquet(stored)
 
 
 def write_feed_lines(exported: DataFrame, out: str) -> None:
@@ -63,7 +63,10 @@ def quote_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quote_export_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.export_lines(Q.parse_feed(read_table(spark, folder, "quote_lines")))
+    """The de-duplicated feed as canonical lines, also written as text files by day."""
+    lines = Q.export_lines(Q.parse_feed(read_table(spark, folder, "quote_lines")))
+    write_feed_lines(lines, job_dir(spark, "quote_export_lines"))
+    return lines
 
 
 def quote_spread_stats(spark: SparkSession, folder: str) -> DataFrame:

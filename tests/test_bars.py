@@ -216,3 +216,18 @@ def test_csv_source_reads_a_flat_folder_of_one_symbol(spark, scratch):
     assert sorted(r.file_path for r in raw.collect()) == ["ohlc/abc/2024-01-02.csv",
                                                           "ohlc/abc/2024-01-03.csv"]
     assert {r.symbol for r in B.clean_file_rows(raw).collect()} == {"ABC"}
+
+
+def test_a_second_delivery_adds_to_the_stored_day(spark, scratch):
+    def rows(symbol, close):  # made-up bars of one minute
+        at = dt.datetime(2024, 1, 2, 15, 0)
+        return spark.createDataFrame([(f"ohlc/{symbol}/2024-01-02.csv", at, 1, 1704205980, 1.0, 1.0, 1.0, close, 5.0)],
+                                     OHLC_ROWS)
+
+    tickers = spark.createDataFrame([("AA", "A", None, 1), ("BB", "B", None, 2)], TICKERS)
+    out = os.path.join(scratch, "load")
+    assert P.load_clean_bars(spark, rows("ZZ", 1.0), tickers, out).count() == 0
+    for symbol, close in [("AA", 1.0), ("BB", 2.0), ("BB", 2.0), ("AA", 3.0)]:
+        stored = P.load_clean_bars(spark, rows(symbol, close), tickers, out)
+    assert {r.symbol: r.close for r in stored.collect()} == {"AA": 300, "BB": 200}
+    assert stored.count() == 2

@@ -216,3 +216,15 @@ def test_references_are_decoded_once_and_completely(spark):
     assert {r.t: r.d for r in table.select("t", decode_entities("t").alias("d")).collect()} == cases
     page = spark.createDataFrame([('<meta name="author-id" content="7"><meta name="author" content="A">',)], "h string")
     assert page.select(meta_value("h", "name", "author")).first()[0] == "A"
+
+
+@pytest.mark.parametrize("html,text", [
+    ("<article><p>One</p><article>Two</article><p>Three</p></article><p>Out</p>", "One\nTwo\nThree"),
+    ("<body><aside>a<aside>b</aside>c</aside><p>Story</p><nav>n</nav></body>", "Story"),
+    ("<body><nav>open<p>Story</p></body>", "open\nStory"),
+    ('<main><p title="a > b">Kept</p><img alt=\'x > y\'> too</main>', "Kept\ntoo"),
+    ("<ARTICLE>No end", "No end"),
+])
+def test_main_text_of_nested_elements_and_quoted_attributes(spark, html, text):
+    got = spark.createDataFrame([(html,)], "html string")
+    assert got.select(main_text("html").alias("t")).first().t == text

@@ -171,3 +171,27 @@ def test_walk_calls_the_navigator_once_per_walk_and_round(spark):
     final, trace = TR.walk(spark, qs, nodes, navigator=navigator)
     assert {r.status for r in final.collect()} == {"answered"}
     assert calls.value == trace.count() == 3 + 2
+
+
+def test_a_word_of_the_last_leaf_leads_the_walk_there(spark):
+    import datetime as dt
+    # Made-up report of twelve leaves; only the last of the first group names the plant.
+    leaves = [f"Filler text number {i} says little today." for i in range(12)]
+    leaves[4] = "Other words come first here. A plant in Oslo."
+    nodes = TR.build_trees(TR.wrapped_reports(scan(_files(spark, [" ".join(leaves)])), width=46))
+    t = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    qs = spark.createDataFrame([(1, t, None, "S0/10-Q/0/full-submission.txt", "oslo", [0.0], [0.0], [])], QUESTIONS)
+    final, _ = TR.walk(spark, qs, nodes)
+    row = final.first()
+    assert row.status == "answered" and "Oslo" in row.answer
+    by_id = {r.node_id: r for r in nodes.collect()}
+    assert row.memory == by_id[row.current].summary  # the group on the way adds nothing
+    assert by_id["root"].summary
+
+
+def test_summaries_draw_on_every_part():
+    from marketloom.functions.summaries import summary_text
+    assert summary_text("Short one. Revenue grew as revenue in Asia grew.\n\nCosts fell.") == (
+        "Revenue grew as revenue in Asia grew.\n\nCosts fell.")
+    assert summary_text("Alpha beta. Revenue rose. Revenue fell.") == "Revenue rose. Revenue fell."
+    assert summary_text(None) == summary_text(" ") == ""
