@@ -123,19 +123,33 @@ def fit(texts: pa.ChunkedArray | pa.Array, toxic: np.ndarray) -> ToxicityModel:
     return ToxicityModel(weights, START)
 
 
+def _fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The weights other than 0 of a model of all ``(text, toxic)`` rows of the partition."""
+    rows = list(batches)
+    if rows:
+        table = pa.Table.from_batches(rows)
+        weights = fit(table.column("text"), table.column("toxic").to_numpy()).weights
+        feature = np.flatnonzero(weights).astype(np.int32)
+        yield pa.RecordBatch.from_arrays([pa.array(feature), pa.array(weights[feature])], ["feature", "weight"])
+
+
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           label_col: str = "toxic", most: int = TRAINING_DOCUMENTS) -> ToxicityModel:
     """Fit on at most ``most`` labelled documents.
 
     A document with several labels counts as toxic if one says so; null labels
     and ids don't count.  The chosen ids, not the texts, decide what is read.
+    One task fits the model on the bounded sample; only its weights leave it.
     """
     chosen = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).groupBy(
         F.col(id_col).alias("id")).agg((F.max(label_col) > 0).alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("id"), "id").limit(most)
     table = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
-        F.broadcast(chosen), "id").orderBy(F.xxhash64("id"), F.xxhash64("text")).limit(most).toArrow()
-    return fit(table.column("text"), table.column("toxic").to_numpy())
+        F.broadcast(chosen), "id").orderBy(F.xxhash64("id"), F.xxhash64("text")).limit(most)
+    found = table.select("text", "toxic").mapInArrow(_fit_sample, "feature int, weight float").toArrow()
+    weights = np.zeros(1 << BUCKET_BITS, dtype=np.float32)
+    weights[found.column("feature").to_numpy()] = found.column("weight").to_numpy()
+    return ToxicityModel(weights, START)
 
 
 def _scores(model: ToxicityModel, words: Words):
