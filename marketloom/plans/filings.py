@@ -78,9 +78,11 @@ def run_facts_job(spark: SparkSession, replies: DataFrame, out: str) -> tuple:
     (kept.filter("status <> 'ok'").withColumnRenamed("status", "reason")
      .write.mode("overwrite").parquet(os.path.join(out, "quarantine")))
     got = obs.get
+    facts = E.facts(E.latest_valid(replies))
+    facts.write.mode("overwrite").parquet(os.path.join(out, "facts"))
     # Every task writes its own part file with a header; a reader of the
     # folder sees one table, and no single task holds every filing's facts.
-    (E.facts(E.latest_valid(replies)).write.mode("overwrite")
+    (spark.read.schema(facts.schema).parquet(os.path.join(out, "facts")).write.mode("overwrite")
      .option("header", True).csv(os.path.join(out, "facts_csv")))
     return summary_row("filing_facts", got["ok"], got["failed"], started, _now())
 

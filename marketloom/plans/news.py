@@ -15,7 +15,7 @@ from marketloom.functions.columns import utc_date
 from marketloom.functions.html import ENTITY_CODES
 from marketloom.functions.vectors import Encoder, hashing_encoder
 from marketloom.operators import news as N
-from marketloom.session import ensure_checkpoint_dir, job_dir
+from marketloom.session import ensure_checkpoint_dir, job_dir, shared_dir
 from marketloom.sources.tables import read_table
 
 ARTICLE_COLUMNS = ("article_id", "source", "page_id", "symbol", "title", "author", "url",
@@ -40,7 +40,7 @@ def build_articles(spark: SparkSession, pages: DataFrame, tickers: DataFrame, ou
     with_ids = N.assign_ids(spark, rows, "source", registry)
     (with_ids.repartitionByRange("symbol", "fetched_at").sortWithinPartitions("symbol", "fetched_at")
      .write.mode("overwrite").partitionBy("symbol").parquet(os.path.join(out, "articles")))
-    return spark.read.parquet(os.path.join(out, "articles"))
+    return spark.read.schema(with_ids.schema).parquet(os.path.join(out, "articles"))
 
 
 def ingest(spark: SparkSession, pages: DataFrame, tickers: DataFrame, out: str, registry: str,
@@ -71,13 +71,19 @@ def html_metadata(spark: SparkSession, folder: str) -> DataFrame:
     return N.metadata(read_table(spark, folder, "news_pages"))
 
 
-def news_articles(spark: SparkSession, folder: str) -> DataFrame:
-    """The article table with stable ids, read back from its stored layout."""
-    base = job_dir(spark, "news_articles")
-    stored = build_articles(spark, read_table(spark, folder, "news_pages"),
-                            read_table(spark, folder, "tickers"), base,
-                            os.path.join(base, "id_registry"))
-    return stored.select(*ARTICLE_COLUMNS)
+def _stored_articles(spark: SparkSession, folder: str, job: str, registry: str | None) -> DataFrame:
+    registry = registry or os.path.join(shared_dir(spark), "marketloom", "article_ids")
+    return build_articles(spark, read_table(spark, folder, "news_pages"),
+                          read_table(spark, folder, "tickers"), job_dir(spark, job), registry)
+
+
+def news_articles(spark: SparkSession, folder: str, registry: str | None = None) -> DataFrame:
+    """The article table with stable ids, read back from its stored layout.
+
+    All runs share one id registry, in the shared folder unless ``registry``
+    names another, so an article keeps its id and no id is used again.
+    """
+    return _stored_articles(spark, folder, "news_articles", registry).select(*ARTICLE_COLUMNS)
 
 
 def articles_known_symbols(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,10 +95,12 @@ def articles_known_symbols(spark: SparkSession, folder: str) -> DataFrame:
     return N.known_symbol_pages(pages, tickers)
 
 
-def articles_by_symbol(spark: SparkSession, folder: str) -> DataFrame:
-    """Articles and distinct authors per symbol and UTC month of fetching."""
-    arts = N.article_rows(read_table(spark, folder, "news_pages"),
-                          read_table(spark, folder, "tickers"))
+def articles_by_symbol(spark: SparkSession, folder: str, registry: str | None = None) -> DataFrame:
+    """Articles and distinct authors per symbol and UTC month of fetching.
+
+    The articles are stored by symbol and fetch time first, and counted from there.
+    """
+    arts = _stored_articles(spark, folder, "articles_by_symbol", registry)
     return (arts.withColumn("month", F.trunc(utc_date("fetched_at"), "month"))
             .groupBy("symbol", "month")
             .agg(F.count(F.lit(1)).alias("articles"),

@@ -8,6 +8,7 @@ name the report they ask about in ``filing_path``.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 from marketloom.operators import extract as X
 from marketloom.operators import trees as TR
 from marketloom.operators.filings import scan
-from marketloom.session import job_dir
+from marketloom.session import job_dir, shared_dir
+from marketloom.sources.bar_files import current_layout_path, publish_layout
 from marketloom.sources.tables import read_table
 
 NODE_COLUMNS = ("path", "node_id", "parent_id", "level", "ordinal", "raw_text", "summary")
@@ -42,8 +44,17 @@ def _trees(spark: SparkSession, folder: str, job: str, width: int = 8000) -> Dat
     return store_trees(spark, _reports(spark, folder, width), os.path.join(job_dir(spark, job), "trees"))
 
 
-def summary_tree(spark: SparkSession, folder: str) -> DataFrame:
-    return _trees(spark, folder, "summary_tree").select(*NODE_COLUMNS)
+def summary_tree(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """The trees of all reports; a report whose text did not change keeps its stored tree.
+
+    ``store`` holds the trees of each run, the shared folder's tree store unless given.
+    """
+    store = store or os.path.join(shared_dir(spark), "marketloom", "report_trees")
+    version = uuid.uuid4().hex
+    target = os.path.join(store, f"v={version}")
+    nodes = store_trees(spark, _reports(spark, folder), target, current_layout_path(spark, store))
+    publish_layout(spark, store, version, target)
+    return nodes.select(*NODE_COLUMNS)
 
 
 def tree_child_lookup(spark: SparkSession, folder: str) -> DataFrame:

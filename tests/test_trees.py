@@ -146,6 +146,37 @@ def test_text_extraction_recovers_reply_values(spark, sf):
             assert math.isclose(r.dps, round(r.par_value * r.dividend_rate * r.depositary_ratio, 6))
 
 
+def test_text_extraction_reads_income_statements(spark):
+    # Made-up statements in the wording of quarterly reports.
+    plain = """<p>For the quarterly period ended June 29, 2024</p><table>
+      <tr><td></td><td>Three Months Ended</td><td>Nine Months Ended</td></tr>
+      <tr><td>Earnings (loss) per share:</td></tr>
+      <tr><td>Basic</td><td>$</td><td>1.40</td><td>$</td><td>1.27</td><td>$</td><td>(5.16</td><td>)</td><td>$</td><td>4.67</td></tr>
+      <tr><td>Diluted</td><td>$</td><td>1.39</td><td>$</td><td>1.26</td><td>$</td><td>(5.13</td><td>)</td><td>$</td><td>4.64</td></tr>
+      <tr><td>Shares used in computing earnings per share:</td></tr>
+      <tr><td>Basic</td><td>15,348.5</td><td>15,697.6</td><td>15,401.0</td><td>15,792.5</td></tr></table>
+      <p>Depositary Shares, each representing a 1/1,000th interest in a share of 6.00% Series A Preferred Stock,
+      liquidation preference $25,000 per share</p>"""
+    classes = """<p>Three months ended March 31, 2024</p><table>
+      <tr><td>Basic net loss per share, Class A</td><td>$(0.42)</td><td>$(0.30)</td></tr>
+      <tr><td>Diluted net loss per share, Class A</td><td>$(0.42)</td><td>$(0.31)</td></tr>
+      <tr><td>Basic net loss per share, Class B</td><td>$(0.21)</td><td>$0.10</td></tr></table>"""
+    files = scan(_files(spark, [plain, classes]))
+    row, = X.eps_plain(files).collect()
+    assert (str(row.filing_period), *map(float, row[-4:])) == ("2024-06-29", 1.40, 1.39, -5.16, -5.13)
+    found = {r.share_class: (r.eps_basic, r.eps_diluted, r.eps_basic9) for r in X.eps_by_class(files).collect()}
+    assert {k: [v and float(v) for v in vs] for k, vs in found.items()} == {
+        "classA": [-0.42, -0.42, None], "classB": [-0.21, None, None]}
+    terms, = X.preferred(files).collect()
+    assert (terms.dividend_rate, terms.par_value, terms.depositary_ratio, terms.dps) == (0.06, 25000, 0.001, 1.5)
+
+
+def test_summary_tree_reuses_the_trees_of_the_last_run(spark, tiny, scratch):
+    first = {(r.path, r.node_id): r.summary for r in qa.summary_tree(spark, tiny, scratch).collect()}
+    again = {(r.path, r.node_id): r.summary for r in qa.summary_tree(spark, tiny, scratch).collect()}
+    assert first == again and first
+
+
 def test_walk_calls_the_navigator_once_per_walk_and_round(spark):
     import datetime as dt
     calls = spark.sparkContext.accumulator(0)
