@@ -253,10 +253,6 @@ def symbol_day_documents(bars: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.collect_list(tick)).alias("ticks")))
 
 
-def with_utc_day(bars: DataFrame) -> DataFrame:
-    return bars.select(utc_date("time").alias("day"), *BAR_COLUMNS)
-
-
 def gap_runs(bars: DataFrame) -> DataFrame:
     """Runs of minutes with no clean bar between two bars of one symbol and UTC day.
 

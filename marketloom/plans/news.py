@@ -81,7 +81,8 @@ def news_articles(spark: SparkSession, folder: str, registry: str | None = None)
     """The article table with stable ids, read back from its stored layout.
 
     All runs share one id registry, in the shared folder unless ``registry``
-    names another, so an article keeps its id and no id is used again.
+    names another, so an article keeps its id and no id is used again.  Runs
+    that share a registry must follow one another.
     """
     return _stored_articles(spark, folder, "news_articles", registry).select(*ARTICLE_COLUMNS)
 

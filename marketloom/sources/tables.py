@@ -34,19 +34,6 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True)
     return df
 
 
-class Tables:
-    """Lazy accessor for the tables of one folder: ``Tables(spark, d).ohlc_rows``."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name not in TABLES:
-            raise AttributeError(name)
-        return read_table(self.spark, self.folder, name)
-
-
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None before its first write."""
     try:

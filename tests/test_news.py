@@ -155,6 +155,19 @@ def test_news_articles_one_row_per_source(spark, sf):
     assert arts.filter(F.col("content") == "").count() == 0
 
 
+def test_articles_keep_their_ids_when_a_page_is_added(spark, tiny, scratch):
+    pages = spark.read.parquet(os.path.join(tiny, "news_pages.parquet"))
+    tickers = spark.read.parquet(os.path.join(tiny, "tickers.parquet"))
+    last = pages.agg(F.max("source")).first()[0]
+    registry = os.path.join(scratch, "ids")
+    runs = []
+    for name, part in (("none", pages.limit(0)), ("some", pages.filter(F.col("source") != last)), ("all", pages)):
+        stored = P.build_articles(spark, part, tickers, os.path.join(scratch, name), registry)
+        runs.append({r.source: r.article_id for r in stored.collect()})
+    assert runs[0] == {} and runs[1] and runs[1].items() <= runs[2].items()
+    assert len(set(runs[2].values())) == len(runs[2])
+
+
 def test_ingest_stores_chunks_with_vectors(spark, tiny):
     stored = P.news_ingest(spark, tiny)
     rows = stored.collect()
