@@ -4,7 +4,8 @@ A bounded sample gives the centroids; every vector is then written to the list
 of its nearest centroid and, if it lies near a border, to those of the next ones.
 A graph over the centroids, held in memory, finds the lists for a vector or a
 query.  A query reads the lists whose centroids are at most a given ratio
-farther than the nearest one and scores their vectors exactly.
+farther than the nearest one and scores their vectors exactly.  Queries whose
+lists hold too few vectors are compared with all vectors, block by block.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ COPIES, COPY_RATIO = 5, 1.1
 #: A query reads at most so many lists, pruned by this ratio.
 LISTS, LIST_RATIO = 32, 1.15
 NEIGHBOURS, ENTRIES = 24, 64
+#: Queries whose scores are held in memory at once.
+QUERY_ROWS = 1_024
 
 
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -179,7 +182,8 @@ def nearest_neighbours(vectors: DataFrame, is_query, most: int = 20, id_col: str
 
     equal = F.row_number().over(Window.partitionBy("digest").orderBy("id"))
     shape = vectors.schema[vector_col].dataType.simpleString()
-    listed = rows.withColumn("n", equal).where(F.col("n") <= most + 1).select("id", "vector").mapInArrow(
+    candidates = rows.withColumn("n", equal).where(F.col("n") <= most + 1).select("id", "vector")
+    listed = candidates.mapInArrow(
         _route(graph, COPIES, COPY_RATIO, False, "id"), f"list bigint, id {kind}, vector {shape}").checkpoint()
     asked = rows.where(is_query(F.col("id"))).select("id", "digest", "vector")
     routed = asked.groupBy("digest").agg(F.min("vector").alias("vector")).mapInArrow(
@@ -192,15 +196,28 @@ def nearest_neighbours(vectors: DataFrame, is_query, most: int = 20, id_col: str
         if not queries.num_rows or not members.num_rows:
             return pa.table({"digest": pa.array([], pa.int64()), "id": members.column("id").slice(0, 0),
                              "score": pa.array([], pa.float64())})
-        row, ids, scores = best_of(_matrix(queries.column("vector")), _matrix(members.column("vector")),
-                                   members.column("id").to_numpy(), most + 1)
-        return pa.table({"digest": queries.column("digest").to_numpy()[row], "id": ids, "score": scores})
+        asked, digests = _matrix(queries.column("vector")), queries.column("digest").to_numpy()
+        known, names, best = _matrix(members.column("vector")), members.column("id").to_numpy(), []
+        for start in range(0, len(asked), QUERY_ROWS):
+            row, ids, scores = best_of(asked[start:start + QUERY_ROWS], known, names, most + 1)
+            best.append(pa.table({"digest": digests[start + row], "id": ids, "score": scores}))
+        return pa.concat_tables(best)
 
     found = routed.select("list", "part", "digest", "vector").groupBy("list", "part").cogroup(
         listed.select("list", "part", "id", "vector").groupBy("list", "part")).applyInArrow(score, result)
     order = [F.desc("score"), F.col("id")]
     first = F.row_number().over(Window.partitionBy("digest").orderBy(*order))
-    found = found.distinct().withColumn("n", first).where(F.col("n") <= most + 1).drop("n")
+    found = found.distinct().withColumn("n", first).where(F.col("n") <= most + 1).drop("n").checkpoint()
+    enough = found.groupBy("digest").agg(F.count("*").alias("n")).where(F.col("n") > most)
+    short = asked.groupBy("digest").agg(F.min("vector").alias("vector")).join(enough, "digest", "left_anti").checkpoint()
+    if not short.isEmpty():
+        blocks = math.ceil(usual.n / PART_VECTORS)
+        every = short.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        whole = every.select("block", "digest", "vector").groupBy("block").cogroup(
+            candidates.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")).select(
+                "block", "id", "vector").groupBy("block")).applyInArrow(score, result)
+        whole = whole.withColumn("n", first).where(F.col("n") <= most + 1).drop("n")
+        found = found.join(short, "digest", "left_anti").unionByName(whole)
     pairs = asked.select(F.col("id").alias("query_id"), "digest").join(found, "digest").where("query_id <> id")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(*order))
     return pairs.withColumn("rank", rank).where(F.col("rank") <= most).select(

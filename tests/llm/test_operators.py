@@ -145,6 +145,18 @@ def test_nearest_vectors_reach_the_brute_force(spark):
     assert vector_index.nearest_neighbours(table.limit(0), lambda i: i % 20 == 0).count() == 0
 
 
+def test_small_tight_groups_get_all_their_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(vector_index, "LIST_VECTORS", 5)  # so that groups have centroids of their own
+    rng = np.random.default_rng(5)
+    vectors = np.repeat(rng.normal(size=(400, 16)), 5, axis=0) + 1e-4 * rng.normal(size=(2000, 16))
+    vectors = (vectors / np.linalg.norm(vectors, axis=1)[:, None]).astype(np.float32)
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id bigint, embedding array<float>")
+    got = Counter(r.query_id for r in vector_index.nearest_neighbours(table, lambda i: i % 20 == 0).collect())
+    assert got == dict.fromkeys(range(0, 2000, 20), 20)
+    few = vector_index.nearest_neighbours(table.where("vec_id < 9"), lambda i: i < 5)
+    assert few.count() == 5 * 8
+
+
 def test_targets_stop_at_three_times_the_size():
     assert mixing.targets({"a": 100, "b": 100, None: 100}) == {"a": 50, "b": 100, None: 150}
     assert mixing.targets({"a": 1000, "b": 10, "c": 10}) == {"a": 960, "b": 30, "c": 30}
