@@ -24,7 +24,7 @@ TRAINING_DOCUMENTS = 12_000
 #: Features whose G-test statistic is lower could differ between the labels by chance; they get no weight.
 LEAST_SURPRISE = 22.0
 TURNS, RATE, PENALTY = 80, 1.0, 2e-5
-#: Logit of a sentence without a telling word: so low that thousands of them don't add up to a toxic text.
+#: Logit of a sentence without a telling word.
 START = -11.0
 BUCKET_BITS = 20
 PREFIX_BYTES = 4
@@ -153,11 +153,16 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
 
 def _scores(model: ToxicityModel, words: Words):
-    """(document scores, sentence logits, first word and document of each sentence)."""
+    """(document scores, sentence logits, first word and document of each sentence).
+
+    A sentence adds to its document's score only what its words add to the usual
+    start, so that no number of sentences without a telling word makes a text toxic.
+    """
     first, owner = _sentences(words)
     values = model.weights[_features(words)].sum(axis=1, dtype=np.float64)
     logits = model.bias + (np.add.reduceat(values, first) if len(first) else np.zeros(0))
-    return -np.expm1(np.bincount(owner, _clean_logs(logits), minlength=words.documents)), logits, first, owner
+    clean = np.minimum(_clean_logs(logits) - _clean_logs(model.bias), 0)
+    return np.abs(np.expm1(np.bincount(owner, clean, minlength=words.documents))), logits, first, owner
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text",

@@ -331,6 +331,19 @@ def test_toxicity_is_learned_from_document_labels(spark, odd_docs, no_docs):
     assert not toxicity.train(no_docs, docs.select("doc_id", "toxic")).weights.any()
 
 
+def test_long_clean_texts_stay_clean(spark):
+    """The bad word is made up for the test."""
+    weights = np.zeros(1 << toxicity.BUCKET_BITS, dtype=np.float32)
+    _, data, offsets = next(wordhash.text_slices(pa.array(["zzorg"])))
+    weights[toxicity._features(wordhash.find_words(data, offsets))[0, 0]] = 14
+    long = "1.5\n" * 50_000
+    docs = spark.createDataFrame([(1, long), (2, f"{long} zzorg. {long}")], "doc_id int, text string")
+    model = toxicity.ToxicityModel(weights, toxicity.START)
+    assert [r.doc_id for r in toxicity.keep_clean(docs, model).collect()] == [1]
+    scores = {r.doc_id: (r.score, len(r.sentences)) for r in toxicity.score_documents(docs, model).collect()}
+    assert scores[1] == (0, 0) and scores[2][0] > 0.9 and scores[2][1] == 1
+
+
 def test_word_hashes_know_borders_and_case():
     texts = pa.array(["One two", None, "", "ONE", "two one", "é"])
     first, data, offsets = next(wordhash.text_slices(texts))
