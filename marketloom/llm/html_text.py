@@ -41,6 +41,11 @@ FURNITURE_NAMES = frozenset(
     "copyright disclaimer disqus footer form header masthead menu modal nav navbar navigation newsletter notice "
     "notices pagination popup promo promoted related replies reply respond share sharing sidebar signup social "
     "sponsor sponsored subscribe toolbar widget complementary contentinfo".split())
+#: Furniture that is never a wrapper around a whole page, unless it holds the page's main article.
+PARTS = FURNITURE - {"form"}
+PART_NAMES = frozenset("comment comments disqus related replies reply respond".split())
+#: Words like ``has-sidebar`` or ``no-sidebar`` tell of a layout, not what the element is.
+LAYOUT = re.compile(r"\b(?:has|no|with|without)[-_]+[a-z0-9]+")
 #: Elements that end when another of their kind begins.
 SELF_CLOSING = {"p": ("p",), "li": ("li",), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",),
                 "dt": ("dt", "dd"), "dd": ("dt", "dd"), "option": ("option",)}
@@ -48,11 +53,14 @@ NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""",
 SPACE = re.compile(r"\s+")
 
 
+def _names(attributes: str) -> set[str]:
+    return {w for m in NAMED.findall(attributes) for w in re.split(r"[^a-z0-9]+", LAYOUT.sub("", m.lower()))}
+
+
 def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in FURNITURE:
         return not (in_article and tag == "header")  # an article's own header holds its title
-    names = {w for m in NAMED.findall(attributes) for w in re.split(r"[^a-z0-9]+", m.lower())}
-    return tag not in ("html", "body", "article", "main") and not names.isdisjoint(FURNITURE_NAMES)
+    return tag not in ("html", "body", "article", "main") and not _names(attributes).isdisjoint(FURNITURE_NAMES)
 
 
 class Page:
@@ -60,15 +68,18 @@ class Page:
 
     def __init__(self, source: str):
         self.tokens: list[str] = []
-        self.blocks: list[tuple[int, str, bool, bool]] = []  # tokens before it, text, furniture, in an article
-        stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+        # Tokens before it, text, the furniture around it, number of its outermost article or 0.
+        blocks: list[tuple[int, str, tuple[int, ...], int]] = []
+        parts: list[bool] = []  # per piece of furniture: whether it is never a wrapper
+        around: list[tuple[int, ...]] = [()]  # per article: the furniture around it
+        stack: list[tuple[str, str, tuple[int, ...], int]] = [("", "", (), 0)]
         piece: list[str] = []
 
         def close_block() -> None:
             text = SPACE.sub(" ", html.unescape("".join(piece))).strip()
             piece.clear()
             if text:
-                self.blocks.append((len(self.tokens), text, *stack[-1][2:]))
+                blocks.append((len(self.tokens), text, *stack[-1][2:]))
 
         at = 0
         for found in TOKEN.finditer(source):
@@ -79,7 +90,7 @@ class Page:
                 continue
             # An inline element is no block, but its name may make it furniture, up to its own end.
             if tag in INLINE and all(tag != open_[0] for open_ in stack) and (
-                    found[2] or not _is_furniture(tag, found[4], stack[-1][3])):
+                    found[2] or not _is_furniture(tag, found[4], stack[-1][3] > 0)):
                 continue
             close_block()
             path = stack[-1][1]
@@ -98,10 +109,38 @@ class Page:
             path = f"{path}>{tag}"
             self.tokens.append(path)
             if tag not in EMPTY and not found[4].rstrip().endswith("/"):
-                stack.append((tag, path, furniture or _is_furniture(tag, found[4], article),
-                              article or tag in ("article", "main")))
+                if _is_furniture(tag, found[4], article > 0):
+                    furniture = (*furniture, len(parts))
+                    parts.append(tag in PARTS or not _names(found[4]).isdisjoint(PART_NAMES))
+                if not article and tag in ("article", "main"):
+                    article = len(around)
+                    around.append(furniture)
+                stack.append((tag, path, furniture, article))
         piece.append(source[at:])
         close_block()
+        wrappers = _wrappers(blocks, parts, around)
+        #: Tokens before it, text, whether it is furniture, number of its outermost article or 0.
+        self.blocks = [(at, text, not wrappers.issuperset(furniture), article) for at, text, furniture, article in blocks]
+
+
+def _wrappers(blocks: list[tuple[int, str, tuple[int, ...], int]], parts: list[bool],
+              around: list[tuple[int, ...]]) -> set[int]:
+    """What looks like furniture but holds the page's longest article, or several blocks and most of its text."""
+    articles, inside, pieces, free, total = Counter(), Counter(), Counter(), 0, 0
+    for _, text, furniture, article in blocks:
+        if article:
+            articles[article] += len(text)
+        if not furniture:
+            free += len(text)
+        if not any(parts[x] for x in furniture):
+            total += len(text)
+            inside.update(dict.fromkeys(furniture, len(text)))
+            pieces.update(furniture)
+    found = {x for x, size in inside.items() if size * 2 > total and pieces[x] > 1}
+    if articles:
+        longest = max(articles, key=articles.__getitem__)
+        found |= {x for x in around[longest] if not parts[x] or articles[longest] > free}
+    return found
 
 
 def deduce_template(pages: list[Page]) -> set[str]:
@@ -131,7 +170,7 @@ def main_texts(sources: list[str]) -> list[str]:
     parsed = {s: Page(s) for s in dict.fromkeys(sources)}
     pages = list(parsed.values())
     template = deduce_template(pages)
-    slots: list[list[tuple[tuple, str, bool, bool]]] = []
+    slots: list[list[tuple[tuple, str, bool, int]]] = []
     for page in pages:
         place, before = [("", 0)], Counter()
         for token in page.tokens:

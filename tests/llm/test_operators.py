@@ -121,6 +121,14 @@ def test_article_text_without_furniture(spark):
     assert html_text.extract_main_text(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("wrapper", ['form id="f"', 'div class="content has-sidebar"', 'div class="no-sidebar"', 'div class="widget"', "aside"])
+def test_wrappers_named_like_furniture_keep_their_text(wrapper):
+    page = f"<body><{wrapper}><nav>Home</nav>{{}}<div class='sidebar'>more</div></{wrapper.split()[0]}></body>"
+    assert html_text.main_texts([page.format("<article><h1>T</h1><p>one two</article>")]) == ["T one two"]
+    if wrapper != "aside":
+        assert html_text.main_texts([page.format("<h1>T</h1><p>one two three</p>")]) == ["T one two three"]
+
+
 def test_nearest_vectors_reach_the_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = (rng.normal(size=(3000, 16)) + 2 * rng.normal(size=(12, 16))[rng.integers(0, 12, 3000)]).astype(np.float32)
