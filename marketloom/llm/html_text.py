@@ -7,7 +7,7 @@ repetitions of one order.  A token's place in the tree nests the valid classes
 in each other: together they are the template, and what lies between its tokens
 are slots.  Slots
 under page furniture (menus, headers, footers, sidebars, notices, adverts,
-forms, comments) and slots that read the same on all pages outside the article
+forms, comments) and slots that read the same on most pages outside the article
 are left out; the others are the page's text.
 """
 
@@ -27,6 +27,8 @@ from marketloom.session import ensure_checkpoint_dir
 
 #: Pages that are compared with each other; larger hosts are dealt into several groups.
 GROUP_PAGES = 64
+#: So many clearly different pages must hold a text before it can belong to the template.
+LEAST_PAGES = 3
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
@@ -165,8 +167,22 @@ def _whole(pages: list[Page], tokens: set[str], vector: tuple[int, ...], order:
     return all([t for t in p.tokens if t in tokens] == list(order) * n for p, n in zip(pages, vector, strict=True))
 
 
+def different_pages(pages: list[Page]) -> list[int]:
+    """A number per page; pages share it if over half of the smaller one's text is in the other, as in print views."""
+    texts = [{text: len(text) for _, text, furniture, _ in page.blocks if not furniture} for page in pages]
+    sizes = [sum(t.values()) for t in texts]
+    numbers, firsts = [0] * len(pages), []
+    for k in sorted(range(len(pages)), key=lambda k: (-sizes[k], sorted(texts[k]))):
+        own = texts[k]
+        same = (n for n, first in enumerate(firsts) if 2 * sum(own[t] for t in own.keys() & first.keys()) >= sizes[k])
+        numbers[k] = next(same, len(firsts))
+        if numbers[k] == len(firsts):
+            firsts.append(own)
+    return numbers
+
+
 def main_texts(sources: list[str]) -> list[str]:
-    """The text of each page of one host; equal pages count once for the template."""
+    """The text of each page of one host; near-equal pages count once for repeated text."""
     parsed = {s: Page(s) for s in dict.fromkeys(sources)}
     pages = list(parsed.values())
     template = deduce_template(pages)
@@ -180,9 +196,11 @@ def main_texts(sources: list[str]) -> list[str]:
             else:
                 place.append(place[-1])
         slots.append([(place[at], text, furniture, article) for at, text, furniture, article in page.blocks])
-    # The same words in the same slot of every page belong to the template, unless an article holds them.
-    seen = Counter(x for page in slots for x in {(slot, text) for slot, text, _, article in page if not article})
-    fixed = {x for x, n in seen.items() if n == len(pages)} if len(pages) > 1 else set()
+    # The same words in the same slot of most pages belong to the template, unless an article holds them.
+    numbers = different_pages(pages)
+    seen = Counter((slot, text) for _, slot, text in {
+        (number, slot, text) for number, page in zip(numbers, slots, strict=True) for slot, text, _, article in page if not article})
+    fixed = {x for x, n in seen.items() if n >= LEAST_PAGES and n * 2 > len(set(numbers))}
     texts = []
     for page in slots:
         article = any(inside and not furniture for _, _, furniture, inside in page)

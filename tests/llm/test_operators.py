@@ -129,6 +129,13 @@ def test_wrappers_named_like_furniture_keep_their_text(wrapper):
         assert html_text.main_texts([page.format("<h1>T</h1><p>one two three</p>")]) == ["T one two three"]
 
 
+@pytest.mark.parametrize("copies", [1, 2, 5])
+def test_near_copies_of_a_page_keep_what_they_share(copies):
+    pages = [f"<body><div><h1>The story</h1><p>One long paragraph.<p>Another paragraph.<p>Version {k}</div></body>" for k in range(copies)]
+    want = [f"The story One long paragraph. Another paragraph. Version {k}" for k in range(copies)]
+    assert html_text.main_texts(pages) == want
+
+
 def test_nearest_vectors_reach_the_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = (rng.normal(size=(3000, 16)) + 2 * rng.normal(size=(12, 16))[rng.integers(0, 12, 3000)]).astype(np.float32)
