@@ -5,10 +5,11 @@ element tree.  Tokens that occur equally often on every page of the group form
 an equivalence class; a class is valid if every page holds it as whole
 repetitions of one order.  A token's place in the tree nests the valid classes
 in each other: together they are the template, and what lies between its tokens
-are slots.  Slots
-under page furniture (menus, headers, footers, sidebars, notices, adverts,
-forms, comments) and slots that read the same on most pages outside the article
-are left out; the others are the page's text.
+are slots.  What reads the same in a slot on most pages is left out, inside
+articles too; the other slots are the page's text.  Tags and names support this:
+slots under page furniture (menus, headers, footers, sidebars, notices, adverts,
+forms, comments) are left out, and so are, beside an article that holds most of
+the text, lists of links and, where too few pages can be compared, all the rest.
 """
 
 from __future__ import annotations
@@ -72,22 +73,31 @@ class Page:
         self.tokens: list[str] = []
         # Tokens before it, text, the furniture around it, number of its outermost article or 0.
         blocks: list[tuple[int, str, tuple[int, ...], int]] = []
+        #: Per block: whether all its text is in links.
+        self.links: list[bool] = []
+        link, plain = False, False
         parts: list[bool] = []  # per piece of furniture: whether it is never a wrapper
         around: list[tuple[int, ...]] = [()]  # per article: the furniture around it
         stack: list[tuple[str, str, tuple[int, ...], int]] = [("", "", (), 0)]
         piece: list[str] = []
 
         def close_block() -> None:
+            nonlocal plain
             text = SPACE.sub(" ", html.unescape("".join(piece))).strip()
             piece.clear()
             if text:
+                self.links.append(not plain)
                 blocks.append((len(self.tokens), text, *stack[-1][2:]))
+            plain = False
 
         at = 0
         for found in TOKEN.finditer(source):
             piece.append(source[at:found.start()])
+            plain = plain or not link and bool(piece[-1].strip())
             at = found.end()
             tag = (found[3] or "").lower()
+            if tag == "a":
+                link = not found[2]
             if not tag or tag in ("img", "wbr"):
                 continue
             # An inline element is no block, but its name may make it furniture, up to its own end.
@@ -119,6 +129,7 @@ class Page:
                     around.append(furniture)
                 stack.append((tag, path, furniture, article))
         piece.append(source[at:])
+        plain = plain or not link and bool(piece[-1].strip())
         close_block()
         wrappers = _wrappers(blocks, parts, around)
         #: Tokens before it, text, whether it is furniture, number of its outermost article or 0.
@@ -186,26 +197,29 @@ def main_texts(sources: list[str]) -> list[str]:
     parsed = {s: Page(s) for s in dict.fromkeys(sources)}
     pages = list(parsed.values())
     template = deduce_template(pages)
-    slots: list[list[tuple[tuple, str, bool, int]]] = []
+    slots: list[list[tuple[str, str, bool, int]]] = []
     for page in pages:
-        place, before = [("", 0)], Counter()
+        place = [""]  # a repeated token opens the same slot each time
         for token in page.tokens:
-            if token in template:
-                before[token] += 1
-                place.append((token, before[token]))
-            else:
-                place.append(place[-1])
+            place.append(token if token in template else place[-1])
         slots.append([(place[at], text, furniture, article) for at, text, furniture, article in page.blocks])
-    # The same words in the same slot of most pages belong to the template, unless an article holds them.
+    # The same words in the same slot of most pages belong to the template.
     numbers = different_pages(pages)
+    known = len(set(numbers))
     seen = Counter((slot, text) for _, slot, text in {
-        (number, slot, text) for number, page in zip(numbers, slots, strict=True) for slot, text, _, article in page if not article})
-    fixed = {x for x, n in seen.items() if n >= LEAST_PAGES and n * 2 > len(set(numbers))}
+        (number, slot, text) for number, page in zip(numbers, slots, strict=True) for slot, text, _, _ in page})
+    fixed = {x for x, n in seen.items() if n >= LEAST_PAGES and n * 2 > known}
     texts = []
-    for page in slots:
-        article = any(inside and not furniture for _, _, furniture, inside in page)
-        texts.append(" ".join(text for slot, text, furniture, inside in page
-                              if not furniture and (inside or not article) and (slot, text) not in fixed))
+    for page, blocks in zip(pages, slots, strict=True):
+        open_ = [(text, article, link) for (slot, text, furniture, article), link in zip(blocks, page.links, strict=True)
+                 if not furniture and (slot, text) not in fixed]
+        sizes = Counter()
+        for text, article, _ in open_:
+            sizes[article] += len(text)
+        free = sizes.pop(0, 0)
+        beside = max(sizes.values(), default=0) <= free  # the story is not in an article
+        texts.append(" ".join(text for text, article, link in open_
+                              if article or beside or (known >= LEAST_PAGES and not link)))
     found = dict(zip(parsed, texts, strict=True))
     return [found[s] for s in sources]
 

@@ -136,6 +136,17 @@ def test_near_copies_of_a_page_keep_what_they_share(copies):
     assert html_text.main_texts(pages) == want
 
 
+def test_slots_choose_the_text_on_pages_with_articles():
+    rng = random.Random(12)
+    stories = [[sentence(rng, 9) for _ in range(k + 2)] for k in range(4)]
+    lines = ["".join(f"<p>{x}</p>" for x in story) for story in stories]
+    inside = [f"<h1>Title {k}</h1><article>{x}<p class='x'>Read us daily</p></article><ul><li><a>Other {k}</a></ul>" for k, x in enumerate(lines)]
+    assert html_text.main_texts(inside) == [" ".join([f"Title {k}", *story]) for k, story in enumerate(stories)]
+    cards = [f"<div>{x}</div><article><a>Card {k}</a></article>" for k, x in enumerate(lines)]
+    for pages in (cards, cards[:1]):
+        assert all(" ".join(story) in text for story, text in zip(stories, html_text.main_texts(pages)))
+
+
 def test_nearest_vectors_reach_the_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = (rng.normal(size=(3000, 16)) + 2 * rng.normal(size=(12, 16))[rng.integers(0, 12, 3000)]).astype(np.float32)
