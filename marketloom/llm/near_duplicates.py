@@ -28,7 +28,8 @@ from marketloom.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-BANDS, ROWS = 24, 6
+#: Short bands: texts alike as plain sets also meet where lines repeat unequally and the weights differ.
+BANDS, ROWS = 48, 4
 #: Shingles of a cluster that one task compares at once; larger clusters are cut into blocks.
 BLOCK_SHINGLES = 1_000_000
 

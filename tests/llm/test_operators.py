@@ -272,6 +272,18 @@ def test_signatures_estimate_weighted_similarity():
     assert abs((found[0] == found[1]).mean() - 1 / 3) < 0.04
 
 
+def test_unequal_repeats_still_meet_in_a_band():
+    rng, met = np.random.default_rng(3), 0
+    for _ in range(100):
+        names = np.sort(rng.integers(0, 2**63, 100, dtype=np.uint64))
+        weights = np.concatenate([np.where(np.arange(100) < 20, 1 + np.log(500), 1), np.ones(100)])
+        found = near_duplicates.signatures(np.repeat([0, 1], 100), np.tile(names, 2), weights, 2,
+                                           near_duplicates.BANDS * near_duplicates.ROWS)
+        bands = near_duplicates.band_hashes(found, near_duplicates.BANDS)
+        met += (bands[0] == bands[1]).any()
+    assert met >= 95
+
+
 def hits_of(text: str, items: list[str]) -> set[int]:
     def fold(t):
         return decontamination_words.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t))
