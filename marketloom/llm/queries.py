@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.llm import (decontamination, html_text, mixing, near_duplicates, sharding, token_counts,
-                            token_files, toxicity, url_filter, vector_index)
+from marketloom.llm import (decontamination, exact_copies, fill_in_middle, html_text, mixing, near_duplicates,
+                            sharding, token_counts, token_files, toxicity, url_filter, vector_index)
 from marketloom.session import job_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -107,3 +107,17 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return toxicity.score_documents(docs, model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"), "sentences")
+
+
+def exact_copy_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of equal texts that every document belongs to, and whether it is the one that stays."""
+    return exact_copies.find_copies(read(spark, sf_dir, "documents")).select(
+        "doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def fill_in_middle_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Form, cuts and digests of every rotated document, and of the text restored from it."""
+    rotated = fill_in_middle.rotate_documents(read(spark, sf_dir, "documents"))
+    restored = fill_in_middle.restore_documents(rotated.withColumn("output_sha256", F.sha2("output", 256)))
+    return restored.select("doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256",
+                           F.sha2("restored", 256).alias("restored_sha256"))
