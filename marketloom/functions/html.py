@@ -13,7 +13,7 @@ from html.entities import name2codepoint
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.columns import with_columns_once
+from marketloom.functions.columns import strip_unicode, with_columns_once
 
 # Character codes of the HTML entity names; "apos" comes from XML.
 ENTITY_CODES = name2codepoint | {"apos": 39}
@@ -28,8 +28,15 @@ FILING_BLOCK_TAGS = STORY_BLOCK_TAGS + ("table", "thead", "tbody", "ul", "ol", "
                                         "type", "sequence", "filename", "description", "text")
 
 
-# What follows a tag's name: attributes, whose quoted values may hold ">", and the closing bracket.
-TAG_REST = r"""(?:(?:[^>"']++|"[^"]*+"|'[^']*+')*+>|[^>]*>)"""
+# A tag's name ends at white space, a slash or the closing bracket, so <main-menu> is no <main>.
+NAME_END = r"(?=[\s/>])"
+
+# What follows a tag's name: attributes and the closing bracket.  A quote opens a value only right
+# after "="; inside it ">" does not close the tag.  A tag that is never closed runs to the end.
+TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+(?:>|\z)"""
+
+# One attribute with the white space before it.
+ATTRIBUTE = r"""[\s/]*+[^\s/>=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
 
 
 def _c(x: Column | str) -> Column:
@@ -40,8 +47,7 @@ def drop_invisible(html: Column | str) -> Column:
     """Remove scripts, styles and comments, whichever starts first winning."""
     return F.regexp_replace(
         _c(html),
-        r"(?is)<script\b[^>]*>.*?(?:</script\s*>|$)|<style\b[^>]*>.*?(?:</style\s*>|$)"
-        r"|<!--.*?(?:-->|$)", " ")
+        rf"(?is)<(script|style){NAME_END}{TAG_REST}.*?(?:</\1{NAME_END}[^>]*>|\z)|<!--.*?(?:-->|\z)", " ")
 
 
 def decode_entities(text: Column | str) -> Column:
@@ -73,13 +79,16 @@ def decode_entities(text: Column | str) -> Column:
 
 def break_lines(html: Column | str, block_tags: tuple[str, ...] = STORY_BLOCK_TAGS,
                 cell_tags: tuple[str, ...] = ()) -> Column:
-    """Turn block tags into newlines, cell tags into spaces, drop other tags."""
+    """Turn block tags into newlines, cell tags into spaces, drop other tags.
+
+    A ``<`` that no letter, ``/``, ``!`` or ``?`` follows is text, as in ``5 < 6``.
+    """
     blocks = "|".join(block_tags)
-    out = F.regexp_replace(_c(html), rf"(?i)</?(?:{blocks})\b{TAG_REST}", "\n")
+    out = F.regexp_replace(_c(html), rf"(?i)</?(?:{blocks}){NAME_END}{TAG_REST}", "\n")
     if cell_tags:
         cells = "|".join(cell_tags)
-        out = F.regexp_replace(out, rf"(?i)(?:[ \t]*</?(?:{cells})\b{TAG_REST}[ \t]*)+", " ")
-    return F.regexp_replace(out, rf"</?[A-Za-z]{TAG_REST}|<[^>]*>", "")
+        out = F.regexp_replace(out, rf"(?i)(?:[ \t]*</?(?:{cells}){NAME_END}{TAG_REST}[ \t]*)+", " ")
+    return F.regexp_replace(out, rf"</?[A-Za-z]{TAG_REST}|<[/!?][^>]*+(?:>|\z)", "")
 
 
 def clean_lines(text: Column | str) -> Column:
@@ -105,7 +114,7 @@ def first_element(html: Column | str, tag: str) -> Column:
     runs to the end of the page.
     """
     h = _c(html)
-    pieces = F.split(F.regexp_replace(h, rf"(?is)^.*?(?=<{tag}\b)", ""), rf"(?i)(?=</?{tag}\b)")
+    pieces = F.split(F.regexp_replace(h, rf"(?is)^.*?(?=<{tag}{NAME_END})", ""), rf"(?i)(?=</?{tag}{NAME_END})")
 
     def take(acc: Column, piece: Column) -> Column:
         depth = acc["depth"] + F.when(piece.startswith("</"), -1).otherwise(1)
@@ -116,8 +125,8 @@ def first_element(html: Column | str, tag: str) -> Column:
     run = F.aggregate(F.slice(pieces, 2, F.size(pieces)),
                       F.struct(F.lit(1).alias("depth"), F.lit(1).alias("taken")), take)
     inner = F.regexp_replace(F.array_join(F.slice(pieces, 1, run["taken"]), ""),
-                             rf"(?is)^<{tag}\b{TAG_REST}", "")
-    return F.when(h.rlike(rf"(?i)<{tag}\b"), inner)
+                             rf"(?is)^<{tag}{NAME_END}{TAG_REST}", "")
+    return F.when(h.rlike(rf"(?i)<{tag}{NAME_END}"), inner)
 
 
 def without_elements(html: Column | str, tags: tuple[str, ...]) -> Column:
@@ -127,11 +136,11 @@ def without_elements(html: Column | str, tags: tuple[str, ...]) -> Column:
     next end tag of its name.
     """
     h, alt = _c(html), "|".join(tags)
-    pieces = F.split(h, rf"(?i)(?=</?(?:{alt})\b)")
+    pieces = F.split(h, rf"(?i)(?=</?(?:{alt}){NAME_END})")
 
     def keep(acc: Column, piece: Column) -> Column:
-        closes = piece.rlike(rf"(?i)^</(?:{alt})\b")
-        opens = piece.rlike(rf"(?i)^<(?:{alt})\b")
+        closes = piece.rlike(rf"(?i)^</(?:{alt}){NAME_END}")
+        opens = piece.rlike(rf"(?i)^<(?:{alt}){NAME_END}")
         depth = F.greatest(acc["depth"] + F.when(opens, 1).when(closes, -1).otherwise(0), F.lit(0))
         rest = F.when(closes, F.regexp_replace(piece, r"^</[^>]*>", "\n")).otherwise(piece)
         return F.struct(depth.alias("depth"), F.when(depth == 0, F.concat(acc["kept"], F.array(rest)))
@@ -140,7 +149,7 @@ def without_elements(html: Column | str, tags: tuple[str, ...]) -> Column:
     start = F.struct(F.lit(0).alias("depth"), F.array().cast("array<string>").alias("kept"))
     paired = F.aggregate(pieces, start, keep,
                          lambda acc: F.when(acc["depth"] == 0, F.array_join(acc["kept"], "")))
-    return F.coalesce(paired, F.regexp_replace(h, rf"(?is)<({alt})\b[^>]*>.*?</\1\s*>", "\n"))
+    return F.coalesce(paired, F.regexp_replace(h, rf"(?is)<({alt}){NAME_END}{TAG_REST}.*?</\1\s*>", "\n"))
 
 
 def main_text(html: Column | str) -> Column:
@@ -154,7 +163,7 @@ def main_text(html: Column | str) -> Column:
     """
     page = drop_invisible(html)
     body = F.coalesce(first_element(page, "body"),
-                      F.regexp_replace(page, r"(?is)<head\b.*?</head\s*>", " "))
+                      F.regexp_replace(page, rf"(?is)<head{NAME_END}.*?</head\s*>", " "))
     chosen = F.coalesce(first_element(page, "article"), first_element(page, "main"),
                         without_elements(body, ("nav", "header", "footer", "aside")))
     return F.coalesce(clean_lines(decode_entities(break_lines(chosen))), F.lit(""))
@@ -169,7 +178,7 @@ def with_main_text(df: DataFrame, html: str = "html", out: str = "content") -> D
     staged = with_columns_once(df, {"_page": drop_invisible(html)})
     page = F.col("_page")
     body = F.coalesce(first_element(page, "body"),
-                      F.regexp_replace(page, r"(?is)<head\b.*?</head\s*>", " "))
+                      F.regexp_replace(page, rf"(?is)<head{NAME_END}.*?</head\s*>", " "))
     staged = with_columns_once(staged, {"_chosen": F.coalesce(
         first_element(page, "article"), first_element(page, "main"),
         without_elements(body, ("nav", "header", "footer", "aside")))})
@@ -177,33 +186,35 @@ def with_main_text(df: DataFrame, html: str = "html", out: str = "content") -> D
     return with_columns_once(staged.drop("_page"), {out: text}).drop("_chosen")
 
 
-def _attr(tag_pattern: str, attr: str) -> str:
-    """Pattern capturing ``attr``'s quoted value of the first matching tag."""
-    return (rf"(?is)<{tag_pattern}[^>]*?\b{attr}\s*=\s*(?:\"([^\"]*)\"|'([^']*)')")
+def tags_named(html: Column | str, name: str) -> Column:
+    """All start tags of a name, as an array."""
+    return F.regexp_extract_all(_c(html), F.lit(rf"(?is)<{name}{NAME_END}{TAG_REST}"), 0)
 
 
-def meta_value(html: Column | str, key_attr: str, key: str, value_attr: str = "content") -> Column:
-    """Value of ``value_attr`` of the first ``<meta key_attr="key">``, null if empty.
+def attribute(tag: Column, name: str) -> Column:
+    """Value of a start tag's attribute, quoted or not; null if the tag lacks it."""
+    pattern = rf"""(?is)^<\w++(?:{ATTRIBUTE})*?[\s/]*+{name}\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>]*+)"""
+    value = F.regexp_replace(F.regexp_extract(tag, pattern, 1), r"""(?s)^(["'])(.*)\1$""", "$2")
+    return F.when(tag.rlike(pattern), decode_entities(value))
+
+
+def _first_value(tags: Column, key_attr: str, key: str, value_attr: str) -> Column:
+    """``value_attr`` of the first tag whose ``key_attr`` holds the word ``key``; null if empty."""
+    found = F.filter(tags, lambda tag: F.array_contains(F.split(F.lower(attribute(tag, key_attr)), r"\s+"), key))
+    return F.nullif(strip_unicode(attribute(F.get(found, 0), value_attr)), F.lit(""))
 
-    Attribute names match case-insensitively and in either order.
-    """
-    h = _c(html)
-    key_q = rf"\b{key_attr}\s*=\s*(?:\"{key}\"|'{key}'|{key}(?=[\s/>]))"
-    before = _attr(rf"meta\b(?=[^>]*{key_q})", value_attr)
-    got = F.coalesce(F.nullif(F.regexp_extract(h, before, 1), F.lit("")),
-                     F.nullif(F.regexp_extract(h, before, 2), F.lit("")))
-    return F.nullif(F.trim(decode_entities(got)), F.lit(""))
+
+def meta_value(html: Column | str, key_attr: str, key: str) -> Column:
+    """Content of the first ``<meta key_attr="key">``; attributes may stand in any order."""
+    return _first_value(tags_named(html, "meta"), key_attr, key, "content")
 
 
 def link_href(html: Column | str, rel: str) -> Column:
-    h = _c(html)
-    pat = _attr(rf"link\b(?=[^>]*\brel\s*=\s*(?:\"{rel}\"|'{rel}'|{rel}(?=[\s/>])))", "href")
-    got = F.coalesce(F.nullif(F.regexp_extract(h, pat, 1), F.lit("")),
-                     F.nullif(F.regexp_extract(h, pat, 2), F.lit("")))
-    return F.nullif(F.trim(got), F.lit(""))
+    """Address of the first ``<link rel="...">`` of a kind."""
+    return _first_value(tags_named(html, "link"), "rel", rel, "href")
 
 
 def title_text(html: Column | str) -> Column:
     """Text of the first ``<title>``, entities decoded and trimmed; null if empty."""
-    raw = F.regexp_extract(_c(html), r"(?is)<title\b[^>]*>(.*?)</title\s*>", 1)
-    return F.nullif(F.regexp_replace(decode_entities(raw), r"(?U)^\s+|\s+$", ""), F.lit(""))
+    raw = F.regexp_extract(_c(html), rf"(?is)<title{NAME_END}{TAG_REST}(.*?)</title\s*>", 1)
+    return F.nullif(strip_unicode(decode_entities(raw)), F.lit(""))

@@ -169,7 +169,7 @@ def duplicate_keys(raw: DataFrame) -> DataFrame:
 
 def column_violations(raw: DataFrame) -> DataFrame:
     """Accepted rows that break a column rule of the bar table, rules in order."""
-    rows = to_bar_units(accepted_rows(raw))
+    rows = to_bar_units(accepted_rows(raw).withColumn("raw_volume", F.col("volume")))
     p = {c: F.col(c) for c in VALUES}
 
     def out_of_int32(c: Column) -> Column:
@@ -185,7 +185,7 @@ def column_violations(raw: DataFrame) -> DataFrame:
         ("open_close_range", (p["open"] < p["low"]) | (p["open"] > p["high"])
          | (p["close"] < p["low"]) | (p["close"] > p["high"])),
         ("negative", (p["open"] < 0) | (p["high"] < 0) | (p["low"] < 0) | (p["close"] < 0)
-         | (p["volume"] < 0)),
+         | (F.col("raw_volume") <= -1)),
     ]
     violations = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]),
                           lambda v: v.isNotNull())

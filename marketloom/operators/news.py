@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions import html as H
 from marketloom.functions.chunking import chunk_column
-from marketloom.functions.columns import greatest_per_key, utc_wall_time
+from marketloom.functions.columns import greatest_per_key, utc_wall_time, with_columns_once
 from marketloom.functions.vectors import Encoder, hashing_encoder, usable
 from marketloom.schemas import MODEL_WIDTHS
 from marketloom.sources.tables import read_if_exists
@@ -44,6 +44,7 @@ def published_time(html: Column | str) -> Column:
 
 
 def metadata_columns(html: Column | str = "html") -> list[Column]:
+    """Title, author, publication time and address of pages without scripts and comments."""
     return [H.title_text(html).alias("title"),
             H.meta_value(html, "name", "author").alias("author"),
             published_time(html).alias("published"),
@@ -52,7 +53,8 @@ def metadata_columns(html: Column | str = "html") -> list[Column]:
 
 def metadata(pages: DataFrame) -> DataFrame:
     """Title, author, publication time and canonical URL of every page."""
-    return pages.select("page_id", *metadata_columns())
+    visible = with_columns_once(pages.select("page_id", "html"), {"_page": H.drop_invisible("html")})
+    return visible.select("page_id", *metadata_columns("_page"))
 
 
 def with_names(pages: DataFrame, tickers: DataFrame, how: str = "inner") -> DataFrame:
@@ -77,11 +79,11 @@ def page_texts(pages: DataFrame, tickers: DataFrame) -> DataFrame:
     dropped pages both read this table, so callers checkpoint it.
     """
     t = tickers.select("symbol", F.lit(True).alias("known")).distinct()
-    joined = (pages.withColumn("symbol", page_symbol()).join(t, "symbol", "left")
-              .select("source", "page_id", "symbol", "fetched_at",
-                      F.coalesce("known", F.lit(False)).alias("known"), *metadata_columns(),
-                      "html"))
-    return H.with_main_text(joined).drop("html")
+    joined = pages.withColumn("symbol", page_symbol()).join(t, "symbol", "left")
+    visible = with_columns_once(joined, {"_visible": H.drop_invisible("html")})
+    described = visible.select("source", "page_id", "symbol", "fetched_at",
+                               F.coalesce("known", F.lit(False)).alias("known"), *metadata_columns("_visible"), "html")
+    return H.with_main_text(described).drop("html")
 
 
 def article_rows(pages: DataFrame, tickers: DataFrame, texts: DataFrame | None = None) -> DataFrame:

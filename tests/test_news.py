@@ -237,7 +237,26 @@ def test_references_are_decoded_once_and_completely(spark):
     ("<body><nav>open<p>Story</p></body>", "open\nStory"),
     ('<main><p title="a > b">Kept</p><img alt=\'x > y\'> too</main>', "Kept\ntoo"),
     ("<ARTICLE>No end", "No end"),
+    ("<body><main-menu>Menu</main-menu><article-list>List</article-list><main><p>Story</p></main></body>", "Story"),
+    ("<article><p>5 < 6 and 7 > 2, a<b>c</b> <3</p></article>", "5 < 6 and 7 > 2, ac <3"),
+    ("<article><p title=don't>First</p><img alt=\"27\"\"><p data-x='a\">b'>Second</p></article>", "First\nSecond"),
+    ("<article><p>Kept</p><scripted>also</scripted><script>no</script ><p>too <a href=", "Kept\nalso\ntoo"),
 ])
 def test_main_text_of_nested_elements_and_quoted_attributes(spark, html, text):
     got = spark.createDataFrame([(html,)], "html string")
     assert got.select(main_text("html").alias("t")).first().t == text
+
+
+@pytest.mark.parametrize("head,want", [
+    # Made-up page heads: title, author, address.
+    ("<!-- <title>old</title> --><script>'<title>js</title>'</script><title lang=en> New &amp; <b></title>", ("New & <b>", None, None)),
+    ("<meta name=author content=Smith><link rel=canonical href=/a/b?x=1&amp;y=2>", (None, "Smith", "/a/b?x=1&y=2")),
+    ("<meta data-content='no' content='Ann \"A\" Lee' name=\"Author\"/>", (None, 'Ann "A" Lee', None)),
+    ("<meta name='description' content='name=author content=Bob'><meta name=author content=>", (None, None, None)),
+    ("<meta name='x' content='a > b'><LINK HREF='u' REL='shortlink canonical'><link rel=canonical href=v>", (None, None, "u")),
+    ("<metadata name=author content=No><meta name=author-id content=7><meta name=author content=\"O'Neil\">", (None, "O'Neil", None)),
+])
+def test_metadata_is_read_as_html(spark, head, want):
+    page = spark.createDataFrame([(1, f"<html><head>{head}</head><body></body></html>")], "page_id long, html string")
+    got = N.metadata(page).first()
+    assert (got.title, got.author, got.url) == want
