@@ -28,6 +28,8 @@ from marketloom.functions.columns import (
 PRICES = ("open", "high", "low", "close")
 VALUES = PRICES + ("volume",)
 BAR_COLUMNS = ("time", "symbol", "open", "high", "low", "close", "volume")
+# Of several copies of a bar, the one with the greatest of these counts.
+NEWEST = ("arrived_at", "file_path", "line_no")
 INT32_MIN, INT32_MAX = -(2 ** 31), 2 ** 31 - 1
 
 # Rollup intervals of the stored coarser bars, with their length in seconds.
@@ -120,6 +122,11 @@ def latest_copy(df: DataFrame, keys: list[str], newest: list[str]) -> DataFrame:
     return greatest_per_key(df, keys, newest)
 
 
+def bar_copies(raw: DataFrame, tickers: DataFrame) -> DataFrame:
+    """All copies of the clean bars, with the delivery that each came from (``NEWEST``)."""
+    return to_bar_units(known_symbols(accepted_rows(raw), tickers)).select(*BAR_COLUMNS, *NEWEST)
+
+
 def clean_bars(raw: DataFrame, tickers: DataFrame,
                time_from: int | None = None, time_to: int | None = None) -> DataFrame:
     """The clean bar table: one row per ``(symbol, time)`` of known symbols.
@@ -136,7 +143,7 @@ def clean_bars(raw: DataFrame, tickers: DataFrame,
     if time_to is not None:
         rows = rows.filter(F.col("timestamp") < time_to)
     kept = known_symbols(accepted_rows(rows, raw), tickers)
-    latest = latest_copy(kept, ["symbol", "time"], ["arrived_at", "file_path", "line_no"])
+    latest = latest_copy(kept, ["symbol", "time"], list(NEWEST))
     return to_bar_units(latest).select(*BAR_COLUMNS)
 
 

@@ -11,10 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketloom.functions.columns import utc_date
 from marketloom.operators import bars as B
-from marketloom.session import job_dir
+from marketloom.operators import deliveries as D
+from marketloom.operators.sessions import session_gaps
+from marketloom.session import ensure_checkpoint_dir, job_dir
 from marketloom.sources import bar_files
-from marketloom.sources.tables import read_table
+from marketloom.sources.tables import read_if_exists, read_table
+from marketloom.streaming.upsert import in_partitions_of, replace_partitions, upsert_partitions
 
 FEB_2024 = (1706745600, 1709251200)  # [2024-02-01, 2024-03-01) in epoch seconds
 
@@ -26,16 +30,64 @@ def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 def load_clean_bars(spark: SparkSession, raw: DataFrame, tickers: DataFrame, out: str) -> DataFrame:
     """The bar load: writes the table, the quarantine and the orphan report.
 
-    ``out/bars`` is partitioned by UTC day.  A delivery adds its bars to those
-    stored and replaces bars of the same symbol and minute, so a rerun or a
-    restart after a failure leaves one row per key.  ``out/quarantine``
-    lists rejected files with the reason and ``out/unknown_symbols`` the
-    symbols a foreign key would refuse.  Returns the stored table.
+    ``out/bars`` is partitioned by UTC day.  Bars are stored with the delivery
+    they came from, and the copy that arrived last wins: deliveries may be
+    loaded in any order, and a rerun or a restart after a failure leaves one row
+    per key.  ``out/quarantine`` lists rejected files with the reason and
+    ``out/unknown_symbols`` the symbols a foreign key would refuse.  Returns the
+    stored table.
     """
     B.file_quarantine(raw).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
     B.unknown_symbols(raw, tickers).write.mode("overwrite").parquet(
         os.path.join(out, "unknown_symbols"))
-    return bar_files.write_bars_by_day(B.clean_bars(raw, tickers), os.path.join(out, "bars"))
+    rows = B.bar_copies(raw, tickers).withColumn("day", utc_date("time"))
+    stored = os.path.join(out, "bars")
+    upsert_partitions(spark, rows, stored, "day",
+                      lambda copies: B.latest_copy(copies, ["day", "symbol", "time"], list(B.NEWEST)), ("symbol", "time"))
+    return spark.read.schema(rows.schema).parquet(stored)
+
+
+def load_deliveries(spark: SparkSession, raw: DataFrame, tickers: DataFrame, out: str) -> DataFrame:
+    """Load the deliveries in ``raw`` that are new, and return the log of all deliveries.
+
+    ``out/history`` keeps every delivered version of a bar, by UTC day, with what
+    it changed; it is also the ledger of loaded deliveries.  ``out/bars`` holds
+    the current bars.  Only the days that new deliveries touch are compared and
+    rewritten, the history last, so a run that fails is simply repeated.  One run
+    or many, in any order, give the same tables and the same log.  Rejected files
+    are added to ``out/quarantine`` with the reason.
+    """
+    ensure_checkpoint_dir(spark)
+    history, quarantine = os.path.join(out, "history"), os.path.join(out, "quarantine")
+    rejected, known = B.file_quarantine(raw), read_if_exists(spark, quarantine)
+    if known is not None:
+        rejected = rejected.join(known, "file_path", "left_anti").checkpoint()
+    rejected.write.mode("append").parquet(quarantine)
+    versions, stored = D.delivered_bars(raw, tickers).withColumn("day", utc_date("time")), read_if_exists(spark, history)
+    if stored is not None:
+        loaded = stored.select(*D.DELIVERY).distinct()
+        versions = versions.join(loaded, list(D.DELIVERY), "left_anti").checkpoint()
+        versions = versions.unionByName(in_partitions_of(stored, versions, "day").select(*versions.columns))
+    versions = D.with_changes(versions).checkpoint()
+    replace_partitions(versions.where("current").select("day", *B.BAR_COLUMNS), os.path.join(out, "bars"), "day",
+                       ("symbol", "time"))
+    replace_partitions(versions, history, "day", ("symbol", "time"))
+    return D.delivery_log(spark.read.schema(versions.schema).parquet(history))
+
+
+def bars_incremental_load(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load new deliveries into the tables under ``out`` and log what each delivery changed.
+
+    Without ``out``, the tables are new ones in the shared folder.
+    """
+    raw, tickers = _inputs(spark, folder)
+    return load_deliveries(spark, raw, tickers, out or job_dir(spark, "bars_incremental_load"))
+
+
+def bars_session_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing minutes inside each exchange's regular session, per symbol and day."""
+    raw, tickers = _inputs(spark, folder)
+    return session_gaps(B.accepted_rows(raw), tickers, read_table(spark, folder, "exchange_hours"))
 
 
 def bars_clean_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,3 +315,44 @@ SELECT symbol, v AS violations FROM (
     CASE WHEN name <> regexp_replace(name, '^\\s+|\\s+$', '', 'g') THEN 'name_padding' END],
     lambda x: x IS NOT NULL) AS v FROM tickers)
 WHERE len(v) > 0"""
+
+DELIVERY_LOG_SQL = CLEAN_BARS_CTE + """
+, versions AS (
+  SELECT file_path, arrived_at, symbol, time, CAST(floor(open * 100.0) AS BIGINT) AS o,
+         CAST(floor(high * 100.0) AS BIGINT) AS h, CAST(floor(low * 100.0) AS BIGINT) AS l,
+         CAST(floor(close * 100.0) AS BIGINT) AS c, CAST(trunc(volume) AS BIGINT) AS v
+  FROM accepted WHERE symbol IN (SELECT symbol FROM tickers)
+  QUALIFY row_number() OVER (PARTITION BY file_path, arrived_at, symbol, time ORDER BY line_no DESC) = 1
+), compared AS (
+  SELECT *, (o, h, l, c, v) AS bar,
+         lag((o, h, l, c, v)) OVER (PARTITION BY symbol, time ORDER BY arrived_at, file_path) AS before
+  FROM versions
+)
+SELECT file_path, arrived_at, count(*) FILTER (WHERE before IS NULL) AS added,
+       count(*) FILTER (WHERE before IS NOT NULL AND before <> bar) AS corrected,
+       count(*) FILTER (WHERE before = bar) AS unchanged
+FROM compared GROUP BY ALL"""
+
+SESSION_GAPS_SQL = CLEAN_BARS_CTE + """
+, located AS (
+  SELECT DISTINCT a.symbol, t.exchange, h.opens, h.closes, h.time_zone, timezone(h.time_zone, a.time) AS local
+  FROM accepted a JOIN tickers t ON t.symbol = a.symbol JOIN exchange_hours h ON h.exchange = t.exchange
+  WHERE h.time_zone IS NOT NULL AND h.closes > h.opens
+), marked AS (
+  SELECT *, CAST(local AS DATE) AS day, strftime(local, '%H:%M') >= opens AND strftime(local, '%H:%M') < closes AS inside
+  FROM located
+), trading AS (SELECT DISTINCT exchange, day FROM marked WHERE inside
+), spans AS (
+  SELECT symbol, exchange, opens, closes, time_zone, min(day) AS first, max(day) AS last FROM marked GROUP BY ALL
+), due AS (
+  SELECT s.symbol, t.day, s.time_zone, unnest(generate_series(t.day + CAST(s.opens AS TIME),
+           t.day + CAST(s.closes AS TIME) - INTERVAL 1 MINUTE, INTERVAL 1 MINUTE)) AS local
+  FROM spans s JOIN trading t ON t.exchange = s.exchange AND t.day BETWEEN s.first AND s.last
+), missing AS (
+  SELECT d.symbol, d.day, timezone(d.time_zone, d.local) AS time FROM due d
+  WHERE NOT EXISTS (SELECT 1 FROM marked m WHERE m.symbol = d.symbol AND m.local = d.local)
+), runs AS (
+  SELECT *, epoch(time) // 60 - row_number() OVER (PARTITION BY symbol, day ORDER BY time) AS run FROM missing
+)
+SELECT symbol, day, min(time) AS first_missing, max(time) AS last_missing, count(*) AS minutes
+FROM runs GROUP BY symbol, day, run"""

@@ -15,6 +15,9 @@ def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
 # Security master.
 TICKERS = _struct(("symbol", S), ("name", S), ("exchange", S), ("cik", L))
 
+# Regular session per exchange: local clock times (HH:MM) in a named time zone.
+EXCHANGE_HOURS = _struct(("exchange", S), ("time_zone", S), ("opens", S), ("closes", S))
+
 # One row per line of a raw minute-bar CSV file as delivered.
 OHLC_ROWS = _struct(("file_path", S), ("arrived_at", TS), ("line_no", I), ("timestamp", L),
                     ("open", D), ("high", D), ("low", D), ("close", D), ("volume", D))
@@ -36,6 +39,7 @@ QUESTIONS = _struct(("query_id", L), ("asked_at", TS), ("symbol", S), ("filing_p
 
 TABLES: dict[str, T.StructType] = {
     "tickers": TICKERS,
+    "exchange_hours": EXCHANGE_HOURS,
     "ohlc_rows": OHLC_ROWS,
     "quote_lines": QUOTE_LINES,
     "news_pages": NEWS_PAGES,
