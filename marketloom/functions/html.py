@@ -77,6 +77,10 @@ def decode_entities(text: Column | str) -> Column:
     return F.when(F.contains(text, F.lit("&")), F.array_join(F.transform(pieces, decoded), "")).otherwise(text)
 
 
+# Any tag, comment start or declaration; a "<" before anything else is text.
+ANY_TAG = rf"</?[A-Za-z]{TAG_REST}|<[/!?][^>]*+(?:>|\z)"
+
+
 def break_lines(html: Column | str, block_tags: tuple[str, ...] = STORY_BLOCK_TAGS,
                 cell_tags: tuple[str, ...] = ()) -> Column:
     """Turn block tags into newlines, cell tags into spaces, drop other tags.
@@ -88,7 +92,7 @@ def break_lines(html: Column | str, block_tags: tuple[str, ...] = STORY_BLOCK_TA
     if cell_tags:
         cells = "|".join(cell_tags)
         out = F.regexp_replace(out, rf"(?i)(?:[ \t]*</?(?:{cells}){NAME_END}{TAG_REST}[ \t]*)+", " ")
-    return F.regexp_replace(out, rf"</?[A-Za-z]{TAG_REST}|<[/!?][^>]*+(?:>|\z)", "")
+    return F.regexp_replace(out, ANY_TAG, "")
 
 
 def clean_lines(text: Column | str) -> Column:

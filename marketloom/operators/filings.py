@@ -9,11 +9,16 @@ cost that grows with a filing is the regex scan over its own text.
 
 from __future__ import annotations
 
+import re
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketloom.functions.columns import path_segment, strip_unicode, with_columns_once
 from marketloom.functions.html import FILING_BLOCK_TAGS, visible_lines
+from marketloom.functions.summaries import central_sentences, sentences
 
 FORM = "10-Q"
 SUBMISSION = "full-submission.txt"
@@ -161,3 +166,41 @@ def chunk_wrap(files: DataFrame, width: int = 8000) -> DataFrame:
     return docs.select("path", F.posexplode(wrap_chunks(wrap_text("document"), width))
                        .alias("chunk_index", "chunk_text")).withColumn(
         "chunk_index", F.col("chunk_index").cast("int"))
+
+
+# Stands for a line break of the markup itself, which ends a line but no sentence.
+SOFT_BREAK = "\x0b"
+
+
+def discussion_paragraphs(blocks: list[str]) -> list[str]:
+    """The text below the headings of management's discussion, each up to the next heading."""
+    inside, out = False, []
+    for block in blocks:
+        kept = []
+        for line in block.split(SOFT_BREAK):
+            heading = re.match(r"item\s+([0-9]+[a-z]?)\.", line.strip(), re.IGNORECASE)
+            if heading:
+                out.append(" ".join(kept))
+                kept, inside = [], SECTION_TYPES.get(heading[1].upper()) == "MANAGEMENT_DISCUSSION"
+            elif inside:
+                kept.append(line)
+        out.append(" ".join(kept))
+    return [text for text in out if text.strip()]
+
+
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def _highlights(reports: pd.Series) -> pd.Series:
+    def pick(blocks) -> list[str] | None:
+        found = [s for text in discussion_paragraphs(list(blocks)) for s in sentences(text)]
+        # Table rows and captions end without a stop; they count only where nothing else is said.
+        whole = [s for s in found if re.search(r"""[.!?]["')\]\u2019\u201d]*$""", s)]
+        return central_sentences(whole or found) or None
+
+    return reports.map(pick)
+
+
+def discussion_highlights(files: DataFrame) -> DataFrame:
+    """One to five sentences that best sum up management's discussion, per report that has one."""
+    docs = with_document(files).where("document is not null")
+    blocks = visible_lines(F.regexp_replace("document", r"\r?\n|\r", SOFT_BREAK), FILING_BLOCK_TAGS, cell_tags=("td", "th"))
+    return docs.select("path", _highlights(blocks).alias("highlights")).where("highlights is not null")

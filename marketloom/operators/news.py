@@ -109,15 +109,6 @@ def dropped_pages(pages: DataFrame, tickers: DataFrame, texts: DataFrame | None
             .filter(F.col("reason").isNotNull()))
 
 
-ARTICLE_KEYS = ("article_id", "symbol", "published")
-
-
-def metadata_subset(articles: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Articles with chosen metadata columns; id, symbol and date are always kept."""
-    wanted = list(dict.fromkeys([*ARTICLE_KEYS, *keep]))
-    return articles.select(*[c for c in wanted if c in articles.columns])
-
-
 def assign_ids(spark: SparkSession, rows: DataFrame, key: str, registry: str,
                id_col: str = "article_id") -> DataFrame:
     """Attach a stable BIGINT id per ``key``, recorded in a registry table.
@@ -211,6 +202,14 @@ def nest_vectors(pages: DataFrame, vectors: DataFrame, model: str = "enc-a-32")
             .join(nested, "page_id"))
 
 
+def vectors_with_keys(pages: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Every usable chunk vector of a known page with the page's symbol and publication date only."""
+    visible = with_columns_once(pages.select("page_id", "symbol", "html"), {"_page": H.drop_invisible("html")})
+    keys = visible.select("page_id", page_symbol().alias("symbol"), published_time("_page").alias("date"))
+    return usable_vectors(vectors).join(keys, "page_id").select(
+        "page_id", "chunk_index", "model", "symbol", "date", "embedding")
+
+
 def flat_chunks(nested: DataFrame) -> DataFrame:
     """The flat view of a nested article table: one row per chunk."""
     return nested.select(*[c for c in nested.columns if c != "chunks"], F.inline("chunks"))

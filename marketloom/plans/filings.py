@@ -127,6 +127,11 @@ def filing_elements(spark: SparkSession, folder: str) -> DataFrame:
     return FL.elements(read_table(spark, folder, "filing_files"))
 
 
+def discussion_highlights(spark: SparkSession, folder: str) -> DataFrame:
+    """The sentences that best sum up management's discussion in each quarterly report."""
+    return FL.discussion_highlights(read_table(spark, folder, "filing_files"))
+
+
 def chunk_wrap(spark: SparkSession, folder: str) -> DataFrame:
     return FL.chunk_wrap(read_table(spark, folder, "filing_files"))
 

@@ -148,6 +148,18 @@ def articles_with_chunk_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def article_metadata_subset(spark: SparkSession, folder: str) -> DataFrame:
+    """Usable chunk vectors with the article's id, symbol and date, stored by symbol and read back.
+
+    The write is range-partitioned on symbol and page, so a symbol with a large
+    share of the vectors is split over several writers.
+    """
+    rows = N.vectors_with_keys(read_table(spark, folder, "news_pages"), read_table(spark, folder, "chunk_vectors"))
+    out, order = job_dir(spark, "article_metadata_subset"), ("symbol", "page_id", "model", "chunk_index")
+    rows.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("symbol").parquet(out)
+    return spark.read.schema(rows.schema).parquet(out).select(*rows.columns)
+
+
 def news_ingest(spark: SparkSession, folder: str) -> DataFrame:
     base = job_dir(spark, "news_ingest")
     return ingest(spark, read_table(spark, folder, "news_pages"),
@@ -226,6 +238,25 @@ SELECT page_id,
     nullif(regexp_extract(html, '(?is)<link\b[^>]*?\bhref\s*=\s*"([^"]*)"[^>]*?\brel\s*=\s*["'']?canonical["'']?', 1), ''))), '') AS url
 FROM news_pages"""
 
+USABLE_CTE = r"""
+WITH cv AS (
+  SELECT *, coalesce(embedding IS NOT NULL
+      AND len(embedding) = CASE model WHEN 'enc-a-32' THEN 32 WHEN 'enc-b-48' THEN 48 END
+      AND list_bool_and(list_transform(embedding, lambda x: coalesce(isfinite(x), false))), false) AS ok,
+    coalesce(CAST(embedding AS VARCHAR), '<null>') AS sig
+  FROM chunk_vectors
+), per_chunk AS (
+  SELECT page_id, chunk_index, model, count(DISTINCT sig) = 1 AS agree, bool_and(ok) AS ok,
+         any_value(embedding) AS embedding
+  FROM cv GROUP BY ALL
+)
+"""
+
+VECTOR_KEYS_SQL = USABLE_CTE + ", meta AS (" + METADATA_SQL + r""")
+SELECT c.page_id, c.chunk_index, c.model, nullif(upper(trim(p.symbol)), '') AS symbol, m.published AS date, c.embedding
+FROM per_chunk c JOIN news_pages p ON p.page_id = c.page_id JOIN meta m ON m.page_id = c.page_id
+WHERE c.agree AND c.ok"""
+
 KNOWN_SYMBOL_PAGES_SQL = r"""
 SELECT p.page_id, t.symbol, regexp_replace(t.name, '^\s+|\s+$', '', 'g') AS name
 FROM news_pages p JOIN tickers t ON nullif(upper(trim(p.symbol)), '') = t.symbol"""
@@ -254,20 +285,6 @@ FROM words w JOIN tickers t ON t.symbol = w.word
 WHERE regexp_matches(w.word, '^[A-Z]{2,6}$') AND w.word IS DISTINCT FROM w.sym
 GROUP BY ALL"""
 
-USABLE_CTE = r"""
-WITH cv AS (
-  SELECT *, coalesce(embedding IS NOT NULL
-      AND len(embedding) = CASE model WHEN 'enc-a-32' THEN 32 WHEN 'enc-b-48' THEN 48 END
-      AND list_bool_and(list_transform(embedding, lambda x: coalesce(isfinite(x), false))), false) AS ok,
-    coalesce(CAST(embedding AS VARCHAR), '<null>') AS sig
-  FROM chunk_vectors
-), per_chunk AS (
-  SELECT page_id, chunk_index, model, count(DISTINCT sig) = 1 AS agree, bool_and(ok) AS ok,
-         any_value(embedding) AS embedding
-  FROM cv GROUP BY ALL
-)
-"""
-
 USABLE_VECTORS_SQL = USABLE_CTE + """
 SELECT page_id, chunk_index, model, embedding FROM per_chunk WHERE agree AND ok"""
 

@@ -26,6 +26,7 @@ CASES = [
     (P.chunks_per_article, P.CHUNK_COUNTS_SQL),
     (P.articles_with_chunk_vectors, P.NESTED_VECTORS_SQL),
     (P.news_symbol_mentions, P.SYMBOL_MENTIONS_SQL),
+    (P.article_metadata_subset, P.VECTOR_KEYS_SQL),
 ]
 
 
@@ -199,12 +200,6 @@ def test_hashing_encoders_agree(spark, sf):
             assert max(abs(x - y) for x, y in zip(r.a, r.b)) < 1e-6
 
 
-def test_metadata_subset_keeps_keys(spark, sf):
-    arts = P.news_articles(spark, sf)
-    with_date = arts.withColumn("published", F.lit(None).cast("timestamp_ntz"))
-    assert N.metadata_subset(with_date, ("title",)).columns == ["article_id", "symbol", "published", "title"]
-
-
 def test_symbol_mentions_need_standalone_capitals(spark):
     # Made-up page texts and security master for the test.
     tickers = spark.createDataFrame(
