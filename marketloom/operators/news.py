@@ -215,9 +215,9 @@ def flat_chunks(nested: DataFrame) -> DataFrame:
     return nested.select(*[c for c in nested.columns if c != "chunks"], F.inline("chunks"))
 
 
-# A candidate symbol in story text: two to six capital letters standing alone,
-# with no letter, digit or underscore on either side.
-MENTION_PATTERN = r"(?<![\p{L}\p{N}_])[A-Z]{2,6}(?![\p{L}\p{N}_])"
+# A candidate symbol in story text: capital letters standing alone, with no
+# letter, digit or underscore on either side.
+MENTION_PATTERN = r"(?<![\p{L}\p{N}_])[A-Z]+(?![\p{L}\p{N}_])"
 
 
 def symbol_mentions(pages: DataFrame, tickers: DataFrame) -> DataFrame:

@@ -159,11 +159,10 @@ def latest_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def symbol_day_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """One document per symbol and day, also written as JSON lines by date."""
+    """One document per symbol and day, written as JSON lines by date and read back."""
     raw, tickers = _inputs(spark, folder)
-    docs = B.symbol_day_documents(B.clean_bars(raw, tickers))
-    bar_files.write_day_documents(docs, job_dir(spark, "symbol_day_documents"))
-    return docs
+    return bar_files.write_day_documents(B.symbol_day_documents(B.clean_bars(raw, tickers)),
+                                         job_dir(spark, "symbol_day_documents"))
 
 
 def bars_gap_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -73,12 +73,12 @@ def run_facts_job(spark: SparkSession, replies: DataFrame, out: str) -> tuple:
         obs, F.count_if(F.col("status") == "ok").alias("ok"),
         F.count_if(F.col("status") != "ok").alias("failed"))
     checked.select("response_id", "filing_path", "received_at", "payload", "status",
-                   "missing_fields").write.mode("overwrite").parquet(os.path.join(out, "checked"))
+                   "missing_fields", "shape", "m").write.mode("overwrite").parquet(os.path.join(out, "checked"))
     kept = spark.read.parquet(os.path.join(out, "checked"))
-    (kept.filter("status <> 'ok'").withColumnRenamed("status", "reason")
+    (kept.filter("status <> 'ok'").drop("shape", "m").withColumnRenamed("status", "reason")
      .write.mode("overwrite").parquet(os.path.join(out, "quarantine")))
     got = obs.get
-    facts = E.facts(E.latest_valid(replies))
+    facts = E.facts(E.latest_valid(kept))
     facts.write.mode("overwrite").parquet(os.path.join(out, "facts"))
     # Every task writes its own part file with a header; a reader of the
     # folder sees one table, and no single task holds every filing's facts.

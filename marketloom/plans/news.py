@@ -282,7 +282,7 @@ SYMBOL_MENTIONS_SQL = MAIN_TEXT_CTE + r"""
 SELECT w.page_id, w.source, w.sym AS symbol, w.word AS mentioned,
        regexp_replace(t.name, '^\s+|\s+$', '', 'g') AS mentioned_name, count(*) AS mentions
 FROM words w JOIN tickers t ON t.symbol = w.word
-WHERE regexp_matches(w.word, '^[A-Z]{2,6}$') AND w.word IS DISTINCT FROM w.sym
+WHERE regexp_matches(w.word, '^[A-Z]+$') AND w.word IS DISTINCT FROM w.sym
 GROUP BY ALL"""
 
 USABLE_VECTORS_SQL = USABLE_CTE + """

@@ -46,10 +46,11 @@ def load_quotes(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
     return spark.read.schema(points.schema).parquet(stored)
 
 
-def write_feed_lines(exported: DataFrame, out: str) -> None:
-    """Write canonical feed lines as one text file set per UTC day."""
+def write_feed_lines(exported: DataFrame, out: str) -> DataFrame:
+    """Write canonical feed lines as one text file set per UTC day; returns the stored lines."""
     (exported.repartitionByRange("day", "line").sortWithinPartitions("day", "line")
      .write.mode("overwrite").partitionBy("day").text(out))
+    return exported.sparkSession.read.schema("line string, day date").text(out).select("day", "line")
 
 
 def quote_feed_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,10 +64,9 @@ def quote_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quote_export_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The de-duplicated feed as canonical lines, also written as text files by day."""
+    """The de-duplicated feed as canonical lines, written as text files by day and read back."""
     lines = Q.export_lines(Q.parse_feed(read_table(spark, folder, "quote_lines")))
-    write_feed_lines(lines, job_dir(spark, "quote_export_lines"))
-    return lines
+    return write_feed_lines(lines, job_dir(spark, "quote_export_lines"))
 
 
 def quote_spread_stats(spark: SparkSession, folder: str) -> DataFrame:

@@ -203,17 +203,17 @@ def test_hashing_encoders_agree(spark, sf):
 def test_symbol_mentions_need_standalone_capitals(spark):
     # Made-up page texts and security master for the test.
     tickers = spark.createDataFrame(
-        [("ABC", "Abc Corp ", "NYSE", 1), ("XYZ", None, None, 2), ("QRSTUV", "Otc Co", None, 3)],
+        [("ABC", "Abc Corp ", "NYSE", 1), ("XYZ", None, None, 2), ("QRSTUV", "Otc Co", None, 3), ("F", "Motor Co", None, 4)],
         "symbol string, name string, exchange string, cik long")
     pages = spark.createDataFrame([
         (1, "abc_1.html", "ABC", "ABC beats", "ABC and XYZ; XYZ again. xXYZ XYZ9 ÉXYZ QRSTUV"),
-        (2, "none_2.html", None, None, "Shares of ABC rose"),
+        (2, "none_2.html", None, None, "Shares of ABC and F rose, not FF or F1"),
         (3, "abc_3.html", "ABC", "Quiet day", ""),
     ], "page_id long, source string, symbol string, title string, content string")
     got = sorted(tuple(r) for r in N.symbol_mentions(pages, tickers).collect())
     assert got == [(1, "abc_1.html", "ABC", "QRSTUV", "Otc Co", 1),
                    (1, "abc_1.html", "ABC", "XYZ", None, 2),
-                   (2, "none_2.html", None, "ABC", "Abc Corp", 1)]
+                   (2, "none_2.html", None, "ABC", "Abc Corp", 1), (2, "none_2.html", None, "F", "Motor Co", 1)]
 
 
 def test_references_are_decoded_once_and_completely(spark):

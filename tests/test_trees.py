@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 import re
@@ -34,6 +35,21 @@ def test_node_counts(spark, n, nodes):
         assert parents["chunk_10"] == "group_2"
 
 
+def test_metadata_and_nested_tree_as_json(spark):
+    # Made-up report of eleven words, one per chunk, so that groups of five lie between root and chunks.
+    words = [f"w{k:03d}" for k in range(11)]
+    reports = TR.wrapped_reports(scan(_files(spark, ["<b>" + " ".join(words) + "</b>"])), width=4)
+    rows = {r.node_id: r for r in TR.node_metadata(TR.build_trees(reports), reports).collect()}
+    assert {k: (json.loads(r.metadata)["ticker"], json.loads(r.metadata)["depth"]) for k, r in rows.items()} == (
+        {"root": ("S0", 0)} | {f"group_{k}": ("S0", 1) for k in range(3)} | {f"chunk_{k}": ("S0", 2) for k in range(11)})
+    assert all("b" in json.loads(r.metadata)["tags"] for r in rows.values())
+    assert [k for k, r in rows.items() if r.tree_json] == ["root"]
+    tree = json.loads(rows["root"].tree_json)
+    assert [c["node_id"] for c in tree["children"]] == ["group_0", "group_1", "group_2"]
+    leaves = [leaf for child in tree["children"] for leaf in child["children"]]
+    assert [(leaf["node_id"], leaf["summary"]) for leaf in leaves] == [(f"chunk_{k}", w) for k, w in enumerate(words)]
+
+
 def test_every_node_but_root_has_one_existing_parent(spark, sf):
     tree = qa.summary_tree(spark, sf).collect()
     ids = {(r.path, r.node_id) for r in tree}
