@@ -1,12 +1,14 @@
 """Tokenise each distinct stretch of text between white space once.
 
 Tokenizers of this kind never join text across white space, so a text's tokens
-are those of its stretches, one after another.
+are those of its stretches, one after another.  Those that also part letters from
+signs have far fewer distinct stretches: a word is one whatever sign follows it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -15,16 +17,24 @@ from marketloom.llm.wordhash import EXACT, SPACE_BYTES, U64, find_words
 
 TABLE_BITS = 22
 
+#: Bytes between which such a tokenizer always parts a text.  An apostrophe may belong to a word.
+_CODES = np.arange(256)
+LETTERS = np.isin(_CODES, [*b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"])
+SIGNS = (_CODES > 32) & (_CODES < 127) & ~LETTERS & (_CODES != ord("'"))
+
 
 class ChunkCache:
     """Remembers the values (arrays of numbers) of stretches; forgets them all at ``most`` numbers.
 
     ``encode`` takes distinct stretches and returns all their values, one
-    after another, and how many each has.
+    after another, and how many each has.  With ``split_signs``, stretches also
+    end between letters and signs, but never inside one of the texts in ``whole``.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = 6_000_000):
-        self.encode, self.most = encode, most
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = 6_000_000,
+                 split_signs: bool = False, whole: Iterable[str] = ()):
+        self.encode, self.most, self.split_signs = encode, most, split_signs
+        self.whole = re.compile(b"|".join(re.escape(text.encode()) for text in whole) or b"(?!)", re.IGNORECASE)
         self.clear()
 
     def clear(self) -> None:
@@ -46,11 +56,20 @@ class ChunkCache:
         self.used, self.count = self.used + len(values), self.count + len(sizes)
         return rows
 
+    def _cuts(self, data: np.ndarray) -> np.ndarray:
+        """Whether a stretch ends before each byte though no white space does."""
+        letters, signs = LETTERS[data], SIGNS[data]
+        cuts = np.zeros(len(data), dtype=bool)
+        cuts[1:] = (letters[1:] & signs[:-1]) | (signs[1:] & letters[:-1])
+        for found in self.whole.finditer(memoryview(data)):
+            cuts[found.start():found.end() + 1] = False
+        return cuts
+
     def rows_of(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(cache row of every stretch, bounds of the documents among them)."""
         if self.used > self.most:
             self.clear()
-        words = find_words(data, offsets, ~SPACE_BYTES, EXACT)
+        words = find_words(data, offsets, ~SPACE_BYTES, EXACT, self._cuts(data) if self.split_signs else None)
         hashes = words.hashes() | U64(1)
         slots = (hashes >> U64(64 - TABLE_BITS)).astype(np.int64)
         rows = self.rows[slots]

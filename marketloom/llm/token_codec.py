@@ -62,20 +62,20 @@ class _Model:
         self.i1 = self.at + ((self.one * 2654435 >> 5) & ((1 << MODEL_BITS) - 1))
         self.e2, self.e1 = self.pairs[self.i2], self.singles[self.i1]
         c2, c1 = self.e2 >> 2, self.e1 >> 2
-        self.t2, self.t1 = self.trust_at + (self.e2 & 3), self.trust_at + 4 + (self.e1 & 3)
-        f2 = np.where(c2 > 0, self.trust[self.t2], 0)
-        f1 = np.where((c1 > 0) & (c1 != c2), self.trust[self.t1], 0)
-        return c2, f2, c1, f1
+        self.sure2, self.sure1 = self.e2 & 3, self.e1 & 3
+        self.t2, self.t1 = self.trust_at + self.sure2, self.trust_at + 4 + self.sure1
+        self.old2, self.old1 = self.trust[self.t2], self.trust[self.t1]
+        # Products with a condition are faster here than a choice by it.
+        return c2, self.old2 * (c2 > 0), c1, self.old1 * ((c1 > 0) & (c1 != c2))
 
     def learn(self, c2, c1, ids, kind) -> None:
         """``ids`` came, in size class ``kind``."""
         known = ids + 1
-        for table, at, entry, guess, trust in ((self.pairs, self.i2, self.e2, c2, self.t2),
-                                               (self.singles, self.i1, self.e1, c1, self.t1)):
+        for table, at, sure, guess, trust, old in ((self.pairs, self.i2, self.sure2, c2, self.t2, self.old2),
+                                                   (self.singles, self.i1, self.sure1, c1, self.t1, self.old1)):
             hit = guess == known
-            old = self.trust[trust]
-            self.trust[trust] = old + (np.where(hit, (1 << SHARE_BITS) - 64, 64) - old >> 4)
-            table[at] = np.where(hit, np.minimum(entry + 1, entry | 3), known << 2)
+            self.trust[trust] = old + (hit * ((1 << SHARE_BITS) - 128) + 64 - old >> 4)
+            table[at] = (known << 2) + hit * np.minimum(sure + 1, 3)
         self.counts.reshape(-1)[self.count_at + kind] += 1
         self.two, self.one = self.one, known
         self.turn += 1
@@ -128,11 +128,11 @@ def _encode(ids: np.ndarray, limit: int) -> list[bytes]:
 
     def shift() -> None:
         nonlocal low, width, place
-        small = width < TOP
-        digits[place] = np.where(small, (low >> np.uint64(32)).astype(np.int64), digits[place])
-        low = np.where(small, (low & np.uint64(0xFFFFFFFF)) << SHORT, low)
-        width = np.where(small, width << SHORT, width)
-        place = place + small
+        digits[place] = low >> np.uint64(32)  # stays only where the place moves on
+        small = (width < TOP).astype(np.uint64)
+        low = (low & (small - np.uint64(1) | np.uint64(0xFFFFFFFF))) << small * SHORT
+        width = width << small * SHORT
+        place = place + small.view(np.int64)
 
     for turn in range(int(sizes.max())):
         current, kind = table[turn], classes[turn]
@@ -141,15 +141,15 @@ def _encode(ids: np.ndarray, limit: int) -> list[bytes]:
         miss = ~(hit2 | hit1)
         unit = (65536 - f2 - f1) >> 6
         edge = model.edge_at + kind
-        start = np.where(hit2, 0, np.where(hit1, f2, f2 + f1 + unit * model.edges[edge]))
-        share = np.where(hit2, f2, np.where(hit1, f1, unit * (model.edges[edge + 1] - model.edges[edge])))
+        below = model.edges[edge]
+        start = f2 * ~hit2 + (f1 + unit * below) * miss
+        share = f2 * hit2 + f1 * hit1 + unit * (model.edges[edge + 1] - below) * miss
         width = width >> SHORT
         low = low + width * start.astype(np.uint64)
         width = width * share.astype(np.uint64)
         shift()
-        bits = np.where(miss, kind, 0)
-        width = width >> bits.astype(np.uint64)
-        low = low + width * np.where(miss, current + 1 - (1 << kind), 0).astype(np.uint64)
+        width = width >> (kind * miss).astype(np.uint64)
+        low = low + width * ((current + 1 - (1 << kind)) * miss).astype(np.uint64)
         shift()
         if turn + 1 == sizes[-1]:  # the last block may end early: what follows is left out below
             ends[-1] = place[-1]
@@ -160,6 +160,7 @@ def _encode(ids: np.ndarray, limit: int) -> list[bytes]:
     for k in (32, 16, 0):
         digits[ends] = (low >> np.uint64(k)).astype(np.int64) & (0x1FFFF if k == 32 else 0xFFFF)
         ends = ends + 1
+    digits[ends[-1]:] = 0  # what the last block wrote behind its end
     while (carry := digits >> 16).any():
         digits &= 0xFFFF
         digits[:-1] += carry[1:]
@@ -182,10 +183,10 @@ def _decode(coded: list[bytes], count: int, limit: int) -> np.ndarray:
 
     def shift() -> None:
         nonlocal code, width, place
-        small = width < TOP
-        code = np.where(small, (code << SHORT) | digits[np.minimum(place, most)], code)
-        width = np.where(small, width << SHORT, width)
-        place = place + small
+        small = (width < TOP).astype(np.uint64)
+        code = (code << small * SHORT) | digits[np.minimum(place, most)] * small
+        width = width << small * SHORT
+        place = place + small.view(np.int64)
 
     with np.errstate(all="ignore"):  # the last block runs on behind its end, over zeros
         for turn in range(int(sizes.max())):
@@ -199,16 +200,17 @@ def _decode(coded: list[bytes], count: int, limit: int) -> np.ndarray:
             slot = np.clip((value - both) // unit, 0, UNITS - 1)
             kind = model.class_of[units + slot]
             edge = model.edge_at + kind
-            start = np.where(hit2, 0, np.where(hit1, f2, both + unit * model.edges[edge]))
-            share = np.where(hit2, f2, np.where(hit1, f1, unit * (model.edges[edge + 1] - model.edges[edge])))
+            below = model.edges[edge]
+            start = f2 * ~hit2 + (f1 + unit * below) * miss
+            share = f2 * hit2 + f1 * hit1 + unit * (model.edges[edge + 1] - below) * miss
             code = code - width * start.astype(np.uint64)
             width = width * share.astype(np.uint64)
             shift()
-            width = width >> np.where(miss, kind, 0).astype(np.uint64)
-            rest = np.where(miss, (code / width).astype(np.int64), 0)
+            width = width >> (kind * miss).astype(np.uint64)
+            rest = (code / width).astype(np.int64) * miss
             code = code - width * rest.astype(np.uint64)
             shift()
-            ids = np.where(hit2, c2 - 1, np.where(hit1, c1 - 1, rest + (1 << kind) - 1)) & 0xFFFFFFFF
+            ids = (c2 * hit2 + c1 * hit1 + (rest + (1 << kind)) * miss - 1) & 0xFFFFFFFF
             kind = class_of_id[np.minimum(ids, limit)]
             out[turn] = ids
             model.learn(c2, c1, ids, kind)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,21 +25,33 @@ from marketloom.llm.token_codec import decode, encode
 from marketloom.llm.wordhash import text_slices
 
 #: A run is closed once it has so many token ids.
-RUN_IDS = 6_000_000
+RUN_IDS = 4_000_000
 
 
 @lru_cache(maxsize=2)
 def _tokenizer(tokenizer_json: str) -> tuple[ChunkCache, int]:
+    """A cache of the tokenizer's ids for stretches of text, and its number of ids."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
+    model, folds = tokenizer.model, tokenizer.normalizer and tokenizer.normalizer.normalize_str("A") == "a"
 
     def encode_all(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        found: list[list[int] | None] = [None] * len(texts)
+        rest = []
+        for k, text in enumerate(texts):
+            if folds and text.isascii() and text.isalpha():  # one piece, which only the model cuts further
+                found[k] = [token.id for token in model.tokenize(text.lower())]
+            else:
+                rest.append(k)
+        coded = tokenizer.encode_batch_fast([texts[k] for k in rest], add_special_tokens=False)
+        for k, ids in zip(rest, coded, strict=True):
+            found[k] = ids.ids
         sizes = np.fromiter(map(len, found), dtype=np.int32, count=len(found))
-        return np.fromiter((i for x in found for i in x), dtype=np.int32, count=int(sizes.sum())), sizes
+        return np.fromiter(chain.from_iterable(found), dtype=np.int32, count=int(sizes.sum())), sizes
 
-    return ChunkCache(encode_all), tokenizer.get_vocab_size(with_added_tokens=True)
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    return ChunkCache(encode_all, split_signs=True, whole=added), tokenizer.get_vocab_size(with_added_tokens=True)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 2,

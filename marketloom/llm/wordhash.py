@@ -12,12 +12,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 U64 = np.uint64
 BASE = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(BASE, -1, 1 << 64)
 #: Text bytes that are worked on together; a longer document is a slice of its own.
 SLICE_BYTES = 2_000_000
+#: Longer words are hashed one by one: sums modulo 2**64 are equal for some different texts of 512 letters.
+LONG_BYTES = 128
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -64,6 +67,7 @@ class Words:
     end: np.ndarray
     bounds: np.ndarray
     sums: np.ndarray
+    values: np.ndarray
 
     @property
     def documents(self) -> int:
@@ -76,26 +80,32 @@ class Words:
     def hashes(self, longest: int | None = None) -> np.ndarray:
         """A hash per word, or per its first ``longest`` bytes."""
         end = self.end if longest is None else np.minimum(self.end, self.start + longest)
-        return mix((self.sums[end] - self.sums[self.start])
-                   * _power(INVERSE, len(self.sums))[self.start])
+        found = mix((self.sums[end] - self.sums[self.start]) * _power(INVERSE, len(self.sums))[self.start])
+        for k in np.flatnonzero(end - self.start > LONG_BYTES):
+            found[k] = xxhash.xxh3_64_intdigest(self.values[self.data[self.start[k]:end[k]]])
+        return found
 
 
 def find_words(data: np.ndarray, offsets: np.ndarray, members: np.ndarray = WORD_BYTES,
-               values: np.ndarray = FOLDED) -> Words:
-    """Runs of ``members`` bytes; a document's border always ends a run."""
+               values: np.ndarray = FOLDED, cuts: np.ndarray | None = None) -> Words:
+    """Runs of ``members`` bytes; a document's border always ends a run, and so does a byte before a cut."""
     inside = members[data]
     before = np.empty(len(data) + 1, dtype=bool)
     before[0] = False
     before[1:] = inside
     before[offsets[:-1]] = False
+    if cuts is not None:
+        before[:-1] &= ~cuts
     start = np.flatnonzero(inside & ~before[:-1])
     after = np.zeros(len(data) + 1, dtype=bool)
     after[:-1] = inside
     after[offsets[1:]] = False
+    if cuts is not None:
+        after[:-1] &= ~cuts
     end = np.flatnonzero(inside & ~after[1:]) + 1
     sums = np.zeros(len(data) + 1, dtype=U64)
     np.cumsum(values[data] * _power(BASE, len(data)), out=sums[1:])
-    return Words(data, offsets, start, end, np.searchsorted(start, offsets), sums)
+    return Words(data, offsets, start, end, np.searchsorted(start, offsets), sums, values)
 
 
 def text_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

@@ -61,9 +61,24 @@ def test_coded_ids_come_back(count):
             token_codec.decode(broken, count, 50_000)
 
 
+def mirrored_words(length: int = 2048) -> list[str]:
+    """Two different made-up words whose letters have equal sums modulo 2**64 for every base."""
+    return ["".join("ab"[(k.bit_count() + flip) % 2] for k in range(length)) for flip in (0, 1)]
+
+
+def test_long_words_have_hashes_of_their_own():
+    data = np.frombuffer(" ".join(mirrored_words() + mirrored_words()).encode(), np.uint8)
+    hashes = wordhash.find_words(data, np.array([0, len(data)])).hashes()
+    assert len(set(hashes.tolist())) == 2 and hashes[0] == hashes[2]
+
+
 def test_token_files_hold_the_tokenizers_ids(spark, odd_docs, no_docs, scratch):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(TOKENIZER)
+    # Made-up texts: words that a weak hash takes for one, signs around words, and texts of added tokens.
+    more = [*mirrored_words(), "Don't 'stop'... it's--rock'n'roll's \"end\".", "a<|endoftext|>b <|ENDOFTEXT|>, <|x|>", "x-\u2014.'s ?\u0301!"]
+    odd_docs = odd_docs.select("doc_id", "text").unionByName(
+        spark.createDataFrame([(50 + k, t) for k, t in enumerate(more)], "doc_id bigint, text string"))
     token_files.write_token_files(odd_docs, f"{scratch}/a", TOKENIZER)
     rows = sorted(token_files.read_token_files(spark, f"{scratch}/a").collect(), key=lambda r: r.start)
     assert [r.id for r in rows] == sorted((i for i, _ in texts_of(odd_docs)), key=lambda i: (i is not None, i or 0))
