@@ -28,8 +28,11 @@ def words_of(text: Column) -> Column:
 
 def benchmark_windows(benchmark: DataFrame, item_col: str = "item_id", text_col: str = "text",
                       width: int = WINDOW_WORDS) -> DataFrame:
-    """(hash, n, words, items): each distinct window and the items, as strings, that hold it."""
-    items = benchmark.select(F.col(item_col).cast("string").alias("item"), words_of(F.col(text_col)).alias("words"))
+    """(hash, n, words, items): each distinct window and the items, as strings, that hold it.
+
+    An item without an id counts as one with an empty id.
+    """
+    items = benchmark.select(F.coalesce(F.col(item_col).cast("string"), F.lit("")).alias("item"), words_of(F.col(text_col)).alias("words"))
     size = F.least(F.size("words"), F.lit(width))
     items = items.where(F.size("words") > 0).withColumn("n", size)
     starts = F.explode(F.sequence(F.lit(1), F.size("words") - F.col("n") + 1))
@@ -75,8 +78,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
                        width: int = WINDOW_WORDS) -> DataFrame:
     """Per row: id, digest of the text, n_words, hits (word positions from 0) and items that occur.
 
-    Null and empty texts have no words and no hits; repeated rows stay; null
-    items and items without a word match nothing.
+    Null and empty texts have no words and no hits; repeated rows stay; items
+    without a word match nothing.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     windows = benchmark_windows(benchmark, width=width).checkpoint()
@@ -103,7 +106,7 @@ def keep_uncontaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "do
     """The rows of ``docs``, with all their columns, that hold no window of the benchmark."""
     found = find_contamination(docs, benchmark, id_col, text_col, width).where(F.size("hits") > 0)
     bad = found.select(F.col(id_col).alias("bad_id"), F.col("digest").alias("bad_digest")).distinct().checkpoint()
-    same = docs[id_col].eqNullSafe(F.col("bad_id")) & (F.xxhash64(docs[text_col]) == F.col("bad_digest"))
+    same = docs[id_col].eqNullSafe(bad["bad_id"]) & (F.xxhash64(docs[text_col]) == bad["bad_digest"])
     return docs.join(broadcast_if_small(bad), same, "left_anti")
 
 
@@ -114,12 +117,12 @@ def remove_spans(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     bad = found.select(F.col(id_col).alias("bad_id"), F.col("digest").alias("bad_digest"), "hits").dropDuplicates(
         ["bad_id", "bad_digest"]).checkpoint()
     text = docs[text_col]
-    same = docs[id_col].eqNullSafe(F.col("bad_id")) & (F.xxhash64(text) == F.col("bad_digest"))
+    same = docs[id_col].eqNullSafe(bad["bad_id"]) & (F.xxhash64(text) == bad["bad_digest"])
     # Each piece is one word and the signs behind it, the first piece also those before it.
     pieces = F.regexp_extract_all(text, F.lit(
         r"(?s)(^[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*)?[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
         r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*"), F.lit(0))
-    left = F.array_join(F.filter(pieces, lambda _, at: ~F.array_contains(F.col("hits"), at)), "")
-    columns = [F.when(F.col("hits").isNull(), text).otherwise(left).alias(c) if c == text_col else docs[c]
+    left = F.array_join(F.filter(pieces, lambda _, at: ~F.array_contains(bad["hits"], at)), "")
+    columns = [F.when(bad["hits"].isNull(), text).otherwise(left).alias(c) if c == text_col else docs[c]
                for c in docs.columns]
     return docs.join(bad, same, "left").select(*columns)

@@ -5,8 +5,10 @@ element tree.  Tokens that occur equally often on every page of the group form
 an equivalence class; a class is valid if every page holds it as whole
 repetitions of one order.  A token's place in the tree nests the valid classes
 in each other: together they are the template, and what lies between its tokens
-are slots.  What reads the same in a slot on most pages is left out, inside
-articles too; the other slots are the page's text.  Tags and names support this:
+are slots.  What reads the same in a slot on most pages is left out; the other
+slots are the page's text.  Inside an article, where a byline or a heading may
+well repeat, such text must also stand at its end, be a link or have a name of
+page furniture.  Tags and names support this:
 slots under page furniture (menus, headers, footers, sidebars, notices, adverts,
 forms, comments) are left out, and so are, beside an article that holds most of
 the text, lists of links and, where too few pages can be compared, all the rest.
@@ -30,9 +32,11 @@ from marketloom.session import ensure_checkpoint_dir
 GROUP_PAGES = 64
 #: So many clearly different pages must hold a text before it can belong to the template.
 LEAST_PAGES = 3
+#: The attributes of a tag; a quote opens a value only right after "=".
+ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+    rf"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)(?=[\s/>]){ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)({ATTRIBUTES})>|<[!?][^>]*>", re.S | re.I)
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s "
                    "samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -44,6 +48,10 @@ FURNITURE_NAMES = frozenset(
     "copyright disclaimer disqus footer form header masthead menu modal nav navbar navigation newsletter notice "
     "notices pagination popup promo promoted related replies reply respond share sharing sidebar signup social "
     "sponsor sponsored subscribe toolbar widget complementary contentinfo".split())
+#: Words that may stand beside such a word in a name inside an article, as in ``share-buttons``.
+#: With any other word, as in ``related-work``, a name tells of the story.
+BESIDE_NAMES = frozenset("area bar block body bottom box buttons container group icons inner item items label left links list "
+                         "panel posts right section slot stories thread top unit wrapper".split())
 #: Furniture that is never a wrapper around a whole page, unless it holds the page's main article.
 PARTS = FURNITURE - {"form"}
 PART_NAMES = frozenset("comment comments disqus related replies reply respond".split())
@@ -52,17 +60,31 @@ LAYOUT = re.compile(r"\b(?:has|no|with|without)[-_]+[a-z0-9]+")
 #: Elements that end when another of their kind begins.
 SELF_CLOSING = {"p": ("p",), "li": ("li",), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",),
                 "dt": ("dt", "dd"), "dd": ("dt", "dd"), "option": ("option",)}
-NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+NAMED = re.compile(r"""(?<![^\s"'/])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 SPACE = re.compile(r"\s+")
 
 
 def _names(attributes: str) -> set[str]:
-    return {w for m in NAMED.findall(attributes) for w in re.split(r"[^a-z0-9]+", LAYOUT.sub("", m.lower()))}
+    return {w for _, m in NAMED.findall(attributes) for w in re.split(r"[^a-z0-9]+", LAYOUT.sub("", m.lower()))}
+
+
+def _names_a_part(tag: str, attributes: str) -> bool:
+    """Whether a whole name, not just a word of it, tells of furniture; a heading's id repeats its words."""
+    for kind, value in NAMED.findall(attributes):
+        if kind.lower() == "id" and re.fullmatch("h[1-6]", tag):
+            continue
+        for name in value.strip("\"'").lower().split():
+            words = {w for w in re.split(r"[^a-z]+", name) if w}
+            if words & FURNITURE_NAMES - {"header"} and words <= FURNITURE_NAMES - {"header"} | BESIDE_NAMES:
+                return True
+    return False
 
 
 def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
+    if in_article:  # an article's own header holds its title
+        return tag in FURNITURE - {"header"} or _names_a_part(tag, attributes)
     if tag in FURNITURE:
-        return not (in_article and tag == "header")  # an article's own header holds its title
+        return True
     return tag not in ("html", "body", "article", "main") and not _names(attributes).isdisjoint(FURNITURE_NAMES)
 
 
@@ -73,12 +95,13 @@ class Page:
         self.tokens: list[str] = []
         # Tokens before it, text, the furniture around it, number of its outermost article or 0.
         blocks: list[tuple[int, str, tuple[int, ...], int]] = []
-        #: Per block: whether all its text is in links.
+        #: Per block: whether all its text is in links, and whether a name around it has a word of furniture.
         self.links: list[bool] = []
+        self.hints: list[bool] = []
         link, plain = False, False
         parts: list[bool] = []  # per piece of furniture: whether it is never a wrapper
         around: list[tuple[int, ...]] = [()]  # per article: the furniture around it
-        stack: list[tuple[str, str, tuple[int, ...], int]] = [("", "", (), 0)]
+        stack: list[tuple[str, str, tuple[int, ...], int, bool]] = [("", "", (), 0, False)]
         piece: list[str] = []
 
         def close_block() -> None:
@@ -87,7 +110,8 @@ class Page:
             piece.clear()
             if text:
                 self.links.append(not plain)
-                blocks.append((len(self.tokens), text, *stack[-1][2:]))
+                self.hints.append(stack[-1][4])
+                blocks.append((len(self.tokens), text, *stack[-1][2:4]))
             plain = False
 
         at = 0
@@ -117,7 +141,7 @@ class Page:
                 if stack[-1][0] == other:
                     stack.pop()
                     break
-            _, path, furniture, article = stack[-1]
+            _, path, furniture, article, hint = stack[-1]
             path = f"{path}>{tag}"
             self.tokens.append(path)
             if tag not in EMPTY and not found[4].rstrip().endswith("/"):
@@ -127,7 +151,8 @@ class Page:
                 if not article and tag in ("article", "main"):
                     article = len(around)
                     around.append(furniture)
-                stack.append((tag, path, furniture, article))
+                hint = article > 0 and (hint or not _names(found[4]).isdisjoint(FURNITURE_NAMES))
+                stack.append((tag, path, furniture, article, hint))
         piece.append(source[at:])
         plain = plain or not link and bool(piece[-1].strip())
         close_block()
@@ -211,8 +236,11 @@ def main_texts(sources: list[str]) -> list[str]:
     fixed = {x for x, n in seen.items() if n >= LEAST_PAGES and n * 2 > known}
     texts = []
     for page, blocks in zip(pages, slots, strict=True):
-        open_ = [(text, article, link) for (slot, text, furniture, article), link in zip(blocks, page.links, strict=True)
-                 if not furniture and (slot, text) not in fixed]
+        last = {article: k for k, (slot, text, furniture, article) in enumerate(blocks)
+                if not furniture and (slot, text) not in fixed}
+        open_ = [(text, article, link) for k, ((slot, text, furniture, article), link, hint)
+                 in enumerate(zip(blocks, page.links, page.hints, strict=True))
+                 if not furniture and ((slot, text) not in fixed or article and not (link or hint) and k < last.get(article, 0))]
         sizes = Counter()
         for text, article, _ in open_:
             sizes[article] += len(text)

@@ -4,7 +4,8 @@ Each source's documents, in an order that a hash shuffles, form a stream of word
 that is cut into blocks of ``BLOCK_WORDS``.  Slot i of the schedule maps the point
 ``frac(i * golden ratio)`` through the sources' cumulative target shares, so that
 every stretch of the schedule holds each source near its share.  A source's n-th
-slot takes its n-th block; past the end of its stream it begins again.
+slot takes its n-th block; past the end of its stream it begins again.  A source
+too small for a slot of the schedule gets one behind it, as long as its target.
 """
 
 from __future__ import annotations
@@ -101,7 +102,12 @@ def mix_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         low = high
     shares = docs.sparkSession.createDataFrame(
         shares, "source string, source_size bigint, target double, low bigint, high bigint")
-    planned = schedule(shares, math.ceil(total / block))
+    slots = math.ceil(total / block)
+    planned = schedule(shares, slots).withColumn("room", F.lit(block)).checkpoint()
+    small = shares.where("source_size > 0").join(planned.select("source").distinct(), "source", "left_anti")
+    planned = planned.unionByName(small.select(
+        (F.row_number().over(Window.orderBy("source")) + F.lit(slots - 1)).cast("bigint").alias("slot"), "source",
+        F.lit(0).cast("bigint").alias("turn"), F.greatest(F.round("target"), F.lit(1)).cast("int").alias("room")))
     before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = buckets.select("source", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
     here = Window.partitionBy("source", "bucket").orderBy("order", "id", "digest")
@@ -115,7 +121,8 @@ def mix_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     pieces = passes.withColumn("turn", F.explode(F.sequence(
         F.floor(F.col("start") / block), F.floor(last / block))))
     first = F.greatest(F.col("turn") * block - F.col("start"), F.lit(0))
-    words = F.least((F.col("turn") + 1) * block - F.col("start"), F.col("size")) - first
+    room = F.coalesce("room", F.lit(block))
+    words = F.greatest(F.least(F.col("turn") * block + room - F.col("start"), F.col("size")) - first, F.lit(0))
     taken = pieces.join(planned, ["source", "turn"], "left").where("slot is not null or pass = 0")
     return taken.select("slot", "id", "digest", "bucket", "place", "source", "size", "source_size", "target",
                         first.alias("first"), F.when(F.col("slot").isNotNull(), words).otherwise(0).alias("words"))
@@ -146,7 +153,7 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     found = mix_sources(docs, id_col, text_col, source_col, **options)
     passes = found.groupBy(F.col(id_col).alias("mix_id"), F.col("digest").alias("mix_digest")).agg(
         F.max(F.when(F.col("size") == 0, 1).otherwise(F.col("passes"))).alias("mix_passes"))
-    same = docs[id_col].eqNullSafe(F.col("mix_id")) & (F.xxhash64(docs[text_col]) == F.col("mix_digest"))
+    same = docs[id_col].eqNullSafe(passes["mix_id"]) & (F.xxhash64(docs[text_col]) == passes["mix_digest"])
     kept = docs.join(passes.where("mix_passes > 0"), same)
-    return kept.withColumn("mix_pass", F.explode(F.sequence(F.lit(1), F.col("mix_passes")))).select(
-        *(docs[c] for c in docs.columns))
+    row = F.struct(*(docs[c] for c in docs.columns))
+    return kept.select(F.explode(F.array_repeat(row, passes["mix_passes"])).alias("row")).select("row.*")

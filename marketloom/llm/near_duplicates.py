@@ -223,11 +223,14 @@ def keep_first(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     repeated = rows.where("copies > 1").select("kept_id", F.col("digest").alias("kept_digest"))
     gone = rows.select("kept_id", F.col("digest").alias("kept_digest")).exceptAll(first)
     gone = gone.checkpoint()
-    same = docs[id_col].eqNullSafe(F.col("kept_id")) & (F.xxhash64(docs[text_col]) == F.col("kept_digest"))
-    left = docs.join(broadcast_if_small(gone), same, "left_anti")
+
+    def same(rows: DataFrame):
+        return docs[id_col].eqNullSafe(rows["kept_id"]) & (F.xxhash64(docs[text_col]) == rows["kept_digest"])
+
+    left = docs.join(broadcast_if_small(gone), same(gone), "left_anti")
     repeated = repeated.checkpoint()
     if repeated.isEmpty():
         return left
-    repeated = broadcast_if_small(repeated)
-    again = left.join(repeated, same, "left_semi").dropDuplicates([id_col, text_col])
-    return left.join(repeated, same, "left_anti").unionByName(again)
+    few = broadcast_if_small(repeated)
+    again = left.join(few, same(repeated), "left_semi").dropDuplicates([id_col, text_col])
+    return left.join(few, same(repeated), "left_anti").unionByName(again)

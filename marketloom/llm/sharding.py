@@ -1,9 +1,11 @@
 """Sharding by a hierarchical weighted hash tree: region, rack, then shard.
 
-At each level every child draws ``-ln(u) / weight`` with u from a hash of the
-row's key and the child's name; the smallest draw wins.  A child's draw depends
-on nothing but its own name and weight, so a change of weights moves rows only
-between the changed subtree and the rest, and nothing between unchanged ones.
+Every shard draws ``-ln(u) / weight`` with u from a hash of the row's key and the
+shard's name.  A rack's draw is the least of its shards', a region's the least of
+its racks', and a row goes down to the least draw at each level.  The least of such
+draws behaves like one draw with their total weight, so each subtree gets its
+share, and a new or reweighted shard changes no other draw: rows move only into
+it or out of it, whatever subtree it lies in.
 """
 
 from __future__ import annotations
@@ -41,20 +43,20 @@ def even_tree(shards: int, racks: int = 2, per_rack: int = 2) -> Node:
                           for r, racks_ in regions.items()])
 
 
+def _least_draw(key: Column, node: Node, share: float) -> Column:
+    """The least draw below ``node`` and its shard; ``share`` is the node's part of all weight."""
+    if node.shard is not None:
+        high = F.shiftrightunsigned(F.xxhash64(key, F.lit(node.name)), 11)
+        draw = -F.log((high + F.lit(0.5)) / F.lit(2.0**53)) / F.lit(share)
+        return F.struct(draw.alias("draw"), F.lit(node.shard).alias("shard"))
+    total = sum(child.weight for child in node.children)
+    draws = [_least_draw(key, child, share * child.weight / total) for child in node.children]
+    return F.least(*draws) if len(draws) > 1 else draws[0]
+
+
 def shard_of(key: Column, tree: Node) -> Column:
-    """The shard that a row's key reaches from the top of ``tree``."""
-    if tree.shard is not None:
-        return F.lit(tree.shard)
-    if len(tree.children) == 1:
-        return shard_of(key, tree.children[0])
-    draws = []
-    for child in tree.children:
-        high = F.shiftrightunsigned(F.xxhash64(key, F.lit(child.name)), 11)
-        draws.append(-F.log((high + F.lit(0.5)) / F.lit(2.0**53)) / F.lit(child.weight))
-    least, chosen = F.least(*draws), shard_of(key, tree.children[-1])
-    for draw, child in reversed(list(zip(draws[:-1], tree.children[:-1], strict=True))):
-        chosen = F.when(draw == least, shard_of(key, child)).otherwise(chosen)
-    return chosen
+    """The shard that a row's key reaches from the top of ``tree``; one hash per shard."""
+    return _least_draw(key, tree, 1.0)["shard"]
 
 
 def with_slots(rows: DataFrame, shard_col: str, order: list[str], slot_col: str = "slot") -> DataFrame:

@@ -29,6 +29,9 @@ LIST_VECTORS, PART_VECTORS = 256, 4_096
 COPIES, COPY_RATIO = 5, 1.1
 #: A query reads at most so many lists, pruned by this ratio.
 LISTS, LIST_RATIO = 32, 1.15
+#: Where vectors differ in length, a list's centroid tells less of its longest members: a query then
+#: reads more lists, in proportion to the greatest over the mean squared length, up to this factor.
+MOST_SPREAD = 8.0
 NEIGHBOURS, ENTRIES = 24, 64
 #: Queries whose scores are held in memory at once.
 QUERY_ROWS = 1_024
@@ -168,7 +171,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, most: int = 20, id_col: str
     rows = rows.groupBy("id").agg(F.min("vector").alias("vector")).select(
         "*", F.xxhash64("vector").alias("digest"), F.size("vector").alias("width"),
         F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x).alias("square")).checkpoint()
-    widths = rows.groupBy("width").agg(F.count("*").alias("n"), F.max("square").alias("most"))
+    widths = rows.groupBy("width").agg(F.count("*").alias("n"), F.max("square").alias("most"), F.avg("square").alias("mean"))
     usual = widths.orderBy(F.desc("n"), "width").first()
     kind = vectors.schema[id_col].dataType.simpleString()
     result = f"digest bigint, id {kind}, score double"
@@ -186,8 +189,9 @@ def nearest_neighbours(vectors: DataFrame, is_query, most: int = 20, id_col: str
     listed = candidates.mapInArrow(
         _route(graph, COPIES, COPY_RATIO, False, "id"), f"list bigint, id {kind}, vector {shape}").checkpoint()
     asked = rows.where(is_query(F.col("id"))).select("id", "digest", "vector")
+    read = math.ceil(LISTS * min(usual.most / usual.mean, MOST_SPREAD))
     routed = asked.groupBy("digest").agg(F.min("vector").alias("vector")).mapInArrow(
-        _route(graph, LISTS, LIST_RATIO, True, "digest"), f"list bigint, digest bigint, vector {shape}")
+        _route(graph, read, LIST_RATIO, True, "digest"), f"list bigint, digest bigint, vector {shape}")
     parts = listed.groupBy("list").agg(F.ceil(F.count("*") / PART_VECTORS).alias("parts"))
     listed = listed.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
     routed = routed.join(parts, "list").withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))

@@ -151,6 +151,24 @@ def test_near_copies_of_a_page_keep_what_they_share(copies):
     assert html_text.main_texts(pages) == want
 
 
+@pytest.mark.parametrize("inside,text", [
+    ('<h2 id="related-work">Related work</h2><p>one', "Related work one"), ('<h2 id="the-comment-period">Period</h2><p>one', "Period one"),
+    ('<div class="article-header"><h1>T</h1></div><p>one', "T one"), ('<section id="form-and-function"><p>one</section>', "one"),
+    ('<p>one<img alt="27""> two<p title=don\'t>three</p>', "one two three"),
+    ('<p>one<div class="share-buttons">Share</div><ul id=comments><li>Bad</ul><div class="x ad-slot-2">Buy</div>', "one"),
+])
+def test_names_inside_an_article(inside, text):
+    assert html_text.main_texts([f"<body><nav>Home</nav><article>{inside}</article></body>"]) == [text]
+
+
+def test_a_repeated_byline_stays_in_the_article():
+    rng = random.Random(8)
+    stories = [[sentence(rng, 20), sentence(rng, 30)] for _ in range(4)]
+    pages = [f"<article><h1>T{k}</h1><p>By Ann Lee</p><p>{a}</p><h2>Background</h2><p>{b}</p><p><a>Read more</a></p><p>Follow us</p></article>"
+             for k, (a, b) in enumerate(stories)]
+    assert html_text.main_texts(pages) == [f"T{k} By Ann Lee {a} Background {b}" for k, (a, b) in enumerate(stories)]
+
+
 def test_slots_choose_the_text_on_pages_with_articles():
     rng = random.Random(12)
     stories = [[sentence(rng, 9) for _ in range(k + 2)] for k in range(4)]
@@ -186,6 +204,24 @@ def test_nearest_vectors_reach_the_brute_force(spark):
     assert vector_index.nearest_neighbours(table.limit(0), lambda i: i % 20 == 0).count() == 0
 
 
+def test_recall_holds_for_vectors_of_any_length(spark, monkeypatch):
+    monkeypatch.setattr(vector_index, "LIST_VECTORS", 50)  # 240 lists, most of which a query doesn't read
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(12_000, 16)) + 2 * rng.normal(size=(60, 16))[rng.integers(0, 60, 12_000)]
+    vectors = (vectors * rng.uniform(0.2, 2.0, (12_000, 1)) / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id bigint, embedding array<float>")
+    found = {}
+    for r in vector_index.nearest_neighbours(table, lambda i: i % 20 == 0).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    wide = vectors.astype(np.float64)
+    hits = 0
+    for query in found:
+        scores = wide @ wide[query]
+        scores[query] = -np.inf
+        hits += len(found[query] & set(np.argsort(-scores)[:20].tolist()))
+    assert len(found) == 600 and hits >= 0.9 * 20 * len(found)
+
+
 def test_small_tight_groups_get_all_their_neighbours(spark, monkeypatch):
     monkeypatch.setattr(vector_index, "LIST_VECTORS", 5)  # so that groups have centroids of their own
     rng = np.random.default_rng(5)
@@ -239,6 +275,27 @@ def jaccard_classes(rows, width=5, least=0.8):
     return [find(i) for i in range(len(rows))]
 
 
+def test_tiny_sources_give_their_target(spark):
+    # Made-up sources: one large, two far smaller than a block of the schedule.
+    rows = [(k, "word " * 100, "big") for k in range(100)] + [(1000, "one two three", "tiny"), (1001, "x " * 20, "wee")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    taken = {r.source: (r.taken, r.target) for r in mixing.mix_sources(docs).join(docs.select("doc_id", "source"), "doc_id").groupBy(
+        "source").agg(F.sum("taken").alias("taken"), F.max("target").alias("target")).collect()}
+    assert taken["tiny"] == (9, 9.0) and taken["wee"] == (60, 60.0)
+    assert {r.source for r in mixing.mixed_documents(docs).collect()} == {"big", "tiny", "wee"}
+
+
+def test_stages_keep_columns_with_any_name(spark):
+    names = "doc_id bigint, text string, source string, bad_id int, bad_digest int, hits int, kept_id int, kept_digest int, mix_id int, mix_pass int"
+    docs = spark.createDataFrame([(k, t, "s", *range(7)) for k, t in enumerate(["a b c d e f", "a b c d e f", "g h i"])], names)
+    benchmark = spark.createDataFrame([(None, "G H I")], "item_id int, text string")
+    found = decontamination.find_contamination(docs, benchmark).where("size(hits) > 0").collect()
+    assert [(r.doc_id, r["items"]) for r in found] == [(2, [""])]
+    for kept, ids in ((decontamination.keep_uncontaminated(docs, benchmark), {0, 1}), (near_duplicates.keep_first(docs), {0, 2}),
+                      (mixing.mixed_documents(docs), {0, 1, 2}), (decontamination.remove_spans(docs, benchmark), {0, 1, 2})):
+        assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == ids
+
+
 def test_near_duplicates_equal_all_pairs(spark, odd_docs, no_docs):
     rng, rows = random.Random(9), []
     for group in range(25):
@@ -349,6 +406,13 @@ def test_a_new_shard_takes_rows_only_into_itself(spark, odd_docs, no_docs):
     assert sharding.assign_shards(no_docs, sharding.even_tree(8)).count() == 0
 
 
+@pytest.mark.parametrize("shards", [9, 10, 12])
+def test_growth_inside_a_region_fills_the_new_shard_only(spark, shards):
+    before, after = (sharding.shard_of(F.col("id"), sharding.even_tree(n)) for n in (shards, shards + 1))
+    moved = spark.range(20_000).select(before.alias("a"), after.alias("b")).where("a <> b").collect()
+    assert {r.b for r in moved} == {shards} and 0.8 < len(moved) * (shards + 1) / 20_000 < 1.2
+
+
 def test_weights_move_rows_only_from_or_to_their_subtree(spark):
     def tree(weight):
         racks = [sharding.Node(f"r{k}", w, (sharding.Node(f"s{k}a", shard=2 * k), sharding.Node(f"s{k}b", shard=2 * k + 1)))
