@@ -82,8 +82,8 @@ ANY_TAG = rf"</?[A-Za-z]{TAG_REST}|<[/!?][^>]*+(?:>|\z)"
 
 
 def break_lines(html: Column | str, block_tags: tuple[str, ...] = STORY_BLOCK_TAGS,
-                cell_tags: tuple[str, ...] = ()) -> Column:
-    """Turn block tags into newlines, cell tags into spaces, drop other tags.
+                cell_tags: tuple[str, ...] = (), inline: str = "") -> Column:
+    """Turn block tags into newlines, cell tags into spaces, other tags into ``inline``.
 
     A ``<`` that no letter, ``/``, ``!`` or ``?`` follows is text, as in ``5 < 6``.
     """
@@ -92,7 +92,7 @@ def break_lines(html: Column | str, block_tags: tuple[str, ...] = STORY_BLOCK_TA
     if cell_tags:
         cells = "|".join(cell_tags)
         out = F.regexp_replace(out, rf"(?i)(?:[ \t]*</?(?:{cells}){NAME_END}{TAG_REST}[ \t]*)+", " ")
-    return F.regexp_replace(out, ANY_TAG, "")
+    return F.regexp_replace(out, ANY_TAG, inline)
 
 
 def clean_lines(text: Column | str) -> Column:
@@ -103,9 +103,9 @@ def clean_lines(text: Column | str) -> Column:
 
 
 def visible_lines(html: Column | str, block_tags: tuple[str, ...] = STORY_BLOCK_TAGS,
-                  cell_tags: tuple[str, ...] = ()) -> Column:
+                  cell_tags: tuple[str, ...] = (), inline: str = "") -> Column:
     """Visible text of markup as non-empty trimmed lines (an array)."""
-    text = decode_entities(break_lines(drop_invisible(html), block_tags, cell_tags))
+    text = decode_entities(break_lines(drop_invisible(html), block_tags, cell_tags, inline))
     lines = F.transform(F.split(text, r"\r?\n|\r"),
                         lambda s: F.regexp_replace(s, r"(?U)^\s+|\s+$", ""))
     return F.filter(lines, lambda s: s != "")

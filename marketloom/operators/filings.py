@@ -120,7 +120,7 @@ def sections(files: DataFrame) -> DataFrame:
                       F.coalesce(mapping[item], F.lit("OTHER")).alias("section"))
 
 
-def _amount_after(text: Column, phrase: str) -> Column:
+def money_after(text: Column, phrase: str) -> Column:
     """Whole amount after ``phrase $`` (commas dropped, sign kept, ``(x)`` negative)."""
     plain = F.regexp_extract(text, rf"(?i){phrase}\s*\$\s*(-?[0-9][0-9,]*)", 1)
     paren = F.regexp_extract(text, rf"(?i){phrase}\s*\$\s*\(([0-9][0-9,]*)\)", 1)
@@ -135,8 +135,8 @@ def signals(files: DataFrame) -> DataFrame:
     text = F.array_join(element_lines("document"), "\n")
     return docs.select(
         "path",
-        _amount_after(text, "total revenue was").alias("revenue"),
-        _amount_after(text, "net income was").alias("net_income"),
+        money_after(text, "total revenue was").alias("revenue"),
+        money_after(text, "net income was").alias("net_income"),
         F.regexp_count(text, F.lit(r"(?i)\brisk\b")).cast("bigint").alias("risk_mentions"),
         F.regexp_count(text, F.lit(r"(?i)we expect")).cast("bigint").alias("forward_mentions"))
 
@@ -172,18 +172,22 @@ def chunk_wrap(files: DataFrame, width: int = 8000) -> DataFrame:
 SOFT_BREAK = "\x0b"
 
 
-def discussion_paragraphs(blocks: list[str]) -> list[str]:
-    """The text below the headings of management's discussion, each up to the next heading."""
+def section_paragraphs(blocks: list[str], section: str, inline_tag: str = "", with_headings: bool = False) -> list[str]:
+    """The text below the headings of a section, each up to the next heading.
+
+    ``inline_tag`` stands in the blocks for a tag inside a line; it becomes a space.
+    """
     inside, out = False, []
     for block in blocks:
         kept = []
         for line in block.split(SOFT_BREAK):
-            heading = re.match(r"item\s+([0-9]+[a-z]?)\.", line.strip(), re.IGNORECASE)
+            plain = line.replace(inline_tag, "") if inline_tag else line
+            heading = re.match(r"item\s+([0-9]+[a-z]?)\.", plain.strip(), re.IGNORECASE)
             if heading:
                 out.append(" ".join(kept))
-                kept, inside = [], SECTION_TYPES.get(heading[1].upper()) == "MANAGEMENT_DISCUSSION"
-            elif inside:
-                kept.append(line)
+                kept, inside = [], SECTION_TYPES.get(heading[1].upper()) == section
+            if inside and (with_headings or not heading):
+                kept.append(line.replace(inline_tag, " ") if inline_tag else line)
         out.append(" ".join(kept))
     return [text for text in out if text.strip()]
 
@@ -191,7 +195,7 @@ def discussion_paragraphs(blocks: list[str]) -> list[str]:
 @F.pandas_udf(T.ArrayType(T.StringType()))
 def _highlights(reports: pd.Series) -> pd.Series:
     def pick(blocks) -> list[str] | None:
-        found = [s for text in discussion_paragraphs(list(blocks)) for s in sentences(text)]
+        found = [s for text in section_paragraphs(list(blocks), "MANAGEMENT_DISCUSSION") for s in sentences(text)]
         # Table rows and captions end without a stop; they count only where nothing else is said.
         whole = [s for s in found if re.search(r"""[.!?]["')\]\u2019\u201d]*$""", s)]
         return central_sentences(whole or found) or None

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketloom.operators import companies as C
 from marketloom.operators import eps as E
 from marketloom.operators import filings as FL
 from marketloom.session import job_dir
@@ -132,6 +133,19 @@ def discussion_highlights(spark: SparkSession, folder: str) -> DataFrame:
     return FL.discussion_highlights(read_table(spark, folder, "filing_files"))
 
 
+def filing_year_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """How revenue, net income and risk factors of each report changed within a year."""
+    return C.year_changes(read_table(spark, folder, "filing_files"))
+
+
+def security_master_update(spark: SparkSession, folder: str) -> DataFrame:
+    """The security master completed with the names that filings state, stored by symbol and read back."""
+    out = job_dir(spark, "security_master_update")
+    master = C.completed_master(read_table(spark, folder, "tickers"), read_table(spark, folder, "filing_files"))
+    master.repartitionByRange("symbol").sortWithinPartitions("symbol").write.parquet(out)
+    return spark.read.parquet(out).select("symbol", "name", "filing_name", "status")
+
+
 def chunk_wrap(spark: SparkSession, folder: str) -> DataFrame:
     return FL.chunk_wrap(read_table(spark, folder, "filing_files"))
 
@@ -193,3 +207,28 @@ SELECT path,
   CAST(len(regexp_extract_all(t, '(?i)\brisk\b')) AS BIGINT) AS risk_mentions,
   CAST(len(regexp_extract_all(t, '(?i)we expect')) AS BIGINT) AS forward_mentions
 FROM (SELECT path, array_to_string(ls, chr(10)) AS t FROM lines)"""
+
+
+_NAME_WS = r"""'^[\s\x{0B}\x{85}\x{A0}\x{2000}-\x{200A}\x{2028}\x{2029}\x{3000}]+|[\s\x{0B}\x{85}\x{A0}\x{2000}-\x{200A}\x{2028}\x{2029}\x{3000}]+$', '', 'g'"""
+
+COMPLETED_MASTER_SQL = r"""
+WITH heads AS (
+  SELECT path, split_part(path, '/', 1) AS symbol, regexp_replace(try(decode(content)), '(?is)<document>.*', '') AS header
+  FROM filing_files WHERE len(string_split(path, '/')) = 4 AND split_part(path, '/', 4) = 'full-submission.txt'
+), named AS (
+  SELECT symbol, path, regexp_replace(regexp_extract(header, '(?m)^COMPANY CONFORMED NAME:([^\r\n]*)', 1), """ + _NAME_WS + r""") AS filing_name,
+         try_strptime(trim(regexp_extract(header, '(?m)^CONFORMED PERIOD OF REPORT:([^\r\n]*)', 1), E' \t'), '%Y%m%d') AS period
+  FROM heads WHERE header IS NOT NULL
+), latest AS (
+  SELECT symbol, filing_name FROM named WHERE filing_name <> ''
+  QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY period DESC NULLS LAST, path DESC) = 1
+), both_names AS (
+  SELECT coalesce(t.symbol, l.symbol) AS symbol, nullif(regexp_replace(t.name, """ + _NAME_WS + r"""), '') AS own, filing_name,
+         t.symbol IS NULL AS added
+  FROM tickers t FULL JOIN latest l ON t.symbol = l.symbol
+)
+SELECT symbol, coalesce(own, filing_name) AS name, filing_name,
+       CASE WHEN added THEN 'added' WHEN own IS NULL AND filing_name IS NOT NULL THEN 'named'
+            WHEN lower(regexp_replace(own, '\s+', '', 'g')) <> lower(regexp_replace(filing_name, '\s+', '', 'g')) THEN 'differs'
+            ELSE 'kept' END AS status
+FROM both_names"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.columns import utc_date
+from marketloom.operators import best_quotes as best
 from marketloom.operators import quotes as Q
 from marketloom.session import job_dir
 from marketloom.sources.tables import read_table
@@ -69,6 +70,11 @@ def quote_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     return write_feed_lines(lines, job_dir(spark, "quote_export_lines"))
 
 
+def best_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """The best bid and ask of all exchanges for each ticker at every moment."""
+    return best.best_quotes(Q.parse_feed(read_table(spark, folder, "quote_lines")))
+
+
 def quote_spread_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Daily spread statistics per ticker: a feed-quality and liquidity monitor.
 
@@ -153,3 +159,17 @@ SELECT ticker, DATE '1970-01-01' + CAST(floor(epoch_us(time) / 86400000000) AS I
        count(*) AS points, count(*) FILTER (WHERE bid > ask) AS crossed,
        avg(spread) AS mean_spread, max(spread) AS max_spread
 FROM spreads GROUP BY ALL"""
+
+
+BEST_QUOTES_SQL = QUOTE_PARSE_CTE + """
+, placed AS (SELECT *, epoch_us(time) // 86400000000 AS day FROM points WHERE exchange IS NOT NULL
+), moments AS (SELECT DISTINCT ticker, day, time FROM placed
+), seen AS (SELECT DISTINCT ticker, day, exchange FROM placed
+), quotes AS (
+  SELECT g.ticker, g.time, g.exchange, p.bid, p.ask
+  FROM (SELECT ticker, day, time, exchange FROM moments JOIN seen USING (ticker, day)) g
+  ASOF JOIN placed p ON p.ticker = g.ticker AND p.day = g.day AND p.exchange = g.exchange AND g.time >= p.time
+)
+SELECT ticker, time, max(bid) AS bid, arg_min(exchange, (-bid, exchange)) AS bid_exchange, min(ask) AS ask,
+       arg_min(exchange, (ask, exchange)) AS ask_exchange, count(*) AS exchanges
+FROM quotes GROUP BY ticker, time"""
