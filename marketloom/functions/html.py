@@ -196,16 +196,15 @@ def tags_named(html: Column | str, name: str) -> Column:
 
 
 def attribute(tag: Column, name: str) -> Column:
-    """Value of a start tag's attribute, quoted or not; null if the tag lacks it."""
+    """Value of a start tag's attribute as written, quoted or not; '' if the tag lacks it."""
     pattern = rf"""(?is)^<\w++(?:{ATTRIBUTE})*?[\s/]*+{name}\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>]*+)"""
-    value = F.regexp_replace(F.regexp_extract(tag, pattern, 1), r"""(?s)^(["'])(.*)\1$""", "$2")
-    return F.when(tag.rlike(pattern), decode_entities(value))
+    return F.regexp_replace(F.regexp_extract(tag, pattern, 1), r"""(?s)^(["'])(.*)\1$""", "$2")
 
 
 def _first_value(tags: Column, key_attr: str, key: str, value_attr: str) -> Column:
-    """``value_attr`` of the first tag whose ``key_attr`` holds the word ``key``; null if empty."""
+    """``value_attr`` of the first tag whose ``key_attr`` holds the word ``key``, decoded; null if empty."""
     found = F.filter(tags, lambda tag: F.array_contains(F.split(F.lower(attribute(tag, key_attr)), r"\s+"), key))
-    return F.nullif(strip_unicode(attribute(F.get(found, 0), value_attr)), F.lit(""))
+    return F.nullif(strip_unicode(decode_entities(attribute(F.get(found, 0), value_attr))), F.lit(""))
 
 
 def meta_value(html: Column | str, key_attr: str, key: str) -> Column:
