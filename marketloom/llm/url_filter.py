@@ -10,6 +10,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.llm.sizes import BROADCAST_ROWS
+from marketloom.llm.skew import join_groups
 from marketloom.session import ensure_checkpoint_dir
 
 #: Labelled urls the trees are fitted on at most; a hash of the url chooses them.
@@ -96,33 +98,38 @@ def _keys(host: Column, path: Column) -> dict[str, Column]:
 def _with_rates(rows: DataFrame, model_rates: dict[str, DataFrame], prior: float, host_col: str,
                 path_col: str) -> DataFrame:
     for name, key in _keys(F.col(host_col), F.col(path_col)).items():
-        rows = rows.withColumn("rate_key", key).join(F.broadcast(model_rates[name]), "rate_key", "left")
-        rows = rows.withColumn(name, F.coalesce("rate", F.lit(prior))).drop("rate_key", "rate")
+        rows, rates = rows.withColumn("rate_key", key), model_rates[name]
+        if rates.count() <= BROADCAST_ROWS:
+            rows = rows.join(F.broadcast(rates), "rate_key", "left")
+        else:
+            rows = join_groups(rows, rates, "rate_key", "urls")
+        rows = rows.withColumn(name, F.coalesce("rate", F.lit(prior))).drop("rate_key", "rate", "urls")
     return rows
 
 
 def train_url_model(urls: DataFrame, url_col: str = "url", label_col: str = "blocked",
                     most: int = TRAINING_URLS) -> UrlModel:
-    """Fit on at most ``most`` labelled urls (1: block); null urls and labels don't count.
+    """Block rates over all labelled urls (1: block), and trees fitted on at most ``most`` of them.
 
-    Block rates are smoothed towards the overall rate by ten urls' worth.
+    Null urls and labels don't count.  Block rates are smoothed towards the
+    overall rate by ten urls' worth.
     """
     ensure_checkpoint_dir(urls.sparkSession)
     url = F.col(url_col)
     rows = urls.where(url.isNotNull() & F.col(label_col).isNotNull()).select(
         url.alias("url"), F.col(label_col).cast("double").alias("label")).groupBy("url").agg(F.max("label").alias("label"))
-    rows = rows.orderBy(F.xxhash64("url"), "url").limit(most).withColumns(
-        {"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
-    rows = lexical_features(rows, "url", "host", "path").checkpoint()
+    rows = rows.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))}).checkpoint()
     count, blocked = rows.agg(F.count("*"), F.sum("label")).first()
     prior = (blocked or 0) / count if count else 0.0
     rates = {}
     for name, key in _keys(F.col("host"), F.col("path")).items():
         rates[name] = rows.groupBy(key.alias("rate_key")).agg(
-            ((F.sum("label") + 10 * prior) / (F.count("*") + 10)).alias("rate"))
+            F.count("*").alias("urls"), ((F.sum("label") + 10 * prior) / (F.count("*") + 10)).alias("rate")).checkpoint()
     if prior in (0.0, 1.0):
         return UrlModel(None, prior, rates)
-    ready = VectorAssembler(**ASSEMBLER_OPTIONS).transform(_with_rates(rows, rates, prior, "host", "path")).select("features", "label")
+    sample = rows.orderBy(F.xxhash64("url"), "url").limit(most)
+    sample = _with_rates(lexical_features(sample, "url", "host", "path").checkpoint(), rates, prior, "host", "path")
+    ready = VectorAssembler(**ASSEMBLER_OPTIONS).transform(sample).select("features", "label")
     return UrlModel(GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1).fit(ready), prior, rates)
 
 

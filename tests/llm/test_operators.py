@@ -105,6 +105,18 @@ def test_hosts_paths_and_longest_rule(spark):
     assert url_filter.train_url_model(table.limit(0).select("url", F.lit(0).alias("blocked"))).trees is None
 
 
+def test_block_rates_cover_urls_that_the_trees_leave_out(spark, monkeypatch):
+    rows = [(k, f"http://h{k % 40}.e{k % 4}/f{k % 7}/{k}", int(k % 4 == 1)) for k in range(400)]
+    table = spark.createDataFrame(rows, "page_id int, url string, blocked int")
+    model = url_filter.train_url_model(table, most=30)
+    rates = {r.rate_key: (r.urls, round(r.rate, 6)) for r in model.rates["f_suffix"].collect()}
+    assert rates == {f"e{k}": (100, round((100 * (k == 1) + 2.5) / 110, 6)) for k in range(4)}
+    assert model.rates["f_first_folder"].agg(F.sum("urls")).first()[0] == 400
+    want = url_filter.judge_urls(table, [], model).select("page_id", "blocked").collect()
+    monkeypatch.setattr(url_filter, "BROADCAST_ROWS", 0)
+    assert sorted(url_filter.judge_urls(table, [], model).select("page_id", "blocked").collect()) == sorted(want)
+
+
 def test_trees_learn_the_look_of_urls(spark):
     rng = random.Random(3)
 
