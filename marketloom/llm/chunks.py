@@ -101,9 +101,8 @@ class ChunkCache:
         sizes = self.sizes[rows].astype(np.int64)
         sums = np.concatenate([[0], np.cumsum(sizes)])
         per = sums[bounds[1:]] - sums[bounds[:-1]] + 1
-        owner = np.repeat(np.arange(len(per)), np.diff(bounds))
-        place = sums[:-1] + owner  # an end id stands behind each earlier document
-        out = np.full(int(per.sum()), end, dtype=np.int32)
-        inner = np.arange(sizes.sum()) - np.repeat(sums[:-1], sizes)
-        out[np.repeat(place, sizes) + inner] = self.values[np.repeat(self.starts[rows], sizes) + inner]
+        inside = np.ones(int(per.sum()), dtype=bool)
+        inside[np.cumsum(per) - 1] = False
+        out = np.full(len(inside), end, dtype=np.int32)
+        out[inside] = self.values[np.repeat(self.starts[rows] - sums[:-1], sizes) + np.arange(sums[-1])]
         return out, per
