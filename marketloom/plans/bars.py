@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.columns import utc_date
 from marketloom.operators import bars as B
 from marketloom.operators import deliveries as D
+from marketloom.operators.layouts import compare_layouts
 from marketloom.operators.sessions import session_gaps
 from marketloom.session import ensure_checkpoint_dir, job_dir
 from marketloom.sources import bar_files
@@ -142,6 +143,11 @@ def bars_compact_by_symbol(spark: SparkSession, folder: str) -> DataFrame:
     return compacted.select(*B.BAR_COLUMNS)
 
 
+def bars_layout_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of the clean bars in five storage layouts, and the time of their usual reads."""
+    return compare_layouts(B.clean_bars(*_inputs(spark, folder)), job_dir(spark, "bars_layout_comparison"))
+
+
 def bars_rollup(spark: SparkSession, folder: str) -> DataFrame:
     raw, tickers = _inputs(spark, folder)
     return B.rollup(B.clean_bars(raw, tickers))
