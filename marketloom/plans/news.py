@@ -52,12 +52,7 @@ def ingest(spark: SparkSession, pages: DataFrame, tickers: DataFrame, out: str,
     article with no embedded chunk is not stored.  Returns the stored table.
     """
     articles = build_articles(spark, pages, tickers, os.path.join(out, "build"), registry)
-    chunks = N.embed(N.article_chunks(articles, keys=("article_id",)), encoder, model)
-    nested = (chunks.filter(F.size("embedding") > 0)
-              .groupBy("article_id")
-              .agg(F.array_sort(F.collect_list(F.struct("chunk_index", "chunk_text", "embedding")))
-                   .alias("chunks")))
-    stored = articles.join(nested, "article_id").withColumn("model", F.lit(model))
+    stored = articles.join(N.embedded_chunks(articles, encoder, model), "article_id").withColumn("model", F.lit(model))
     (stored.repartitionByRange("symbol", "fetched_at").sortWithinPartitions("symbol", "fetched_at")
      .write.mode("overwrite").partitionBy("symbol").parquet(os.path.join(out, "stored")))
     return spark.read.parquet(os.path.join(out, "stored"))
