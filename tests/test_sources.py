@@ -7,6 +7,7 @@ import os
 from marketloom.operators import filings as FL
 from marketloom.operators import news as N
 from marketloom.sources.documents import read_filing_archive, read_html_pages
+from marketloom.sources.tables import spread_rows
 
 
 def test_html_folder_reads_whole_pages(spark, scratch):
@@ -52,3 +53,9 @@ def test_greatest_per_key_matches_a_sort(spark):
             want[r[0]] = r
     assert got == want
     assert greatest_per_key(df, ["k"], ["t", "f", "n"]).columns == df.columns
+
+
+def test_rows_of_few_files_are_spread_over_all_cores(spark):
+    spread = spread_rows(spark.range(100).coalesce(1))
+    assert spread.rdd.getNumPartitions() >= 2 * spark.sparkContext.defaultParallelism
+    assert spread.count() == 100
