@@ -18,6 +18,8 @@ from marketloom.session import ensure_checkpoint_dir
 
 #: Points of one ticker and day that a sweep takes on average at most.
 SWEEP_POINTS = 100_000
+#: Points that a task sorts on average at most.
+TASK_POINTS = 250_000
 BEST = "ticker string, time timestamp, bid double, bid_exchange string, ask double, ask_exchange string, exchanges bigint"
 
 
@@ -64,16 +66,19 @@ def best_quotes(points: DataFrame, most: int = SWEEP_POINTS) -> DataFrame:
     ensure_checkpoint_dir(points.sparkSession)
     points = points.where("exchange is not null").select(
         "ticker", utc_date("time").alias("day"), F.unix_micros("time").alias("micros"), "exchange", "bid", "ask").checkpoint()
-    busy = points.groupBy("ticker", "day").agg(F.ceil(F.count("*") / most).alias("stretches")).where("stretches > 1")
+    sizes = points.groupBy("ticker", "day").agg(F.count("*").alias("points")).checkpoint()
+    busy = F.broadcast(sizes.select("ticker", "day", F.ceil(F.col("points") / most).alias("stretches")).where("stretches > 1"))
     second = F.pmod(F.floor(F.col("micros") / 1_000_000), F.lit(SECONDS_PER_DAY))
     cut = points.join(busy, ["ticker", "day"], "left").withColumn("stretch", F.coalesce(
         F.floor(second * F.col("stretches") / SECONDS_PER_DAY), F.lit(0))).withColumn("carried", F.lit(False))
     # An exchange's last point of a stretch holds until the next stretch in which it has one.
     last = cut.where("stretches > 1").groupBy("ticker", "day", "exchange", "stretches", "stretch").agg(
-        F.max_by(F.struct("micros", "bid", "ask"), "micros").alias("quote"))
+        F.max_by("bid", "micros").alias("bid"), F.max_by("ask", "micros").alias("ask"), F.max("micros").alias("micros"))
     following = F.lead("stretch").over(Window.partitionBy("ticker", "day", "exchange").orderBy("stretch"))
     until = last.withColumn("until", F.coalesce(following, F.col("stretches") - 1)).where("until > stretch")
     carried = until.withColumn("stretch", F.explode(F.sequence(F.col("stretch") + 1, F.col("until")))).select(
-        "ticker", "day", "stretch", "exchange", "quote.*", F.lit(True).alias("carried"))
-    rows = cut.drop("stretches").unionByName(carried).repartition("ticker", "day", "stretch")
+        "ticker", "day", "stretch", "exchange", "micros", "bid", "ask", F.lit(True).alias("carried"))
+    total = sizes.agg(F.sum("points")).first()[0] or 0
+    tasks = max(points.sparkSession.sparkContext.defaultParallelism * 2, -(-total // TASK_POINTS))
+    rows = cut.drop("stretches").unionByName(carried).repartition(tasks, "ticker", "day", "stretch")
     return rows.sortWithinPartitions("ticker", "day", "stretch", "micros").mapInArrow(_sweep, BEST)

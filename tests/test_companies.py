@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketloom.operators import companies as C
 from marketloom.operators.best_quotes import best_quotes
@@ -63,6 +64,15 @@ def test_busy_days_are_swept_in_stretches(spark, sf):
     assert len(whole) > 100 and spark_rows(best_quotes(points, most=3)) == whole
 
 
+def test_a_task_sorts_few_points_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setitem(best_quotes.__globals__, "TASK_POINTS", 10)
+    points = spark.range(1000).select(F.lit("ABC").alias("ticker"), F.lit("IEX").alias("exchange"), F.timestamp_seconds("id").alias("time"),
+                                      F.lit(1.0).alias("bid"), F.lit(2.0).alias("ask"))
+    found = best_quotes(points)
+    assert found.rdd.getNumPartitions() == 100
+    assert found.count() == 1000
+
+
 def test_best_quotes_of_one_moment(spark):
     # Made-up points: a tie, a crossed quote, a new day, and a point without an exchange.
     def at(day, second):
