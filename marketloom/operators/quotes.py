@@ -27,8 +27,13 @@ WHITESPACE = " \t\n\u000b\f\r"
 
 
 def _pair(text: Column, key: str) -> Column:
-    """The first ``key=value`` pair of a comma-separated list, '' when absent."""
-    return F.regexp_extract(text, rf"(?:^|,)({key}=[^,]*)", 1)
+    """The first ``key=value`` pair of a comma-separated list, '' when absent.
+
+    Plain string search: it takes a fraction of the time of a regular expression.
+    """
+    listed = F.concat(F.lit(","), text)
+    at = F.instr(listed, f",{key}=")
+    return F.when(at > 0, F.substring_index(F.substr(listed, at + 1), ",", 1)).otherwise(F.lit(""))
 
 
 def _value(pair: str, key: str) -> Column:
@@ -44,7 +49,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     comment), ``valid``, ``reason`` for invalid lines, and the typed
     ``ticker, exchange, time, bid, ask, value``.
 
-    Each regular expression runs once per line: one projection finds the
+    Each search runs once per line: one projection finds the
     parts and pairs, and the checks and typed values read those columns.
     The results leave one struct through ``inline``: a generator is a
     boundary the optimizer does not push predicates across, so a filter on
@@ -57,24 +62,26 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     head, fields = parts[0], F.get(parts, 1)
     comma = F.instr(head, ",")
     tags = F.when(comma > 0, F.substr(head, comma, F.length(head))).otherwise(F.lit(""))
+    stamp = F.get(parts, 2)
     pieces = df.select(
         *lines.columns, "text", F.size(parts).alias("_n"), head.alias("_head"),
-        fields.alias("_fields"), F.get(parts, 2).alias("_stamp"),
+        fields.alias("_fields"), F.when(stamp.rlike(r"^-?\d+$"), stamp.try_cast("bigint")).alias("_nanos"),
         _pair(tags, "ticker").alias("_ticker"), _pair(tags, "exchange").alias("_exchange"),
         *[_pair(fields, k).alias(f"_{k}") for k in ("bid", "ask", "value")])
     ticker_raw = _value("_ticker", "ticker")
     bid, ask, value = (_value(f"_{k}", k) for k in ("bid", "ask", "value"))
-    stamp = F.col("_stamp")
-    nanos = F.when(stamp.rlike(r"^-?\d+$"), stamp.try_cast("bigint"))
+    nanos = F.col("_nanos")
     three = F.col("_n") == 3
     has_ticker = ticker_raw.isNotNull() & (ticker_raw != "")
     head_ok = F.col("_head").rlike(rf"^{MEASUREMENT}(,{_PAIR})+$")
     fields_ok = F.col("_fields").rlike(rf"^{_PAIR}(,{_PAIR})*$")
     numbers_ok = bid.rlike(_DECIMAL) & ask.rlike(_DECIMAL) & value.rlike(_DECIMAL)
-    valid = F.coalesce(three & head_ok & has_ticker & fields_ok & numbers_ok & nanos.isNotNull(),
-                       F.lit(False))
+    # A column of its own: within the generator the checks would run at each use.
+    checked = pieces.withColumn("_valid", F.coalesce(
+        three & head_ok & has_ticker & fields_ok & numbers_ok & nanos.isNotNull(), F.lit(False)))
+    valid = F.col("_valid")
     lacks_field = bid.isNull() | ask.isNull() | value.isNull()
-    micros = F.floor(nanos.cast("decimal(20,0)") / 1000)  # exact: no double rounding
+    micros = F.expr("_nanos div 1000") - (nanos % 1000 < 0).cast("bigint")  # exact, rounded down
     skip = (F.col("text") == "") | F.col("text").startswith("#")
     parsed = F.struct(
         skip.alias("skip"),
@@ -84,11 +91,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .otherwise("malformed").alias("reason"),
         F.upper(ticker_raw).alias("ticker"),
         _value("_exchange", "exchange").alias("exchange"),
-        F.timestamp_micros(micros.cast("bigint")).alias("time"),
+        F.timestamp_micros(micros).alias("time"),
         bid.try_cast("double").alias("bid"),
         ask.try_cast("double").alias("ask"),
         value.try_cast("double").alias("value"))
-    return pieces.select(*lines.columns, "text", F.inline(F.array(parsed)))
+    return checked.select(*lines.columns, "text", F.inline(F.array(parsed)))
 
 
 def quarantine(lines: DataFrame) -> DataFrame:
